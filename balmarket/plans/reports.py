@@ -110,26 +110,31 @@ ENERGY_HOURLY_SQL = energy_hourly_sql(profile=rules.STRICT)
 ENERGY_HOURLY_TSO_SQL = energy_hourly_sql(profile=rules.TSO)
 ENERGY_HOURLY_LENIENT_SQL = energy_hourly_sql(profile=rules.LENIENT)
 
-_BOTH_SIDES = (
-    "WITH "
-    + RESERVES_LANDED.strip()
-    + ","
-    + RESERVES_ELIGIBLE
-    + ","
-    + reserves_hourly_sql(cte=True)
-    + ","
-    + ENERGY_LANDED
-    + ","
-    + energy_hourly_sql(cte=True)
-    + """,
+def combined_hourly_sql(start_month: str | None = None, end_month: str | None = None) -> str:
+    """Reference SQL of the combined hourly report; ends with ``SELECT * FROM combined``."""
+    return (
+        "WITH "
+        + RESERVES_LANDED.strip()
+        + ","
+        + RESERVES_ELIGIBLE
+        + ","
+        + reserves_hourly_sql(start_month, end_month, cte=True)
+        + ","
+        + ENERGY_LANDED
+        + ","
+        + energy_hourly_sql(start_month, end_month, cte=True)
+        + """,
 combined AS (
   SELECT coalesce(r.country, e.country) AS country, coalesce(r.isp_utc, e.isp_utc) AS isp_utc,
     r.rz_afrr_up, r.rz_afrr_down, r.rz_mfrr_up, r.rz_mfrr_down, r.rz_fcr,
     e.re_afrr_up, e.re_mfrr_up, e.re_afrr_down, e.re_mfrr_down
   FROM reserves_hourly r FULL JOIN energy_hourly e ON r.country = e.country AND r.isp_utc = e.isp_utc
 )
-"""
-)
+SELECT * FROM combined"""
+    )
+
+
+_BOTH_SIDES = combined_hourly_sql().removesuffix("SELECT * FROM combined")
 
 COMBINED_REPORT_HOURLY_SQL = _BOTH_SIDES + "SELECT * FROM combined"
 

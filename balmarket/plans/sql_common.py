@@ -91,7 +91,7 @@ energy_landed AS (
 )"""
 
 
-def _reserves_country_case() -> str:
+def reserves_country_case() -> str:
     types = _in_list(rules.RESERVE_TYPES)
     arms = []
     for country in rules.RESERVES_DAILY_STANDARD:
@@ -116,7 +116,7 @@ reserves_eligible AS (
     CASE WHEN lower({strip('direction')}) IN ('up', 'upward', 'upwards', '+') THEN 'Up'
       WHEN lower({strip('direction')}) IN ('down', 'downward', 'downwards', '-') THEN 'Down' END AS dir,
     price * CASE resolution_code WHEN 'PT15M' THEN 4 WHEN 'PT30M' THEN 2 ELSE 1 END AS adj_price
-  FROM (SELECT *, {_reserves_country_case()} AS country FROM reserves_landed)
+  FROM (SELECT *, {reserves_country_case()} AS country FROM reserves_landed)
   WHERE country IS NOT NULL
 )"""
 
