@@ -65,12 +65,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the cluster has task slots.
+
+    Parquet splits at row-group boundaries, so a file written as one large row
+    group is read by a single task, and every per-line conversion after it runs
+    on one core. When the scan has fewer partitions than the default
+    parallelism, a round-robin repartition hands the parsing to all slots. A
+    large input already has many splits and is left untouched, so this never
+    adds a shuffle of a big table.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def reserve_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "reserve_rows")
+    """Raw reserve lines of ``<folder>/reserve_rows.parquet``."""
+    return spread_scan(read_table(spark, folder, "reserve_rows"))
 
 
 def energy_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "energy_rows")
+    """Raw energy lines of ``<folder>/energy_rows.parquet``."""
+    return spread_scan(read_table(spark, folder, "energy_rows"))
 
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:
