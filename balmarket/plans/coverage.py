@@ -264,3 +264,31 @@ j AS (
 SELECT country, isp_utc, in_strict, in_lenient, CASE WHEN in_strict AND in_lenient THEN d END AS max_abs_diff
 FROM j WHERE NOT (in_strict AND in_lenient) OR differs"""
 )
+
+HOURLY_GAPS_SQL = report_sql.COMBINED_REPORT_HOURLY_SQL.replace(
+    "SELECT * FROM combined",
+    """, span AS (
+  SELECT date_trunc('month', min(isp_utc)) AS lo, date_trunc('month', max(isp_utc)) + INTERVAL 1 MONTH AS hi
+  FROM combined
+),
+hours AS (
+  SELECT c.country, unnest(generate_series(s.lo, s.hi - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS isp_utc
+  FROM (SELECT DISTINCT country FROM combined) c CROSS JOIN span s
+)
+SELECT h.country, h.isp_utc FROM hours h
+WHERE NOT EXISTS (SELECT 1 FROM combined r WHERE r.country = h.country AND r.isp_utc = h.isp_utc)""",
+).replace(")\n, span AS", "),\nspan AS")
+
+
+def _mapping_values() -> str:
+    rows = [("reserves", code, country) for country, codes in rules.RESERVES_AREAS.items() for code in codes]
+    for rule_set, profile in (("energy_strict", rules.STRICT), ("energy_tso", rules.TSO)):
+        rows += [(rule_set, code, country) for country, codes in rules.energy_areas(profile).items() for code in codes]
+    rows += [("energy_lenient", c, c) for c in ("CZ", "AT", "PL")]
+    return ", ".join(f"('{a}', '{b}', '{c}')" for a, b, c in rows)
+
+
+COUNTRY_AREA_MAPPING_SQL = f"""WITH {ENERGY_LANDED.strip()}
+SELECT * FROM (VALUES {_mapping_values()}) v(rule_set, area_code, country)
+UNION ALL
+SELECT DISTINCT 'energy_lenient', map_code, 'DE' FROM energy_landed WHERE starts_with(map_code, 'DE')"""

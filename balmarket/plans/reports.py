@@ -169,3 +169,11 @@ FCR_HOURLY_SQL = (
 SELECT country, hour AS isp_utc, count(*) AS fcr_rows, avg(adj_price) AS rz_fcr
 FROM reserves_kept WHERE rtype = 'FCR' GROUP BY country, hour"""
 )
+
+AREA_RESERVES_HOURLY_SQL = (
+    "WITH " + RESERVES_LANDED.strip() + "," + RESERVES_ELIGIBLE + ","
+    + reserves_hourly_sql(cte=True, keys=("area_code", "country"))
+    + "\nSELECT * FROM reserves_hourly"
+)
+
+AREA_ENERGY_HOURLY_SQL = energy_hourly_sql(keys=("map_code", "country"))

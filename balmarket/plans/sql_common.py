@@ -168,10 +168,18 @@ def period_sql(col: str, start_month: str | None, end_month: str | None) -> str:
     return f"({col} >= TIMESTAMP '{lo}' AND {col} < TIMESTAMP '{hi}')"
 
 
-def reserves_hourly_sql(start_month: str | None = None, end_month: str | None = None, cte: bool = False) -> str:
-    """Hourly reserves per country, in the original tool's shape: a pivot of
-    aFRR/mFRR means, an FCR mean attached to its hours, and the FCR hours of a
-    country with no pivot rows."""
+def reserves_hourly_sql(
+    start_month: str | None = None,
+    end_month: str | None = None,
+    cte: bool = False,
+    keys: tuple[str, ...] = ("country",),
+) -> str:
+    """Hourly reserves per country (or per ``keys``), in the original tool's
+    shape: a pivot of aFRR/mFRR means, an FCR mean attached to its hours, and
+    the FCR hours of a key with no pivot rows."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"p.{c} = f.{c}" for c in keys)
+    first = keys[0]
     body = f"""
 reserves_rejected AS (SELECT DISTINCT file_name FROM reserves_eligible WHERE isp_bad),
 reserves_kept AS (
@@ -180,24 +188,24 @@ reserves_kept AS (
     AND isp IS NOT NULL AND {period_sql('isp', start_month, end_month)}
 ),
 reserves_pivot AS (
-  SELECT country, hour,
+  SELECT {k}, hour,
     avg(adj_price) FILTER (WHERE rtype = 'aFRR' AND dir = 'Up') AS rz_afrr_up,
     avg(adj_price) FILTER (WHERE rtype = 'aFRR' AND dir = 'Down') AS rz_afrr_down,
     avg(adj_price) FILTER (WHERE rtype = 'mFRR' AND dir = 'Up') AS rz_mfrr_up,
     avg(adj_price) FILTER (WHERE rtype = 'mFRR' AND dir = 'Down') AS rz_mfrr_down
   FROM reserves_kept WHERE rtype <> 'FCR' AND adj_price IS NOT NULL
-  GROUP BY country, hour
+  GROUP BY {k}, hour
 ),
 reserves_fcr AS (
-  SELECT country, hour, avg(adj_price) AS rz_fcr FROM reserves_kept WHERE rtype = 'FCR'
-  GROUP BY country, hour
+  SELECT {k}, hour, avg(adj_price) AS rz_fcr FROM reserves_kept WHERE rtype = 'FCR'
+  GROUP BY {k}, hour
 ),
 reserves_hourly AS (
-  SELECT p.country, p.hour AS isp_utc, p.rz_afrr_up, p.rz_afrr_down, p.rz_mfrr_up, p.rz_mfrr_down, f.rz_fcr
-  FROM reserves_pivot p LEFT JOIN reserves_fcr f ON p.country = f.country AND p.hour = f.hour
+  SELECT {", ".join("p." + c for c in keys)}, p.hour AS isp_utc, p.rz_afrr_up, p.rz_afrr_down, p.rz_mfrr_up, p.rz_mfrr_down, f.rz_fcr
+  FROM reserves_pivot p LEFT JOIN reserves_fcr f ON {on} AND p.hour = f.hour
   UNION ALL
-  SELECT country, hour, NULL, NULL, NULL, NULL, rz_fcr FROM reserves_fcr
-  WHERE country NOT IN (SELECT DISTINCT country FROM reserves_pivot)
+  SELECT {k}, hour, NULL, NULL, NULL, NULL, rz_fcr FROM reserves_fcr
+  WHERE {first} NOT IN (SELECT DISTINCT {first} FROM reserves_pivot)
 )"""
     return body if cte else "WITH " + RESERVES_LANDED.strip() + "," + RESERVES_ELIGIBLE + "," + body + "\nSELECT * FROM reserves_hourly"
 
@@ -208,9 +216,14 @@ def energy_hourly_sql(
     profile: str = rules.STRICT,
     cte: bool = False,
     name: str = "energy_hourly",
+    keys: tuple[str, ...] = ("country",),
 ) -> str:
-    """Hourly energy per country: separate up and down pivots, outer-aligned, zero-filled."""
+    """Hourly energy per country (or ``keys``): separate up and down pivots,
+    outer-aligned, zero-filled."""
     p = name
+    k = ", ".join(keys)
+    on = " AND ".join(f"u.{c} = d.{c}" for c in keys)
+    sel = ", ".join(f"coalesce(u.{c}, d.{c}) AS {c}" for c in keys)
     body = f"""
 {energy_eligible(profile, p + '_eligible').strip()},
 {p}_rejected AS (SELECT DISTINCT file_name FROM {p}_eligible WHERE isp_bad),
@@ -220,18 +233,18 @@ def energy_hourly_sql(
     AND isp IS NOT NULL AND {period_sql('isp', start_month, end_month)}
 ),
 {p}_up AS (
-  SELECT country, hour, avg(up) FILTER (WHERE etype = 'aFRR') AS a, avg(up) FILTER (WHERE etype = 'mFRR') AS m
-  FROM {p}_kept WHERE up IS NOT NULL GROUP BY country, hour
+  SELECT {k}, hour, avg(up) FILTER (WHERE etype = 'aFRR') AS a, avg(up) FILTER (WHERE etype = 'mFRR') AS m
+  FROM {p}_kept WHERE up IS NOT NULL GROUP BY {k}, hour
 ),
 {p}_down AS (
-  SELECT country, hour, avg(down) FILTER (WHERE etype = 'aFRR') AS a, avg(down) FILTER (WHERE etype = 'mFRR') AS m
-  FROM {p}_kept WHERE down IS NOT NULL GROUP BY country, hour
+  SELECT {k}, hour, avg(down) FILTER (WHERE etype = 'aFRR') AS a, avg(down) FILTER (WHERE etype = 'mFRR') AS m
+  FROM {p}_kept WHERE down IS NOT NULL GROUP BY {k}, hour
 ),
 {p} AS (
-  SELECT coalesce(u.country, d.country) AS country, coalesce(u.hour, d.hour) AS isp_utc,
+  SELECT {sel}, coalesce(u.hour, d.hour) AS isp_utc,
     coalesce(u.a, 0.0) AS re_afrr_up, coalesce(u.m, 0.0) AS re_mfrr_up,
     coalesce(d.a, 0.0) AS re_afrr_down, coalesce(d.m, 0.0) AS re_mfrr_down
-  FROM {p}_up u FULL JOIN {p}_down d ON u.country = d.country AND u.hour = d.hour
+  FROM {p}_up u FULL JOIN {p}_down d ON {on} AND u.hour = d.hour
 )"""
     if cte:
         return body
