@@ -101,12 +101,12 @@ def _hourly_from_partials(partials: DataFrame, keys: tuple[str, ...]) -> DataFra
     )
 
 
-def _apply_hour_rule(hourly: DataFrame, fallback_key: str) -> DataFrame:
+def _apply_hour_rule(hourly: DataFrame, fallback_keys: tuple[str, ...]) -> DataFrame:
     """Keeps hours with a priced aFRR/mFRR row; a key with none keeps its FCR hours.
 
     The window spans one key's hours (at most 24 a day), never raw rows.
     """
-    any_frr = F.max("frr_priced").over(Window.partitionBy(fallback_key))
+    any_frr = F.max("frr_priced").over(Window.partitionBy(*fallback_keys))
     return (
         hourly.withColumn("_any_frr", any_frr)
         .filter((F.col("frr_priced") > 0) | ((F.col("_any_frr") == 0) & (F.col("fcr_rows") > 0)))
@@ -114,6 +114,24 @@ def _apply_hour_rule(hourly: DataFrame, fallback_key: str) -> DataFrame:
     )
 
 
+def reserves_hourly_from_partials(
+    partials: DataFrame,
+    keys: tuple[str, ...] = ("country",),
+    fallback_keys: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Final hourly reserve table from per-file partials (see :func:`reserve_partials`).
+
+    ``fallback_keys`` scope the FCR rule; by default the first key (the
+    country, or the area code for per-area tables).
+    """
+    hourly = _hourly_from_partials(partials, keys)
+    if fallback_keys is None:
+        fallback_keys = keys[:1]
+    return _apply_hour_rule(hourly, fallback_keys).select(
+        *keys, F.col("hour").alias("isp_utc"), *RESERVE_MEASURES
+    )
+
+
 def reserves_hourly(
     raw: DataFrame, start_month: str | None = None, end_month: str | None = None
 ) -> DataFrame:
@@ -123,10 +141,18 @@ def reserves_hourly(
     (``yyyy-MM``, inclusive) limit the hours; either absent means no limit.
     """
     bounds = month_bounds(start_month, end_month)
-    hourly = _hourly_from_partials(reserve_partials(raw, bounds), ("country",))
-    return _apply_hour_rule(hourly, "country").select(
-        "country", F.col("hour").alias("isp_utc"), *RESERVE_MEASURES
-    )
+    return reserves_hourly_from_partials(reserve_partials(raw, bounds))
+
+
+def reserves_hourly_by_month(raw: DataFrame) -> DataFrame:
+    """Reserves hourly as if computed separately for every calendar month.
+
+    Equal to the union over months M of ``reserves_hourly(raw, M, M)``: the
+    FCR rule is scoped to (country, month) instead of the whole table, and all
+    months come out of one pass over the lines.
+    """
+    partials = reserve_partials(raw, None).withColumn("month", F.trunc(F.col("hour").cast("date"), "month"))
+    return reserves_hourly_from_partials(partials, ("country", "month"), ("country", "month")).drop("month")
 
 
 def area_reserves_hourly(
@@ -135,10 +161,7 @@ def area_reserves_hourly(
     """As :func:`reserves_hourly` but per eligible area code instead of pooled countries."""
     bounds = month_bounds(start_month, end_month)
     keys = ("area_code", "country")
-    hourly = _hourly_from_partials(reserve_partials(raw, bounds, keys), keys)
-    return _apply_hour_rule(hourly, "area_code").select(
-        "area_code", "country", F.col("hour").alias("isp_utc"), *RESERVE_MEASURES
-    )
+    return reserves_hourly_from_partials(reserve_partials(raw, bounds, keys), keys)
 
 
 def fcr_hourly(

@@ -173,17 +173,20 @@ def reserves_hourly_sql(
     end_month: str | None = None,
     cte: bool = False,
     keys: tuple[str, ...] = ("country",),
+    fallback_keys: tuple[str, ...] | None = None,
 ) -> str:
     """Hourly reserves per country (or per ``keys``), in the original tool's
     shape: a pivot of aFRR/mFRR means, an FCR mean attached to its hours, and
-    the FCR hours of a key with no pivot rows."""
+    the FCR hours of a key (``fallback_keys``, default the first key) with no
+    pivot rows."""
     k = ", ".join(keys)
     on = " AND ".join(f"p.{c} = f.{c}" for c in keys)
-    first = keys[0]
+    fallback_keys = fallback_keys or keys[:1]
+    no_pivot = " AND ".join(f"x.{c} = reserves_fcr.{c}" for c in fallback_keys)
     body = f"""
 reserves_rejected AS (SELECT DISTINCT file_name FROM reserves_eligible WHERE isp_bad),
 reserves_kept AS (
-  SELECT *, date_trunc('hour', isp) AS hour FROM reserves_eligible
+  SELECT *, date_trunc('hour', isp) AS hour, CAST(date_trunc('month', isp) AS DATE) AS month FROM reserves_eligible
   WHERE file_name NOT IN (SELECT file_name FROM reserves_rejected)
     AND isp IS NOT NULL AND {period_sql('isp', start_month, end_month)}
 ),
@@ -205,7 +208,7 @@ reserves_hourly AS (
   FROM reserves_pivot p LEFT JOIN reserves_fcr f ON {on} AND p.hour = f.hour
   UNION ALL
   SELECT {k}, hour, NULL, NULL, NULL, NULL, rz_fcr FROM reserves_fcr
-  WHERE {first} NOT IN (SELECT DISTINCT {first} FROM reserves_pivot)
+  WHERE NOT EXISTS (SELECT 1 FROM reserves_pivot x WHERE {no_pivot})
 )"""
     return body if cte else "WITH " + RESERVES_LANDED.strip() + "," + RESERVES_ELIGIBLE + "," + body + "\nSELECT * FROM reserves_hourly"
 
