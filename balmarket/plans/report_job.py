@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 from balmarket import rules
 from balmarket.operators import quarantine as quarantine_ops
 from balmarket.operators import report as report_ops
+from balmarket.plans.sql_common import (
+    ENERGY_LANDED,
+    RESERVES_ELIGIBLE,
+    RESERVES_LANDED,
+    energy_country_case,
+)
 from balmarket.sinks.report import write_report
 from balmarket.sources import tsv
+from balmarket.sources.tables import energy_rows, reserve_rows
 
 
 def rejected_files(reserve_raw: DataFrame, energy_raw: DataFrame) -> DataFrame:
@@ -78,3 +85,20 @@ def run_report_from_exports(
     if "energy" not in datasets:
         energy_raw = energy_raw.limit(0)
     return run_report(spark, reserve_raw, energy_raw, out_root, start_month, end_month, stamp)
+
+
+def report_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files a combined report over the line tables of ``folder`` leaves out."""
+    return rejected_files(reserve_rows(spark, folder), energy_rows(spark, folder))
+
+
+REPORT_REJECTED_FILES_SQL = (
+    "WITH " + ENERGY_LANDED.strip() + "," + RESERVES_LANDED + "," + RESERVES_ELIGIBLE
+    + f"""
+SELECT 'reserves' AS dataset, file_name, count(*) AS eligible_rows, count(*) FILTER (WHERE isp_bad) AS bad_time_rows
+FROM reserves_eligible GROUP BY file_name HAVING count(*) FILTER (WHERE isp_bad) > 0
+UNION ALL
+SELECT 'energy', file_name, count(*), count(*) FILTER (WHERE isp_bad)
+FROM energy_landed WHERE ({energy_country_case(rules.STRICT)}) IS NOT NULL
+GROUP BY file_name HAVING count(*) FILTER (WHERE isp_bad) > 0"""
+)
