@@ -55,15 +55,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The token list as SQL text. Stating a long IN list through Column objects
+# costs one round trip to the JVM per literal; one parsed expression costs one.
+_TOKENS_SQL = "(" + ", ".join(_sql_string(t) for t in NULL_TOKENS) + ")"
+
+
+def isin_sql(name: str, values) -> Column:
+    """``name IN (values)`` for a column name, built as one parsed expression."""
+    return F.expr(f"`{name}` IN ({', '.join(_sql_string(v) for v in values)})")
+
+
 def null_if_token(c: Column | str) -> Column:
     """NULL when the text is NULL or exactly one of ``NULL_TOKENS``."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN `{c}` IN {_TOKENS_SQL} THEN NULL ELSE `{c}` END")
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
 def is_null_token(c: Column | str) -> Column:
     """True when the text is present and is one of ``NULL_TOKENS``."""
-    return F.coalesce(_col(c).isin(*NULL_TOKENS), F.lit(False))
+    if isinstance(c, str):
+        return F.expr(f"coalesce(`{c}` IN {_TOKENS_SQL}, false)")
+    return F.coalesce(c.isin(*NULL_TOKENS), F.lit(False))
 
 
 def strip_text(c: Column | str) -> Column:
@@ -153,13 +170,17 @@ def file_month(file_name: Column | str) -> Column:
     )
 
 
+# Direction spellings, compared after strip and lower-case.
+UP_SPELLINGS = ("up", "upward", "upwards", "+")
+DOWN_SPELLINGS = ("down", "downward", "downwards", "-")
+
+
 def normalize_direction(c: Column | str) -> Column:
     """``Up`` / ``Down`` for the known spellings after strip and lower-case, else NULL."""
     d = F.lower(strip_text(c))
-    return (
-        F.when(d.isin("up", "upward", "upwards", "+"), F.lit("Up"))
-        .when(d.isin("down", "downward", "downwards", "-"), F.lit("Down"))
-    )
+    up = F.array_contains(F.expr("array(" + ", ".join(_sql_string(v) for v in UP_SPELLINGS) + ")"), d)
+    down = F.array_contains(F.expr("array(" + ", ".join(_sql_string(v) for v in DOWN_SPELLINGS) + ")"), d)
+    return F.when(up, F.lit("Up")).when(down, F.lit("Down"))
 
 
 def resolution_multiplier(c: Column | str) -> Column:

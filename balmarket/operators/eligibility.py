@@ -14,14 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from balmarket import rules
-from balmarket.functions.text import strip_text
+from balmarket.functions.text import isin_sql, strip_text
 
 
-def _country_of(area: Column, areas: Mapping[str, tuple[str, ...]]) -> Column:
-    """CASE area WHEN alias THEN country ... END, NULL for unknown codes."""
+def _country_of(area: str, areas: Mapping[str, tuple[str, ...]]) -> Column:
+    """CASE WHEN area IN (aliases) THEN country ... END, NULL for unknown codes."""
     expr = None
     for country, codes in areas.items():
-        cond = area.isin(*codes)
+        cond = isin_sql(area, codes)
         expr = F.when(cond, F.lit(country)) if expr is None else expr.when(cond, F.lit(country))
     return expr if expr is not None else F.lit(None).cast("string")
 
@@ -35,17 +35,16 @@ def reserves_country(
     area is a CZ/DE/AT/SK alias with horizon ``Daily`` and product
     ``Standard``, or the area is ``PL`` with horizon ``Hourly`` and no product.
     """
-    area = F.col("area_code")
     horizon = F.col("time_horizon")
     product = F.col("product")
-    type_ok = F.col("reserve_type").isin(*rules.RESERVE_TYPES)
+    type_ok = isin_sql("reserve_type", rules.RESERVE_TYPES)
     daily_areas = {c: codes for c, codes in areas.items() if c in rules.RESERVES_DAILY_STANDARD}
-    daily = _country_of(area, daily_areas)
+    daily = _country_of("area_code", daily_areas)
     pl_codes = areas.get("PL", ())
     return (
         F.when(type_ok & (horizon == "Daily") & (product == "Standard") & daily.isNotNull(), daily)
         .when(
-            type_ok & area.isin(*pl_codes) & (horizon == "Hourly") & product.isNull(),
+            type_ok & isin_sql("area_code", pl_codes) & (horizon == "Hourly") & product.isNull(),
             F.lit("PL"),
         )
     )
@@ -76,17 +75,17 @@ def energy_country(profile: str = rules.STRICT) -> Column:
     if profile == rules.LENIENT:
         low = F.lower(rt)
         type_ok = low.contains("afrr") | low.contains("mfrr")
-        product_ok = product.isNull() | product.isin(*rules.LENIENT_PRODUCTS)
+        product_ok = product.isNull() | isin_sql("product", rules.LENIENT_PRODUCTS)
         country = (
-            F.when(code.isin("CZ", "AT", "PL"), code)
+            F.when(isin_sql("map_code", ("CZ", "AT", "PL")), code)
             .when(code.startswith(rules.LENIENT_DE_PREFIX), F.lit("DE"))
         )
         return F.when(type_ok & product_ok, country)
     areas = rules.energy_areas(profile)
-    type_ok = rt.isin(*rules.ENERGY_TYPES)
+    type_ok = isin_sql("reserve_type", rules.ENERGY_TYPES)
     expr = None
     for country, codes in areas.items():
-        cond = type_ok & code.isin(*codes) & (product == rules.ENERGY_PRODUCT[country])
+        cond = type_ok & isin_sql("map_code", codes) & (product == rules.ENERGY_PRODUCT[country])
         expr = F.when(cond, F.lit(country)) if expr is None else expr.when(cond, F.lit(country))
     return expr
 
@@ -112,11 +111,11 @@ def raw_reserve_prefilter() -> Column:
     being a plain ``IN`` on a scanned column, it reaches the Parquet reader
     as a pushed filter.
     """
-    return F.col("reserve_type").isin(*rules.RESERVE_TYPES)
+    return isin_sql("reserve_type", rules.RESERVE_TYPES)
 
 
 def raw_energy_prefilter(profile: str = rules.STRICT) -> Column | None:
     """Pushable raw filter for strict and tso (exact labels); none for lenient."""
     if profile == rules.LENIENT:
         return None
-    return F.col("reserve_type").isin(*rules.ENERGY_TYPES)
+    return isin_sql("reserve_type", rules.ENERGY_TYPES)
