@@ -64,15 +64,25 @@ def _sql_string(value: str) -> str:
 _TOKENS_SQL = "(" + ", ".join(_sql_string(t) for t in NULL_TOKENS) + ")"
 
 
+def in_list_sql(values) -> str:
+    """SQL text ``(v1, v2, ...)`` of string literals."""
+    return "(" + ", ".join(_sql_string(v) for v in values) + ")"
+
+
 def isin_sql(name: str, values) -> Column:
     """``name IN (values)`` for a column name, built as one parsed expression."""
-    return F.expr(f"`{name}` IN ({', '.join(_sql_string(v) for v in values)})")
+    return F.expr(f"`{name}` IN {in_list_sql(values)}")
+
+
+def null_if_token_sql(name: str) -> str:
+    """SQL text of :func:`null_if_token` for a column name."""
+    return f"(CASE WHEN `{name}` IN {_TOKENS_SQL} THEN NULL ELSE `{name}` END)"
 
 
 def null_if_token(c: Column | str) -> Column:
     """NULL when the text is NULL or exactly one of ``NULL_TOKENS``."""
     if isinstance(c, str):
-        return F.expr(f"CASE WHEN `{c}` IN {_TOKENS_SQL} THEN NULL ELSE `{c}` END")
+        return F.expr(null_if_token_sql(c))
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 

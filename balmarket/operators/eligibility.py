@@ -3,7 +3,13 @@
 Each function returns a Column that is the country code of an eligible row
 and NULL for any other row, so "eligible" is simply ``country IS NOT NULL``.
 Rules are exact and case-sensitive; only the lenient energy profile matches
-loosely. All inputs are landed columns (null tokens already NULL).
+loosely.
+
+By default the predicates read landed columns (null tokens already NULL).
+With ``on_raw=True`` they read the raw text columns instead: no rule value is
+a null token, so comparing raw text is exact, and only the area code and the
+"product missing" test need the token conversion. The hourly jobs use the raw
+form to drop ineligible lines before any other conversion runs.
 """
 
 from __future__ import annotations
@@ -14,20 +20,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from balmarket import rules
-from balmarket.functions.text import isin_sql, strip_text
+from balmarket.functions.text import in_list_sql, isin_sql, null_if_token_sql, strip_text
 
 
-def _country_of(area: str, areas: Mapping[str, tuple[str, ...]]) -> Column:
+def _country_of(area_sql: str, areas: Mapping[str, tuple[str, ...]]) -> Column:
     """CASE WHEN area IN (aliases) THEN country ... END, NULL for unknown codes."""
     expr = None
     for country, codes in areas.items():
-        cond = isin_sql(area, codes)
+        cond = F.expr(f"{area_sql} IN {in_list_sql(codes)}")
         expr = F.when(cond, F.lit(country)) if expr is None else expr.when(cond, F.lit(country))
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def _product(on_raw: bool) -> tuple[Column, Column]:
+    """The product column and the "product missing" test."""
+    if on_raw:
+        return F.col("type_of_product"), F.expr(f"{null_if_token_sql('type_of_product')} IS NULL")
+    return F.col("product"), F.col("product").isNull()
+
+
 def reserves_country(
-    areas: Mapping[str, tuple[str, ...]] = rules.RESERVES_AREAS,
+    areas: Mapping[str, tuple[str, ...]] = rules.RESERVES_AREAS, on_raw: bool = False
 ) -> Column:
     """Country of an eligible reserve row, else NULL.
 
@@ -36,17 +49,19 @@ def reserves_country(
     ``Standard``, or the area is ``PL`` with horizon ``Hourly`` and no product.
     """
     horizon = F.col("time_horizon")
-    product = F.col("product")
+    product, product_missing = _product(on_raw)
+    area_sql = (
+        f"coalesce({null_if_token_sql('area_map_code')}, {null_if_token_sql('map_code')})"
+        if on_raw
+        else "`area_code`"
+    )
     type_ok = isin_sql("reserve_type", rules.RESERVE_TYPES)
     daily_areas = {c: codes for c, codes in areas.items() if c in rules.RESERVES_DAILY_STANDARD}
-    daily = _country_of("area_code", daily_areas)
-    pl_codes = areas.get("PL", ())
+    daily = _country_of(area_sql, daily_areas)
+    pl_area = F.expr(f"{area_sql} IN {in_list_sql(areas.get('PL', ()))}")
     return (
         F.when(type_ok & (horizon == "Daily") & (product == "Standard") & daily.isNotNull(), daily)
-        .when(
-            type_ok & isin_sql("area_code", pl_codes) & (horizon == "Hourly") & product.isNull(),
-            F.lit("PL"),
-        )
+        .when(type_ok & pl_area & (horizon == "Hourly") & product_missing, F.lit("PL"))
     )
 
 
@@ -60,7 +75,7 @@ def reserves_type() -> Column:
     )
 
 
-def energy_country(profile: str = rules.STRICT) -> Column:
+def energy_country(profile: str = rules.STRICT, on_raw: bool = False) -> Column:
     """Country of an energy row eligible under ``profile``, else NULL.
 
     strict: exact aFRR/mFRR label; CZ, AT and the strict German codes with
@@ -70,12 +85,12 @@ def energy_country(profile: str = rules.STRICT) -> Column:
     PL, or beginning ``DE``; product ``Standard``, ``Not Specified`` or missing.
     """
     code = F.col("map_code")
-    product = F.col("product")
+    product, product_missing = _product(on_raw)
     rt = F.col("reserve_type")
     if profile == rules.LENIENT:
         low = F.lower(rt)
         type_ok = low.contains("afrr") | low.contains("mfrr")
-        product_ok = product.isNull() | isin_sql("product", rules.LENIENT_PRODUCTS)
+        product_ok = product_missing | product.isin(*rules.LENIENT_PRODUCTS)
         country = (
             F.when(isin_sql("map_code", ("CZ", "AT", "PL")), code)
             .when(code.startswith(rules.LENIENT_DE_PREFIX), F.lit("DE"))

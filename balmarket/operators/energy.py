@@ -49,10 +49,13 @@ def down_price() -> Column:
 def eligible_energy(raw: DataFrame, profile: str = rules.STRICT) -> DataFrame:
     """Landed energy rows eligible under ``profile`` with ``country``, ``etype``, ``up``, ``down``."""
     pre = raw_energy_prefilter(profile)
-    landed = energy_landing(raw if pre is None else raw.filter(pre))
-    return (
-        landed.withColumn("country", energy_country(profile))
+    candidates = (
+        (raw if pre is None else raw.filter(pre))
+        .withColumn("country", energy_country(profile, on_raw=True))
         .filter(F.col("country").isNotNull())
+    )
+    return (
+        energy_landing(candidates, keep=("country",))
         .select(
             "row_id",
             "file_name",
@@ -77,7 +80,9 @@ def energy_partials(
     keys: tuple[str, ...] = ("country",),
 ) -> DataFrame:
     """Per ``(file_name, *keys, hour)`` sums and counts of the four measures."""
-    rows = eligible_energy(raw, profile).filter(F.col("isp_bad") | in_period("isp", bounds))
+    rows = eligible_energy(raw, profile)
+    if bounds is not None:
+        rows = rows.filter(F.col("isp_bad") | in_period("isp", bounds))
     etype = F.col("etype")
     aggs: list[Column] = [F.count_if(F.col("isp_bad")).alias("bad_rows")]
     for name, (typ, side) in _MEASURE_RULES.items():
@@ -86,9 +91,61 @@ def energy_partials(
     return rows.groupBy("file_name", *keys, floor_hour("isp").alias("hour")).agg(*aggs)
 
 
-def hourly_from_energy_partials(partials: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Rejected files out, partials merged, priced hours kept, empty measures 0."""
-    kept = drop_rejected_files(partials)
+def energy_partials_by_profile(
+    raw: DataFrame, bounds: tuple[str, str] | None, profiles: tuple[str, ...]
+) -> DataFrame:
+    """Partials of several profiles from one scan, keyed by ``profile`` too.
+
+    Each line is unpivoted into one candidate row per profile (country and
+    type under that profile's rules); rows a profile does not accept are
+    dropped right away, inside the same task, before the one aggregate.
+    """
+    countries = {f"_c_{p}": energy_country(p, on_raw=True) for p in profiles}
+    any_country = None
+    for c in countries.values():
+        any_country = c.isNotNull() if any_country is None else any_country | c.isNotNull()
+    candidates = raw.select("*", *[c.alias(n) for n, c in countries.items()]).filter(any_country)
+    landed = energy_landing(candidates, keep=tuple(countries)).select(
+        "file_name",
+        "isp",
+        "isp_bad",
+        up_price().alias("up"),
+        down_price().alias("down"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(p).alias("profile"),
+                        F.col(f"_c_{p}").alias("country"),
+                        energy_type(p).alias("etype"),
+                    )
+                    for p in profiles
+                ]
+            )
+        ).alias("_p"),
+    )
+    rows = landed.select("file_name", "isp", "isp_bad", "up", "down", "_p.*").filter(
+        F.col("country").isNotNull()
+    )
+    if bounds is not None:
+        rows = rows.filter(F.col("isp_bad") | in_period("isp", bounds))
+    etype = F.col("etype")
+    aggs: list[Column] = [F.count_if(F.col("isp_bad")).alias("bad_rows")]
+    for name, (typ, side) in _MEASURE_RULES.items():
+        aggs += sum_count(F.col(side), etype == typ, name)
+    aggs.append(F.count_if(F.col("up").isNotNull() | F.col("down").isNotNull()).alias("priced"))
+    return rows.groupBy("profile", "file_name", "country", floor_hour("isp").alias("hour")).agg(*aggs)
+
+
+def hourly_from_energy_partials(
+    partials: DataFrame, keys: tuple[str, ...], scope: tuple[str, ...] = ()
+) -> DataFrame:
+    """Rejected files out, partials merged, priced hours kept, empty measures 0.
+
+    ``scope`` (for example ``("profile",)``) keeps several rule sets apart.
+    """
+    kept = drop_rejected_files(partials, scope)
+    keys = scope + keys
     return (
         kept.groupBy(*keys, "hour")
         .agg(

@@ -49,13 +49,14 @@ def _time_columns(raw_isp: str) -> dict:
     return {"isp": isp, "isp_bad": text.isNotNull() & isp.isNull()}
 
 
-def reserves_landing(raw: DataFrame) -> DataFrame:
+def reserves_landing(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw reserve lines -> typed rows, header generations reconciled.
 
     Old-header columns (``map_code``, ``area_name``, ``update_time``) fill the
     new names when the new-header column is missing. Null tokens become NULL,
     the ISP text becomes ``timestamp_ntz`` (``isp_bad`` marks text that is not
-    a valid time) and the price text becomes a double.
+    a valid time) and the price text becomes a double. ``keep`` names extra
+    columns of ``raw`` to carry along unchanged.
     """
     t = _time_columns("isp_utc")
     return raw.filter(reserves_name_rule()).select(
@@ -78,13 +79,15 @@ def reserves_landing(raw: DataFrame) -> DataFrame:
             F.coalesce(null_if_token("update_time_utc"), null_if_token("update_time"))
         ).alias("update_time"),
         null_if_token("instance_code").alias("instance_code"),
+        *keep,
     )
 
 
-def energy_landing(raw: DataFrame) -> DataFrame:
+def energy_landing(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw energy lines -> typed rows; the six prices become doubles.
 
     Currency and price type are carried as text and never converted.
+    ``keep`` names extra columns of ``raw`` to carry along unchanged.
     """
     t = _time_columns("isp_utc")
     prices = [
@@ -108,4 +111,5 @@ def energy_landing(raw: DataFrame) -> DataFrame:
         null_if_token("price_type").alias("price_type"),
         null_if_token("currency").alias("currency"),
         parse_timestamp(null_if_token("update_time")).alias("update_time"),
+        *keep,
     )

@@ -31,13 +31,14 @@ def merged_mean(name: str) -> Column:
     return F.when(n > 0, F.sum(f"s_{name}") / n)
 
 
-def drop_rejected(partials: DataFrame) -> DataFrame:
+def drop_rejected(partials: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Removes every partial row of a file whose ``bad_rows`` total is positive.
 
-    The window partitions the (small) partial table by file; each partition
-    holds one file's groups, never its lines.
+    ``scope`` adds keys that rejection is decided within (such as the rule
+    profile). The window partitions the (small) partial table by file; each
+    partition holds one file's groups, never its lines.
     """
-    per_file = Window.partitionBy("file_name")
+    per_file = Window.partitionBy(*scope, "file_name")
     return (
         partials.withColumn("_file_bad", F.max("bad_rows").over(per_file))
         .filter(F.col("_file_bad") == 0)
@@ -45,12 +46,8 @@ def drop_rejected(partials: DataFrame) -> DataFrame:
     )
 
 
-def drop_rejected_files(partials: DataFrame) -> DataFrame:
+def drop_rejected_files(partials: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Removes every partial of a file that has any eligible bad-time line,
-    then the bad-time groups themselves.
-
-    The window partitions the (small) partial table by file; each partition
-    holds one file's hours, never its lines.
-    """
-    return drop_rejected(partials).filter(F.col("hour").isNotNull())
+    then the bad-time groups themselves."""
+    return drop_rejected(partials, scope).filter(F.col("hour").isNotNull())
 

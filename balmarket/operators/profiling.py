@@ -314,15 +314,15 @@ def late_rows(reserves_landed: DataFrame, energy_landed: DataFrame) -> DataFrame
 def duplicate_lines(raw: DataFrame, dataset: str) -> DataFrame:
     """Repeated lines (equal in every column but ``row_id`` and ``file_name``) per file month.
 
-    Two grouped aggregates, both map-side combined: first per (line, file),
-    then per line. A hot line repeated millions of times is combined inside
-    each task before any shuffle, and no pairs of rows are ever formed.
+    One grouped aggregate per line, map-side combined: a line repeated
+    millions of times is counted inside each task before any shuffle, and no
+    pairs of rows are ever formed. A group spans two or more files exactly
+    when its least and greatest file names differ.
     """
     line_cols = [c for c in raw.columns if c not in ("row_id", "file_name")]
-    per_file = raw.groupBy(*line_cols, "file_name").agg(F.count(F.lit(1)).alias("n"))
-    per_line = per_file.groupBy(*line_cols).agg(
-        F.sum("n").alias("n"),
-        F.count(F.lit(1)).alias("files"),
+    per_line = raw.groupBy(*line_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.min("file_name") != F.max("file_name")).alias("cross_file"),
         F.min(file_month(F.col("file_name"))).alias("file_month"),
     )
     return (
@@ -331,7 +331,7 @@ def duplicate_lines(raw: DataFrame, dataset: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("repeated_groups"),
             F.sum(F.col("n") - 1).alias("extra_rows"),
-            F.count_if(F.col("files") >= 2).alias("cross_file_groups"),
+            F.count_if(F.col("cross_file")).alias("cross_file_groups"),
         )
         .select(F.lit(dataset).alias("dataset"), "file_month", "repeated_groups", "extra_rows", "cross_file_groups")
     )

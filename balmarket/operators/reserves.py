@@ -46,11 +46,16 @@ def eligible_reserves(raw: DataFrame) -> DataFrame:
 
     ``adj_price`` is the price per hour: the per-ISP price times 4 for PT15M,
     2 for PT30M and 1 otherwise. No time or period filter is applied here.
+    Eligibility is decided on the raw text first, so the conversions of the
+    landing step run only for eligible lines.
     """
-    landed = reserves_landing(raw.filter(raw_reserve_prefilter()))
-    return (
-        landed.withColumn("country", reserves_country())
+    candidates = (
+        raw.filter(raw_reserve_prefilter())
+        .withColumn("country", reserves_country(on_raw=True))
         .filter(F.col("country").isNotNull())
+    )
+    return (
+        reserves_landing(candidates, keep=("country",))
         .select(
             "row_id",
             "file_name",
@@ -78,7 +83,11 @@ def reserve_partials(
     with an unparsable time are kept (hour NULL) so their file can be
     rejected whatever the period.
     """
-    rows = eligible_reserves(raw).filter(F.col("isp_bad") | in_period("isp", bounds))
+    rows = eligible_reserves(raw)
+    if bounds is not None:
+        # Bad-time lines stay (their file may be rejected); without a period,
+        # lines with a missing time simply fall into the NULL hour, dropped later.
+        rows = rows.filter(F.col("isp_bad") | in_period("isp", bounds))
     adj = F.col("adj_price")
     rtype = F.col("rtype")
     aggs: list[Column] = [F.count_if(F.col("isp_bad")).alias("bad_rows")]

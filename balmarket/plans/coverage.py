@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balmarket import rules
-from balmarket.functions.text import month_after, month_start
+from balmarket.functions.text import month_after, month_bounds, month_start
 from balmarket.operators import energy as energy_ops
 from balmarket.operators import report as report_ops
 from balmarket.operators import reserves as reserve_ops
@@ -113,20 +113,27 @@ def hourly_gaps(
 def energy_profile_diff(
     spark: SparkSession, folder: str, start_month: str | None = None, end_month: str | None = None
 ) -> DataFrame:
-    """Hours where the strict and lenient energy tables disagree (CZ, DE, PL, AT)."""
-    raw = energy_rows(spark, folder)
-    keep = F.col("country").isin("CZ", "DE", "PL", "AT")
-    strict = energy_ops.energy_hourly(raw, start_month, end_month, rules.STRICT).filter(keep)
-    lenient = energy_ops.energy_hourly(raw, start_month, end_month, rules.LENIENT).filter(keep)
-    s = strict.select("country", "isp_utc", *[F.col(m).alias(f"s_{m}") for m in ENERGY_MEASURES])
-    le = lenient.select("country", "isp_utc", *[F.col(m).alias(f"l_{m}") for m in ENERGY_MEASURES])
-    j = s.join(le, ["country", "isp_utc"], "full").select(
-        "country",
-        "isp_utc",
-        F.col(f"s_{ENERGY_MEASURES[0]}").isNotNull().alias("in_strict"),
-        F.col(f"l_{ENERGY_MEASURES[0]}").isNotNull().alias("in_lenient"),
-        *[F.col(f"s_{m}") for m in ENERGY_MEASURES],
-        *[F.col(f"l_{m}") for m in ENERGY_MEASURES],
+    """Hours where the strict and lenient energy tables disagree (CZ, DE, PL, AT).
+
+    Both profiles come from one scan and one aggregate keyed by profile; the
+    two hourly tables are then set side by side by a second small aggregate
+    per (country, hour) instead of a join.
+    """
+    partials = energy_ops.energy_partials_by_profile(
+        energy_rows(spark, folder), month_bounds(start_month, end_month), (rules.STRICT, rules.LENIENT)
+    )
+    hourly = energy_ops.hourly_from_energy_partials(partials, ("country",), ("profile",)).filter(
+        F.col("country").isin("CZ", "DE", "PL", "AT")
+    )
+
+    def side(profile: str, m: str):
+        return F.max(F.when(F.col("profile") == profile, F.col(m)))
+
+    j = hourly.groupBy("country", "isp_utc").agg(
+        F.coalesce(F.max(F.when(F.col("profile") == rules.STRICT, True)), F.lit(False)).alias("in_strict"),
+        F.coalesce(F.max(F.when(F.col("profile") == rules.LENIENT, True)), F.lit(False)).alias("in_lenient"),
+        *[side(rules.STRICT, m).alias(f"s_{m}") for m in ENERGY_MEASURES],
+        *[side(rules.LENIENT, m).alias(f"l_{m}") for m in ENERGY_MEASURES],
     )
     diffs = [F.abs(F.col(f"s_{m}") - F.col(f"l_{m}")) for m in ENERGY_MEASURES]
     differs = [
