@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balmarket.functions.text import month_start
+from balmarket.sources import fs
 from balmarket.operators import energy as energy_ops
 from balmarket.operators import report as report_ops
 from balmarket.operators import reserves as reserve_ops
@@ -44,9 +45,7 @@ def open_report_table(spark: SparkSession, location: str) -> str:
     and the next session registers the same location again.
     """
     name = "balmarket_report_" + hashlib.sha1(location.encode()).hexdigest()[:12]
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    fs.mkdirs(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_DDL_COLUMNS}, {PARTITION} STRING) "
         f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{location}'"

@@ -75,9 +75,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     large input already has many splits and is left untouched, so this never
     adds a shuffle of a big table.
     """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # No RDD view of the plan (a remote client session): leave the scan as it is.
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from balmarket import rules
+from balmarket.sources import fs
 from balmarket.sources.tables import ENERGY_ROWS_COLUMNS, RESERVE_ROWS_COLUMNS
 
 # Header names of reserve files (both generations) -> raw column names.
@@ -57,15 +58,7 @@ def _glob(keyword: str) -> str:
 
 
 def _list(spark: SparkSession, folder: str, keyword: str) -> list[tuple]:
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + _glob(keyword))
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(pattern) or []
-    return [
-        (s.getPath().toString(), s.getPath().getName(), int(s.getLen()), int(s.getModificationTime()))
-        for s in statuses
-        if s.isFile()
-    ]
+    return fs.glob_files(spark, folder.rstrip("/") + "/" + _glob(keyword))
 
 
 def dataset_files(spark: SparkSession, folder: str, keyword: str) -> DataFrame:

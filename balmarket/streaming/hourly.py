@@ -25,6 +25,7 @@ from balmarket import rules
 from balmarket.operators import energy as energy_ops
 from balmarket.operators import report as report_ops
 from balmarket.operators import reserves as reserve_ops
+from balmarket.sources import fs
 
 
 def _partials_path(state: str) -> str:
@@ -70,10 +71,7 @@ def start_energy_stream(
 
 def _read_partials(spark: SparkSession, state: str, empty: DataFrame) -> DataFrame:
     path = _partials_path(state)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not fs.exists(spark, path):
         return empty
     return spark.read.parquet(path).drop("batch_id")
 

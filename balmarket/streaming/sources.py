@@ -9,16 +9,10 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from balmarket.session import checkpoint_root
+from balmarket.sources import fs
 from balmarket.sources.tables import read_table
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -33,7 +27,7 @@ def table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -48,10 +42,10 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
     try:
         root = checkpoint_root(spark)
     except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise
         root = tempfile.mkdtemp(prefix="balmarket-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return posixpath.join(root, "balmarket", job, digest)
