@@ -32,6 +32,8 @@ def _parser() -> argparse.ArgumentParser:
     rep.add_argument(
         "--datasets", default="reserves,energy", help="comma-separated subset of reserves,energy"
     )
+    rep.add_argument("--format", default="parquet", choices=("parquet", "csv"), help="output format")
+    rep.add_argument("--labels", action="store_true", help="head measure columns with display labels")
     land = sub.add_parser("land", help="land export files as raw line tables")
     land.add_argument("--exports", required=True)
     land.add_argument("--out", required=True)
@@ -58,7 +60,10 @@ def main(argv: list[str] | None = None) -> int:
 
     datasets = tuple(d.strip() for d in args.datasets.split(",") if d.strip())
     if args.exports:
-        run = run_report_from_exports(spark, args.exports, args.out, args.start, args.end, datasets)
+        run = run_report_from_exports(
+            spark, args.exports, args.out, args.start, args.end, datasets,
+            fmt=args.format, display_labels=args.labels,
+        )
     else:
         res = reserve_rows(spark, args.tables)
         ene = energy_rows(spark, args.tables)
@@ -66,7 +71,9 @@ def main(argv: list[str] | None = None) -> int:
             res = res.limit(0)
         if "energy" not in datasets:
             ene = ene.limit(0)
-        run = run_report(spark, res, ene, args.out, args.start, args.end)
+        run = run_report(
+            spark, res, ene, args.out, args.start, args.end, fmt=args.format, display_labels=args.labels
+        )
     print(run if run else "no data for the chosen period; nothing written")
     return 0
 

@@ -166,9 +166,14 @@ def energy_hourly(
     start_month: str | None = None,
     end_month: str | None = None,
     profile: str = rules.STRICT,
+    bounds: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """Hourly mean activated energy prices per country under ``profile``."""
-    bounds = month_bounds(start_month, end_month)
+    """Hourly mean activated energy prices per country under ``profile``.
+
+    ``bounds`` optionally replaces the months by raw half-open times.
+    """
+    if bounds is None:
+        bounds = month_bounds(start_month, end_month)
     return hourly_from_energy_partials(
         energy_partials(raw, bounds, profile), ("country",)
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from balmarket.functions.text import month_start
 from balmarket.operators.energy import ENERGY_MEASURES, energy_hourly
@@ -46,11 +47,21 @@ def combined_report_hourly(
     )
 
 
-def daily_means(hourly: DataFrame, measures: tuple[str, ...] = REPORT_MEASURES) -> DataFrame:
+def numeric_measures(table: DataFrame, keys: tuple[str, ...] = ("country", "isp_utc")) -> tuple[str, ...]:
+    """The numeric columns of ``table`` other than its keys, in table order."""
+    return tuple(
+        f.name for f in table.schema.fields if f.name not in keys and isinstance(f.dataType, NumericType)
+    )
+
+
+def daily_means(hourly: DataFrame, measures: tuple[str, ...] | None = None) -> DataFrame:
     """Mean of each measure per country and UTC date: a mean of hourly means.
 
-    NULL hours are ignored; zero-filled hours count as 0.
+    NULL hours are ignored; zero-filled hours count as 0. Without
+    ``measures``, every numeric column other than the keys is averaged.
     """
+    if measures is None:
+        measures = numeric_measures(hourly)
     return hourly.groupBy("country", F.col("isp_utc").cast("date").alias("day")).agg(
         *[F.avg(m).alias(m) for m in measures]
     )

@@ -142,14 +142,20 @@ def reserves_hourly_from_partials(
 
 
 def reserves_hourly(
-    raw: DataFrame, start_month: str | None = None, end_month: str | None = None
+    raw: DataFrame,
+    start_month: str | None = None,
+    end_month: str | None = None,
+    bounds: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Hourly mean reserve capacity prices per country.
 
     ``raw`` is the raw reserve line table. ``start_month``/``end_month``
     (``yyyy-MM``, inclusive) limit the hours; either absent means no limit.
+    ``bounds`` instead gives raw half-open ``[lo, hi)`` times
+    (``yyyy-MM-dd HH:mm:ss``), not snapped to months.
     """
-    bounds = month_bounds(start_month, end_month)
+    if bounds is None:
+        bounds = month_bounds(start_month, end_month)
     return reserves_hourly_from_partials(reserve_partials(raw, bounds))
 
 

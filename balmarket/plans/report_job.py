@@ -45,6 +45,8 @@ def run_report(
     start_month: str | None = None,
     end_month: str | None = None,
     stamp: str | None = None,
+    fmt: str = "parquet",
+    display_labels: bool = False,
 ) -> str | None:
     """Computes the combined hourly and daily report and writes it; returns its location.
 
@@ -58,7 +60,13 @@ def run_report(
     try:
         daily = report_ops.daily_means(hourly)
         return write_report(
-            hourly, daily, out_root, stamp, rejected=rejected_files(reserve_raw, energy_raw)
+            hourly,
+            daily,
+            out_root,
+            stamp,
+            rejected=rejected_files(reserve_raw, energy_raw),
+            fmt=fmt,
+            display_labels=display_labels,
         )
     finally:
         hourly.unpersist()
@@ -72,6 +80,8 @@ def run_report_from_exports(
     end_month: str | None = None,
     datasets: tuple[str, ...] = ("reserves", "energy"),
     stamp: str | None = None,
+    fmt: str = "parquet",
+    display_labels: bool = False,
 ) -> str | None:
     """As :func:`run_report`, reading the export files of ``export_folder``.
 
@@ -84,7 +94,9 @@ def run_report_from_exports(
         reserve_raw = reserve_raw.limit(0)
     if "energy" not in datasets:
         energy_raw = energy_raw.limit(0)
-    return run_report(spark, reserve_raw, energy_raw, out_root, start_month, end_month, stamp)
+    return run_report(
+        spark, reserve_raw, energy_raw, out_root, start_month, end_month, stamp, fmt, display_labels
+    )
 
 
 def report_rejected_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,3 +194,22 @@ def test_manifest_selection_skips_empty_names_and_ids(spark):
     got = sorted(r.entry_id for r in select_entries(listing, rules.ENERGY_KEYWORD, "2025-01", "2025-03").collect())
     assert got == [1, 4]
     assert select_entries(listing, rules.ENERGY_KEYWORD, "2025-03", "2025-01").count() == 0
+
+
+def test_labelled_csv_report_round_trip(spark, folder, tmp_path):
+    _reserve_files(folder)
+    _energy_files(folder)
+    out = str(tmp_path / "out")
+    run = run_report_from_exports(
+        spark, folder, out, "2025-10", "2025-10", stamp="csv", fmt="csv", display_labels=True
+    )
+    back = spark.read.option("header", True).option("inferSchema", True).csv(os.path.join(run, "hourly"))
+    assert "aFRR+ RZ [(EUR/MW)/h]" in back.columns and "RE mFRR- [EUR/MWh]" in back.columns
+    res = tsv.read_reserve_files(spark, folder)
+    ene = tsv.read_energy_files(spark, folder)
+    expected = report_ops.combined_report_hourly(res, ene, "2025-10", "2025-10")
+    cz = back.filter(F.col("country") == "CZ").collect()
+    exp_cz = expected.filter(F.col("country") == "CZ").collect()
+    assert len(cz) == len(exp_cz) == 1
+    assert cz[0]["aFRR+ RZ [(EUR/MW)/h]"] == exp_cz[0].rz_afrr_up
+    assert cz[0]["RE aFRR+ [EUR/MWh]"] == exp_cz[0].re_afrr_up
