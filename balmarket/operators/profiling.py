@@ -128,21 +128,21 @@ def area_presence(energy_landed: DataFrame, lo: str, hi: str) -> DataFrame:
 def top_area_codes(energy_landed: DataFrame, lo: str, hi: str, prefix: str, k: int) -> DataFrame:
     """The ``k`` most frequent codes with ``prefix`` in the window, ranked from 1.
 
-    Counting is a grouped aggregate; only the per-code counts (one row per
-    distinct code) are ranked, in a single ordered window.
+    Counting is a grouped aggregate. ``orderBy(...).limit(k)`` runs as a
+    take-ordered: every task keeps only its own best ``k`` codes, so only the
+    final ``k`` rows are ranked, whatever the number of distinct codes.
     """
-    counts = (
+    order = [F.desc("rows"), F.asc("map_code")]
+    top = (
         in_window(energy_landed, lo, hi)
         .filter(F.col("map_code").startswith(prefix))
         .groupBy("map_code")
         .agg(F.count(F.lit(1)).alias("rows"))
+        .orderBy(*order)
+        .limit(k)
     )
-    ranked = counts.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("map_code")))
-    )
-    return ranked.filter(F.col("rank") <= k).select(
-        F.col("rank").cast("int").alias("rank"), "map_code", "rows"
-    )
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "map_code", "rows")
 
 
 # ---- coverage and parsing profiles -------------------------------------------
