@@ -63,20 +63,23 @@ def dataset_file_discovery(
     return file_listing(spark, folder).filter(name_rule(keyword, "name")).select("entry_id", "folder", "name")
 
 
-def selected_files_report(
+def selected_lines(
     spark: SparkSession,
     folder: str,
-    start_month: str = "2025-01",
-    end_month: str = "2025-03",
+    start_month: str,
+    end_month: str,
     datasets: tuple[str, ...] = ("reserves", "energy"),
-) -> DataFrame:
-    """The combined hourly report for the months, from the listed files selected for them.
-
-    Lines of files not selected (or of a dataset not chosen) are left out, so
-    a dataset not chosen leaves its measures NULL. The selected names are a
-    listing-sized table; the planner broadcasts it when its measured size
-    allows and otherwise shuffles both sides.
+) -> tuple[DataFrame, DataFrame]:
+    """Raw reserve and energy lines of the listed files selected for the months.
+
+    Validates the choice first: both months are required, the range must not
+    be reversed and at least one known dataset must be chosen. A dataset not
+    chosen gives no lines. The selected names are a listing-sized table; the
+    planner broadcasts it when its measured size allows and otherwise
+    shuffles both sides.
     """
+    if not start_month or not end_month:
+        raise ValueError("both start and end month are required")
     if not datasets or any(d not in DATASET_KEYWORDS for d in datasets):
         raise ValueError(f"choose datasets among {sorted(DATASET_KEYWORDS)}")
     report_ops.check_period(start_month, end_month)
@@ -94,12 +97,23 @@ def selected_files_report(
         )
         return raw.join(names, "file_name", "left_semi")
 
-    return report_ops.combined_report_hourly(
-        _lines("reserves", reserve_rows(spark, folder)),
-        _lines("energy", energy_rows(spark, folder)),
-        start_month,
-        end_month,
-    )
+    return _lines("reserves", reserve_rows(spark, folder)), _lines("energy", energy_rows(spark, folder))
+
+
+def selected_files_report(
+    spark: SparkSession,
+    folder: str,
+    start_month: str = "2025-01",
+    end_month: str = "2025-03",
+    datasets: tuple[str, ...] = ("reserves", "energy"),
+) -> DataFrame:
+    """The combined hourly report for the months, from the listed files selected for them.
+
+    Lines of files not selected (or of a dataset not chosen) are left out, so
+    a dataset not chosen leaves its measures NULL.
+    """
+    reserve_raw, energy_raw = selected_lines(spark, folder, start_month, end_month, datasets)
+    return report_ops.combined_report_hourly(reserve_raw, energy_raw, start_month, end_month)
 
 
 MANIFEST_SELECT_SQL = f"""SELECT entry_id, name, file_id FROM file_listing

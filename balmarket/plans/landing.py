@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from balmarket import rules
@@ -18,6 +20,7 @@ from balmarket.plans.sql_common import (
     num,
     ts,
 )
+from balmarket.sinks.report import write_landing
 from balmarket.sources.tables import energy_rows, reserve_rows
 
 
@@ -31,6 +34,24 @@ def energy_landing(spark: SparkSession, folder: str) -> DataFrame:
     return landing_ops.energy_landing(energy_rows(spark, folder))
 
 
+def write_landing_tables(
+    spark: SparkSession, folder: str, out_root: str, mode: str = "overwrite"
+) -> dict[str, str]:
+    """Writes both typed landing tables under ``out_root``, partitioned by file month.
+
+    With the default mode only the months present in the lines are replaced,
+    so landing one month's files again leaves the other months alone.
+    Returns the table locations.
+    """
+    paths = {
+        "reserves_landing": posixpath.join(out_root, "reserves_landing"),
+        "energy_landing": posixpath.join(out_root, "energy_landing"),
+    }
+    write_landing(reserves_landing(spark, folder), paths["reserves_landing"], mode)
+    write_landing(energy_landing(spark, folder), paths["energy_landing"], mode)
+    return paths
+
+
 def reserve_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Reserve files rejected whole for an unparsable time on an eligible line."""
     return quarantine_ops.reserve_file_quarantine(reserve_rows(spark, folder))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from balmarket import rules
 from balmarket.operators import quarantine as quarantine_ops
 from balmarket.operators import report as report_ops
+from balmarket.plans.files import selected_lines
 from balmarket.plans.sql_common import (
     ENERGY_LANDED,
     RESERVES_ELIGIBLE,
@@ -99,6 +100,20 @@ def run_report_from_exports(
     )
 
 
+def run_selected_report(
+    spark: SparkSession,
+    folder: str,
+    out_root: str,
+    start_month: str,
+    end_month: str,
+    datasets: tuple[str, ...] = ("reserves", "energy"),
+    stamp: str | None = None,
+) -> str | None:
+    """Writes the combined report built only from the listed files selected for the months."""
+    reserve_raw, energy_raw = selected_lines(spark, folder, start_month, end_month, datasets)
+    return run_report(spark, reserve_raw, energy_raw, out_root, start_month, end_month, stamp)
+
+
 def report_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files a combined report over the line tables of ``folder`` leaves out."""
     return rejected_files(reserve_rows(spark, folder), energy_rows(spark, folder))
