@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from balmarket import rules
 from balmarket.operators import landing as landing_ops
 from balmarket.operators import quarantine as quarantine_ops
+from balmarket.operators.energy import eligible_energy
+from balmarket.operators.reserves import eligible_reserves
 from balmarket.plans.sql_common import (
     ENERGY_LANDED,
     RESERVES_ELIGIBLE,
     RESERVES_LANDED,
     energy_country_case,
+    energy_eligible,
     file_month,
     name_rule,
     nt,
@@ -107,3 +110,54 @@ GROUP BY file_name HAVING count(*) FILTER (WHERE isp_bad) > 0"""
         for p in rules.PROFILES
     )
 )
+
+
+RESERVES_ELIGIBLE_COLUMNS = (
+    "row_id", "file_name", "country", "area_code", "isp", "isp_bad", "rtype", "dir",
+    "resolution_code", "price", "adj_price",
+)
+ENERGY_ELIGIBLE_COLUMNS = ("row_id", "file_name", "country", "map_code", "isp", "isp_bad", "etype", "up", "down")
+
+
+def reserves_eligible(spark: SparkSession, folder: str) -> DataFrame:
+    """Reserve lines that pass the report's rules, with country, short type,
+    resolved direction and hourly (resolution-adjusted) price; no file
+    rejection or period applied."""
+    return eligible_reserves(reserve_rows(spark, folder)).select(*RESERVES_ELIGIBLE_COLUMNS)
+
+
+def _energy_eligible(spark: SparkSession, folder: str, profile: str) -> DataFrame:
+    return eligible_energy(energy_rows(spark, folder), profile).select(*ENERGY_ELIGIBLE_COLUMNS)
+
+
+def energy_eligible_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy lines eligible under the strict rules, with country, type and up/down price."""
+    return _energy_eligible(spark, folder, rules.STRICT)
+
+
+def energy_eligible_tso(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy lines eligible under the tso rules."""
+    return _energy_eligible(spark, folder, rules.TSO)
+
+
+def energy_eligible_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy lines eligible under the lenient rules."""
+    return _energy_eligible(spark, folder, rules.LENIENT)
+
+
+RESERVES_ELIGIBLE_SQL = (
+    "WITH " + RESERVES_LANDED.strip() + "," + RESERVES_ELIGIBLE
+    + f"\nSELECT {', '.join(RESERVES_ELIGIBLE_COLUMNS)} FROM reserves_eligible"
+)
+
+
+def _energy_eligible_sql(profile: str) -> str:
+    return (
+        "WITH " + ENERGY_LANDED.strip() + "," + energy_eligible(profile)
+        + f"\nSELECT {', '.join(ENERGY_ELIGIBLE_COLUMNS)} FROM energy_eligible"
+    )
+
+
+ENERGY_ELIGIBLE_STRICT_SQL = _energy_eligible_sql(rules.STRICT)
+ENERGY_ELIGIBLE_TSO_SQL = _energy_eligible_sql(rules.TSO)
+ENERGY_ELIGIBLE_LENIENT_SQL = _energy_eligible_sql(rules.LENIENT)

@@ -33,6 +33,10 @@ CASES = {
     "energy_landing": (landing.energy_landing, landing.ENERGY_LANDING_SQL),
     "reserve_file_quarantine": (landing.reserve_file_quarantine, landing.RESERVE_FILE_QUARANTINE_SQL),
     "energy_file_quarantine": (landing.energy_file_quarantine, landing.ENERGY_FILE_QUARANTINE_SQL),
+    "reserves_eligible": (landing.reserves_eligible, landing.RESERVES_ELIGIBLE_SQL),
+    "energy_eligible_strict": (landing.energy_eligible_strict, landing.ENERGY_ELIGIBLE_STRICT_SQL),
+    "energy_eligible_tso": (landing.energy_eligible_tso, landing.ENERGY_ELIGIBLE_TSO_SQL),
+    "energy_eligible_lenient": (landing.energy_eligible_lenient, landing.ENERGY_ELIGIBLE_LENIENT_SQL),
     "distinct_area_codes": (diagnostics.distinct_area_codes, diagnostics.DISTINCT_AREA_CODES_SQL),
     "area_counts": (diagnostics.area_counts, diagnostics.AREA_COUNTS_SQL),
     "product_counts": (diagnostics.product_counts, diagnostics.PRODUCT_COUNTS_SQL),
