@@ -46,6 +46,10 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
         if not master.startswith("local"):
             raise
         root = tempfile.mkdtemp(prefix="balmarket-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Core settings may be read-only at run time; the folder is still used.
+            pass
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return posixpath.join(root, "balmarket", job, digest)
