@@ -32,6 +32,11 @@ def table_stream(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+# Version of the layout of checkpoints and partial tables; a new layout starts
+# from fresh state instead of reading state written by an older one.
+STATE_LAYOUT = "v1"
+
+
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's checkpoint and tables over one source.
 
@@ -52,4 +57,4 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
             # Core settings may be read-only at run time; the folder is still used.
             pass
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return posixpath.join(root, "balmarket", job, digest)
+    return posixpath.join(root, "balmarket", STATE_LAYOUT, job, digest)
