@@ -46,9 +46,9 @@ WHITESPACE_CLASS = (
 # An ISP timestamp must be written exactly like this before it is parsed.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
-# A price is a plain decimal number: optional sign, digits with an optional
-# fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# A price is a plain decimal number: optional sign, digits, an optional
+# fraction (a point and digits) and an optional exponent.
+NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
 
 def _col(c: Column | str) -> Column:

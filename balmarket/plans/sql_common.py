@@ -24,7 +24,7 @@ def _in_list(values) -> str:
 
 TOKENS = _in_list(NULL_TOKENS)
 TS_RE = r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}'"
-NUM_RE = r"'[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?'"
+NUM_RE = r"'[+-]?\d+(\.\d+)?([eE][+-]?\d+)?'"
 
 
 def nt(col: str) -> str:

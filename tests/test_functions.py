@@ -50,9 +50,9 @@ def test_timestamps_must_be_exact_and_real(spark):
 
 
 def test_numbers_follow_a_plain_decimal_grammar(spark):
-    values = ["12.5", "-3", "+4.", ".5", "1e3", "-2.5E-1", "1,5", "abc", "-", "NaN", "Infinity", " 5", "1d", None]
+    values = ["12.5", "-3", "+4", "4.", ".5", "1e3", "-2.5E-1", "1,5", "abc", "-", "NaN", "Infinity", " 5", "1d", None]
     got = _one(spark, values, text.parse_number)
-    assert got == [12.5, -3.0, 4.0, 0.5, 1000.0, -0.25, None, None, None, None, None, None, None, None]
+    assert got == [12.5, -3.0, 4.0, None, None, 1000.0, -0.25, None, None, None, None, None, None, None, None]
 
 
 def test_strip_removes_unicode_space(spark):
