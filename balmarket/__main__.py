@@ -5,6 +5,8 @@ Examples::
     python -m balmarket report --tables /data/lines --out /data/reports --start 2025-01 --end 2025-03
     python -m balmarket report --exports /data/exports --out /data/reports --start 2025-01 --end 2025-03
     python -m balmarket land --exports /data/exports --out /data/lines
+    python -m balmarket run file_summary --tables /data/lines --out /data/profiles/file_summary
+    python -m balmarket upsert --tables /data/lines --location /data/report_table --month 2025-03
 
 ``--tables`` names a folder with ``reserve_rows.parquet`` and
 ``energy_rows.parquet``; ``--exports`` a folder of tab-separated export files.
@@ -37,7 +39,18 @@ def _parser() -> argparse.ArgumentParser:
     land = sub.add_parser("land", help="land export files as raw line tables")
     land.add_argument("--exports", required=True)
     land.add_argument("--out", required=True)
-    for s in (rep, land):
+    run = sub.add_parser("run", help="write the result table of one named job")
+    run.add_argument("job", help="job name, see balmarket.plans.catalog")
+    run.add_argument("--tables", required=True)
+    run.add_argument("--out", required=True)
+    run.add_argument("--start", help="first month, yyyy-MM (jobs over a month range)")
+    run.add_argument("--end", help="last month, yyyy-MM")
+    run.add_argument("--format", default="parquet", choices=("parquet", "csv"))
+    ups = sub.add_parser("upsert", help="refresh months of the stored hourly report")
+    ups.add_argument("--tables", required=True)
+    ups.add_argument("--location", required=True, help="folder of the stored report table")
+    ups.add_argument("--month", action="append", help="yyyy-MM; repeat for several; omit for all months")
+    for s in (rep, land, run, ups):
         s.add_argument("--master", help="Spark master, e.g. local[8]; default: the platform's")
     return p
 
@@ -45,6 +58,32 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("balmarket", master=args.master)
+    if args.command == "run":
+        from balmarket.plans.catalog import JOBS, MONTH_RANGE_JOBS
+
+        if args.job not in JOBS:
+            raise SystemExit(f"unknown job {args.job!r}; known: {', '.join(sorted(JOBS))}")
+        params = {}
+        if args.job in MONTH_RANGE_JOBS and args.start and args.end:
+            params = {"start_month": args.start, "end_month": args.end}
+        JOBS[args.job](spark, args.tables, **params).write.mode("errorifexists").format(args.format).option(
+            "header", True
+        ).save(args.out)
+        print(args.out)
+        return 0
+    if args.command == "upsert":
+        from balmarket.plans import upsert
+        from balmarket.sources.tables import energy_rows, reserve_rows
+
+        table = upsert.open_report_table(spark, args.location)
+        res, ene = reserve_rows(spark, args.tables), energy_rows(spark, args.tables)
+        if args.month:
+            for month in args.month:
+                upsert.upsert_month(spark, table, res, ene, month)
+        else:
+            upsert.backfill(spark, table, res, ene)
+        print(args.location)
+        return 0
     if args.command == "land":
         from balmarket.sources import tsv
 

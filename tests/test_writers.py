@@ -45,3 +45,17 @@ def test_only_energy_chosen_leaves_reserve_measures_null(spark, small):
     got = files.selected_files_report(spark, small, "2025-01", "2025-03", datasets=("energy",)).collect()
     assert got and all(r.rz_afrr_up is None and r.rz_fcr is None for r in got)
     assert all(r.re_afrr_up is not None for r in got)
+
+
+def test_command_line_run_and_upsert(spark, small, tmp_path):
+    from balmarket.__main__ import main
+    from balmarket.plans.catalog import JOBS, MONTH_RANGE_JOBS
+
+    assert MONTH_RANGE_JOBS <= set(JOBS)
+    out = str(tmp_path / "fs")
+    assert main(["run", "file_summary", "--tables", small, "--out", out]) == 0
+    assert collect(spark.read.parquet(out)) == collect(JOBS["file_summary"](spark, small))
+    loc = str(tmp_path / "stored")
+    assert main(["upsert", "--tables", small, "--location", loc, "--month", "2025-03"]) == 0
+    months = {r.report_month for r in spark.read.parquet(loc).select("report_month").distinct().collect()}
+    assert months == {"2025-03"}
