@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text values that mean "missing". These are the default missing-value markers
-# of the pandas CSV reader, which the original desktop tool relied on; any
-# value exactly equal to one of them is treated as NULL.
+# Text values that mean "missing": the default missing-value markers of the
+# pandas CSV reader, which the export files' consumers rely on. Any value
+# exactly equal to one of them is treated as NULL.
 NULL_TOKENS = (
     "",
     "#N/A",

@@ -1,10 +1,10 @@
 """Whole-file rejection: files holding an eligible line with an unparsable time.
 
-The original tool parsed timestamps per file after its eligibility filter, so
-one bad time on an eligible line discarded the whole file, while bad times on
-other lines were harmless and missing times simply dropped out. These
-functions report the rejected files; the hourly jobs apply the same rule on
-their per-file partial aggregates.
+Timestamps are judged per file after the eligibility rule: one bad time on an
+eligible line discards the whole file, while bad times on other lines are
+harmless and missing times simply drop out. These functions report the
+rejected files; the hourly jobs apply the same rule on their per-file partial
+aggregates.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 The reference queries are written for DuckDB over the raw tables
 (``reserve_rows``, ``energy_rows``, ``file_listing``) registered as views.
-They state each job's result in the plain, unfused shape of the original tool
-(separate aggregates, then joins), so a test comparing them with the fused
+They state each job's result in a plain, unfused shape (separate aggregates,
+then joins), so a test comparing them with the fused
 Spark plans checks the fusion too. This module holds the shared pieces:
 null tokens, time and number parsing, landing and eligibility.
 """
@@ -175,8 +175,8 @@ def reserves_hourly_sql(
     keys: tuple[str, ...] = ("country",),
     fallback_keys: tuple[str, ...] | None = None,
 ) -> str:
-    """Hourly reserves per country (or per ``keys``), in the original tool's
-    shape: a pivot of aFRR/mFRR means, an FCR mean attached to its hours, and
+    """Hourly reserves per country (or per ``keys``), in an unfused shape:
+    a pivot of aFRR/mFRR means, an FCR mean attached to its hours, and
     the FCR hours of a key (``fallback_keys``, default the first key) with no
     pivot rows."""
     k = ", ".join(keys)

@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame
 
 
-# Display labels of the report columns, as the original workbook headed them
+# Display labels of the report columns, as the spreadsheet report heads them
 # (RZ: contracted reserves, RE: activated energy; "Den" is the day column).
 DISPLAY_LABELS = {
     "isp_utc": "ISP(UTC)",

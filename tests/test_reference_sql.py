@@ -1,7 +1,7 @@
 """Every job with a reference SQL statement returns what DuckDB returns for it.
 
-The SQL states each result in the unfused shape of the original tool (one
-aggregate per measure, then joins); the Spark jobs fuse these into one
+The SQL states each result in an unfused shape (one aggregate per measure,
+then joins); the Spark jobs fuse these into one
 conditional aggregate over per-file partial sums, so equality here checks the
 fusion, the file rejection and all text conversions. Runs over the smallest
 scale and over the odd-rows copy of the tables (nulls, repeats, dirty text).
