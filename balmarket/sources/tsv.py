@@ -48,6 +48,8 @@ RESERVE_AREA_NAMES = ("AreaMapCode", "MapCode")
 ENERGY_FILE_COLUMNS = ENERGY_ROWS_COLUMNS[2:]
 
 MAX_FIELDS = 40
+# Quoted fields escape a quote by doubling it, as spreadsheet exports do.
+QUOTE_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"'}
 HEADER_MARK = "ISP(UTC)"
 # A file listing up to this many files is broadcast to the line scan.
 BROADCAST_FILE_LIMIT = 200_000
@@ -80,7 +82,7 @@ def read_reserve_files(spark: SparkSession, folder: str) -> DataFrame:
     wide = StructType([StructField(f"c{i}", StringType()) for i in range(MAX_FIELDS)])
     lines = (
         spark.read.schema(wide)
-        .option("sep", "\t")
+        .options(**QUOTE_OPTIONS)
         .option("header", False)
         .option("pathGlobFilter", _glob(rules.RESERVES_KEYWORD))
         .csv(folder)
@@ -120,7 +122,7 @@ def reserve_header_problems(spark: SparkSession, folder: str) -> DataFrame:
     wide = StructType([StructField(f"c{i}", StringType()) for i in range(MAX_FIELDS)])
     lines = (
         spark.read.schema(wide)
-        .option("sep", "\t")
+        .options(**QUOTE_OPTIONS)
         .option("header", False)
         .option("pathGlobFilter", _glob(rules.RESERVES_KEYWORD))
         .csv(folder)
@@ -161,7 +163,7 @@ def read_energy_files(spark: SparkSession, folder: str) -> DataFrame:
     schema = StructType([StructField(c, StringType()) for c in ENERGY_FILE_COLUMNS])
     lines = (
         spark.read.schema(schema)
-        .option("sep", "\t")
+        .options(**QUOTE_OPTIONS)
         .option("header", True)
         .option("enforceSchema", True)
         .option("pathGlobFilter", _glob(rules.ENERGY_KEYWORD))

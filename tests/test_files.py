@@ -213,3 +213,14 @@ def test_labelled_csv_report_round_trip(spark, folder, tmp_path):
     assert len(cz) == len(exp_cz) == 1
     assert cz[0]["aFRR+ RZ [(EUR/MW)/h]"] == exp_cz[0].rz_afrr_up
     assert cz[0]["RE aFRR+ [EUR/MWh]"] == exp_cz[0].re_afrr_up
+
+
+def test_quoted_fields_with_tabs_and_doubled_quotes(spark, folder):
+    os.makedirs(folder, exist_ok=True)
+    # A made-up line whose label holds a tab and a doubled quote inside quotes.
+    line = _reserve_line(NEW_HEADER, isp="2025-10-01 00:00:00", area="CZ", rtype=A, direction="Up", price="3")
+    line[NEW_HEADER.index("AreaDisplayName")] = '"CZ ""CEPS""\tarea"'
+    _write(folder, f"2025_10_{RES}.csv", NEW_HEADER, [line])
+    row = tsv.read_reserve_files(spark, folder).collect()[0]
+    assert row.area_display_name == 'CZ "CEPS"\tarea'
+    assert row.price_mw_isp == "3" and row.area_map_code == "CZ"
