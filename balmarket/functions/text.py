@@ -55,49 +55,107 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _sql_string(value: str) -> str:
+def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-# The token list as SQL text. Stating a long IN list through Column objects
-# costs one round trip to the JVM per literal; one parsed expression costs one.
-_TOKENS_SQL = "(" + ", ".join(_sql_string(t) for t in NULL_TOKENS) + ")"
+def quote(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# Every conversion below exists twice: as SQL expression text (``*_sql``,
+# taking SQL text) and as a Column. The jobs build their wide projections
+# from the SQL text, parsed once per column on the JVM side; building the
+# same expressions from Column objects costs one JVM round trip per literal,
+# function and operator, which dominates planning time for these jobs.
+_TOKENS_SQL = "(" + ", ".join(sql_string(t) for t in NULL_TOKENS) + ")"
 
 
 def in_list_sql(values) -> str:
     """SQL text ``(v1, v2, ...)`` of string literals."""
-    return "(" + ", ".join(_sql_string(v) for v in values) + ")"
+    return "(" + ", ".join(sql_string(v) for v in values) + ")"
 
 
 def isin_sql(name: str, values) -> Column:
     """``name IN (values)`` for a column name, built as one parsed expression."""
-    return F.expr(f"`{name}` IN {in_list_sql(values)}")
+    return F.expr(f"{quote(name)} IN {in_list_sql(values)}")
+
+
+def null_if_token_sql(e: str) -> str:
+    """SQL: NULL when ``e`` is NULL or exactly one of ``NULL_TOKENS``.
+
+    ``e`` is SQL text; a bare identifier is taken as a column name.
+    """
+    e = quote(e) if e.isidentifier() else e
+    return f"(CASE WHEN {e} IN {_TOKENS_SQL} THEN NULL ELSE {e} END)"
+
+
+def is_null_token_sql(e: str) -> str:
+    e = quote(e) if e.isidentifier() else e
+    return f"coalesce({e} IN {_TOKENS_SQL}, false)"
+
+
+def strip_sql(e: str) -> str:
+    pattern = sql_string(f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$")
+    return f"regexp_replace({e}, {pattern}, '')"
+
 
+def parse_timestamp_sql(e: str) -> str:
+    return f"(CASE WHEN {e} RLIKE {sql_string(TIMESTAMP_PATTERN)} THEN try_cast({e} AS TIMESTAMP_NTZ) END)"
 
-def null_if_token_sql(name: str) -> str:
-    """SQL text of :func:`null_if_token` for a column name."""
-    return f"(CASE WHEN `{name}` IN {_TOKENS_SQL} THEN NULL ELSE `{name}` END)"
+
+def parse_number_sql(e: str) -> str:
+    return f"(CASE WHEN {e} RLIKE {sql_string(NUMBER_PATTERN)} THEN try_cast({e} AS DOUBLE) END)"
+
+
+def floor_hour_sql(e: str) -> str:
+    return f"timestampadd(HOUR, hour({e}), CAST(CAST({e} AS DATE) AS TIMESTAMP_NTZ))"
+
+
+def file_month_sql(e: str) -> str:
+    return (
+        f"(CASE WHEN {e} RLIKE {sql_string(r'^\d{4}_\d{2}')} THEN "
+        f"try_cast(concat(substring({e}, 1, 4), '-', substring({e}, 6, 2), '-01') AS DATE) END)"
+    )
+
+
+def normalize_direction_sql(e: str) -> str:
+    d = f"lower({strip_sql(e)})"
+    return (
+        f"(CASE WHEN {d} IN {in_list_sql(UP_SPELLINGS)} THEN 'Up' "
+        f"WHEN {d} IN {in_list_sql(DOWN_SPELLINGS)} THEN 'Down' END)"
+    )
+
+
+def resolution_multiplier_sql(e: str) -> str:
+    return f"(CASE WHEN {e} = 'PT15M' THEN 4 WHEN {e} = 'PT30M' THEN 2 ELSE 1 END)"
+
+
+def _as_sql(c: Column | str):
+    """SQL text for a column name, or None for a Column object."""
+    return quote(c) if isinstance(c, str) else None
 
 
 def null_if_token(c: Column | str) -> Column:
     """NULL when the text is NULL or exactly one of ``NULL_TOKENS``."""
     if isinstance(c, str):
-        return F.expr(null_if_token_sql(c))
+        return F.expr(null_if_token_sql(quote(c)))
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
 def is_null_token(c: Column | str) -> Column:
     """True when the text is present and is one of ``NULL_TOKENS``."""
     if isinstance(c, str):
-        return F.expr(f"coalesce(`{c}` IN {_TOKENS_SQL}, false)")
+        return F.expr(is_null_token_sql(quote(c)))
     return F.coalesce(c.isin(*NULL_TOKENS), F.lit(False))
 
 
 def strip_text(c: Column | str) -> Column:
     """Removes leading and trailing white space, tabs and no-break spaces too."""
-    return F.regexp_replace(
-        _col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""
-    )
+    if isinstance(c, str):
+        return F.expr(strip_sql(quote(c)))
+    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -106,10 +164,9 @@ def parse_timestamp(c: Column | str) -> Column:
     Plain (zone-less) time: the result is ``timestamp_ntz`` and never moves
     with the session time zone.
     """
-    c = _col(c)
-    return F.when(
-        c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz")
-    )
+    if isinstance(c, str):
+        return F.expr(parse_timestamp_sql(quote(c)))
+    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -118,13 +175,15 @@ def parse_number(c: Column | str) -> Column:
     Texts such as ``1,5``, ``abc``, ``-``, ``NaN`` or ``Infinity`` are NULL,
     so no NaN ever reaches an average.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(parse_number_sql(quote(c)))
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def floor_hour(ts: Column | str) -> Column:
     """Floors a ``timestamp_ntz`` to its hour without any time-zone shift."""
-    ts = _col(ts)
+    if isinstance(ts, str):
+        return F.expr(floor_hour_sql(quote(ts)))
     midnight = ts.cast("date").cast("timestamp_ntz")
     return F.timestamp_add("HOUR", F.hour(ts), midnight)
 
@@ -159,20 +218,28 @@ def month_bounds(
     return month_start(start_month), month_after(end_month)
 
 
+def in_period_sql(e: str, bounds: tuple[str, str] | None) -> str:
+    if bounds is None:
+        return f"({e} IS NOT NULL)"
+    lo, hi = bounds
+    return f"({e} >= TIMESTAMP_NTZ {sql_string(lo)} AND {e} < TIMESTAMP_NTZ {sql_string(hi)})"
+
+
 def in_period(ts: Column | str, bounds: tuple[str, str] | None) -> Column:
     """``lo <= ts < hi``; always true (for present times) without bounds."""
-    ts = _col(ts)
+    if isinstance(ts, str):
+        return F.expr(in_period_sql(quote(ts), bounds))
     if bounds is None:
         return ts.isNotNull()
     lo, hi = bounds
-    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (
-        ts < F.lit(hi).cast("timestamp_ntz")
-    )
+    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
 
 
 def file_month(file_name: Column | str) -> Column:
     """First day of the month named by the leading ``yyyy_MM`` of a file name."""
-    name = _col(file_name)
+    if isinstance(file_name, str):
+        return F.expr(file_month_sql(quote(file_name)))
+    name = file_name
     return F.when(
         name.rlike(r"^\d{4}_\d{2}"),
         F.concat(F.substring(name, 1, 4), F.lit("-"), F.substring(name, 6, 2), F.lit("-01"))
@@ -187,17 +254,14 @@ DOWN_SPELLINGS = ("down", "downward", "downwards", "-")
 
 def normalize_direction(c: Column | str) -> Column:
     """``Up`` / ``Down`` for the known spellings after strip and lower-case, else NULL."""
+    if isinstance(c, str):
+        return F.expr(normalize_direction_sql(quote(c)))
     d = F.lower(strip_text(c))
-    up = F.array_contains(F.expr("array(" + ", ".join(_sql_string(v) for v in UP_SPELLINGS) + ")"), d)
-    down = F.array_contains(F.expr("array(" + ", ".join(_sql_string(v) for v in DOWN_SPELLINGS) + ")"), d)
-    return F.when(up, F.lit("Up")).when(down, F.lit("Down"))
+    return F.when(d.isin(*UP_SPELLINGS), F.lit("Up")).when(d.isin(*DOWN_SPELLINGS), F.lit("Down"))
 
 
 def resolution_multiplier(c: Column | str) -> Column:
     """Converts a per-ISP price to per hour: 4 for PT15M, 2 for PT30M, else 1."""
-    c = _col(c)
-    return (
-        F.when(c == "PT15M", F.lit(4))
-        .when(c == "PT30M", F.lit(2))
-        .otherwise(F.lit(1))
-    )
+    if isinstance(c, str):
+        return F.expr(resolution_multiplier_sql(quote(c)))
+    return F.when(c == "PT15M", F.lit(4)).when(c == "PT30M", F.lit(2)).otherwise(F.lit(1))

@@ -1,9 +1,9 @@
 """Eligibility predicates and country mapping, compiled from ``balmarket.rules``.
 
-Each function returns a Column that is the country code of an eligible row
-and NULL for any other row, so "eligible" is simply ``country IS NOT NULL``.
-Rules are exact and case-sensitive; only the lenient energy profile matches
-loosely.
+Each function returns a Column (or its SQL text, ``*_sql``) that is the
+country code of an eligible row and NULL for any other row, so "eligible" is
+simply ``country IS NOT NULL``. Rules are exact and case-sensitive; only the
+lenient energy profile matches loosely.
 
 By default the predicates read landed columns (null tokens already NULL).
 With ``on_raw=True`` they read the raw text columns instead: no rule value is
@@ -20,23 +20,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from balmarket import rules
-from balmarket.functions.text import in_list_sql, isin_sql, null_if_token_sql, strip_text
+from balmarket.functions.text import in_list_sql, isin_sql, null_if_token_sql, sql_string, strip_sql
 
 
-def _country_of(area_sql: str, areas: Mapping[str, tuple[str, ...]]) -> Column:
-    """CASE WHEN area IN (aliases) THEN country ... END, NULL for unknown codes."""
-    expr = None
-    for country, codes in areas.items():
-        cond = F.expr(f"{area_sql} IN {in_list_sql(codes)}")
-        expr = F.when(cond, F.lit(country)) if expr is None else expr.when(cond, F.lit(country))
-    return expr if expr is not None else F.lit(None).cast("string")
+def _product_sql(on_raw: bool) -> tuple[str, str]:
+    """The product column and the "product missing" test, as SQL."""
+    if on_raw:
+        return "type_of_product", f"({null_if_token_sql('type_of_product')} IS NULL)"
+    return "product", "(product IS NULL)"
 
 
-def _product(on_raw: bool) -> tuple[Column, Column]:
-    """The product column and the "product missing" test."""
-    if on_raw:
-        return F.col("type_of_product"), F.expr(f"{null_if_token_sql('type_of_product')} IS NULL")
-    return F.col("product"), F.col("product").isNull()
+def reserves_country_sql(
+    areas: Mapping[str, tuple[str, ...]] = rules.RESERVES_AREAS, on_raw: bool = False
+) -> str:
+    """SQL: country of an eligible reserve row, else NULL (see :func:`reserves_country`)."""
+    product, product_missing = _product_sql(on_raw)
+    area = (
+        f"coalesce({null_if_token_sql('area_map_code')}, {null_if_token_sql('map_code')})"
+        if on_raw
+        else "area_code"
+    )
+    type_ok = f"reserve_type IN {in_list_sql(rules.RESERVE_TYPES)}"
+    daily = f"{type_ok} AND time_horizon = 'Daily' AND {product} = 'Standard'"
+    arms = [
+        f"WHEN {daily} AND {area} IN {in_list_sql(codes)} THEN {sql_string(country)}"
+        for country, codes in areas.items()
+        if country in rules.RESERVES_DAILY_STANDARD
+    ]
+    pl_codes = areas.get("PL", ())
+    if pl_codes:
+        arms.append(
+            f"WHEN {type_ok} AND {area} IN {in_list_sql(pl_codes)} AND time_horizon = 'Hourly' "
+            f"AND {product_missing} THEN 'PL'"
+        )
+    return "(CASE " + " ".join(arms) + " END)"
 
 
 def reserves_country(
@@ -48,31 +65,40 @@ def reserves_country(
     area is a CZ/DE/AT/SK alias with horizon ``Daily`` and product
     ``Standard``, or the area is ``PL`` with horizon ``Hourly`` and no product.
     """
-    horizon = F.col("time_horizon")
-    product, product_missing = _product(on_raw)
-    area_sql = (
-        f"coalesce({null_if_token_sql('area_map_code')}, {null_if_token_sql('map_code')})"
-        if on_raw
-        else "`area_code`"
-    )
-    type_ok = isin_sql("reserve_type", rules.RESERVE_TYPES)
-    daily_areas = {c: codes for c, codes in areas.items() if c in rules.RESERVES_DAILY_STANDARD}
-    daily = _country_of(area_sql, daily_areas)
-    pl_area = F.expr(f"{area_sql} IN {in_list_sql(areas.get('PL', ()))}")
+    return F.expr(reserves_country_sql(areas, on_raw))
+
+
+def reserves_type_sql() -> str:
     return (
-        F.when(type_ok & (horizon == "Daily") & (product == "Standard") & daily.isNotNull(), daily)
-        .when(type_ok & pl_area & (horizon == "Hourly") & product_missing, F.lit("PL"))
+        f"(CASE reserve_type WHEN {sql_string(rules.FCR)} THEN 'FCR' "
+        f"WHEN {sql_string(rules.AFRR)} THEN 'aFRR' WHEN {sql_string(rules.MFRR)} THEN 'mFRR' END)"
     )
 
 
 def reserves_type() -> Column:
     """Short type of a reserve row: ``FCR``, ``aFRR`` or ``mFRR`` (exact labels)."""
-    rt = F.col("reserve_type")
-    return (
-        F.when(rt == rules.FCR, F.lit("FCR"))
-        .when(rt == rules.AFRR, F.lit("aFRR"))
-        .when(rt == rules.MFRR, F.lit("mFRR"))
-    )
+    return F.expr(reserves_type_sql())
+
+
+def energy_country_sql(profile: str = rules.STRICT, on_raw: bool = False) -> str:
+    """SQL: country of an energy row eligible under ``profile``, else NULL."""
+    product, product_missing = _product_sql(on_raw)
+    if profile == rules.LENIENT:
+        low = "lower(reserve_type)"
+        type_ok = f"(contains({low}, 'afrr') OR contains({low}, 'mfrr'))"
+        product_ok = f"({product_missing} OR {product} IN {in_list_sql(rules.LENIENT_PRODUCTS)})"
+        country = (
+            f"CASE WHEN map_code IN ('CZ', 'AT', 'PL') THEN map_code "
+            f"WHEN startswith(map_code, {sql_string(rules.LENIENT_DE_PREFIX)}) THEN 'DE' END"
+        )
+        return f"(CASE WHEN {type_ok} AND {product_ok} THEN {country} END)"
+    type_ok = f"reserve_type IN {in_list_sql(rules.ENERGY_TYPES)}"
+    arms = [
+        f"WHEN {type_ok} AND map_code IN {in_list_sql(codes)} "
+        f"AND {product} = {sql_string(rules.ENERGY_PRODUCT[country])} THEN {sql_string(country)}"
+        for country, codes in rules.energy_areas(profile).items()
+    ]
+    return "(CASE " + " ".join(arms) + " END)"
 
 
 def energy_country(profile: str = rules.STRICT, on_raw: bool = False) -> Column:
@@ -84,25 +110,17 @@ def energy_country(profile: str = rules.STRICT, on_raw: bool = False) -> Column:
     lenient: type mentions aFRR or mFRR in any case; code exactly CZ, AT or
     PL, or beginning ``DE``; product ``Standard``, ``Not Specified`` or missing.
     """
-    code = F.col("map_code")
-    product, product_missing = _product(on_raw)
-    rt = F.col("reserve_type")
+    return F.expr(energy_country_sql(profile, on_raw))
+
+
+def energy_type_sql(profile: str = rules.STRICT) -> str:
     if profile == rules.LENIENT:
-        low = F.lower(rt)
-        type_ok = low.contains("afrr") | low.contains("mfrr")
-        product_ok = product_missing | product.isin(*rules.LENIENT_PRODUCTS)
-        country = (
-            F.when(isin_sql("map_code", ("CZ", "AT", "PL")), code)
-            .when(code.startswith(rules.LENIENT_DE_PREFIX), F.lit("DE"))
-        )
-        return F.when(type_ok & product_ok, country)
-    areas = rules.energy_areas(profile)
-    type_ok = isin_sql("reserve_type", rules.ENERGY_TYPES)
-    expr = None
-    for country, codes in areas.items():
-        cond = type_ok & isin_sql("map_code", codes) & (product == rules.ENERGY_PRODUCT[country])
-        expr = F.when(cond, F.lit(country)) if expr is None else expr.when(cond, F.lit(country))
-    return expr
+        low = f"lower({strip_sql('reserve_type')})"
+        return f"(CASE WHEN contains({low}, 'afrr') THEN 'aFRR' WHEN contains({low}, 'mfrr') THEN 'mFRR' END)"
+    return (
+        f"(CASE reserve_type WHEN {sql_string(rules.AFRR)} THEN 'aFRR' "
+        f"WHEN {sql_string(rules.MFRR)} THEN 'mFRR' END)"
+    )
 
 
 def energy_type(profile: str = rules.STRICT) -> Column:
@@ -112,11 +130,7 @@ def energy_type(profile: str = rules.STRICT) -> Column:
     takes ``aFRR`` if it mentions afrr in any case, else ``mFRR`` if it
     mentions mfrr (so ``mFRR DA`` is mFRR and ``aFRR LS`` aFRR).
     """
-    rt = F.col("reserve_type")
-    if profile == rules.LENIENT:
-        low = F.lower(strip_text(rt))
-        return F.when(low.contains("afrr"), F.lit("aFRR")).when(low.contains("mfrr"), F.lit("mFRR"))
-    return F.when(rt == rules.AFRR, F.lit("aFRR")).when(rt == rules.MFRR, F.lit("mFRR"))
+    return F.expr(energy_type_sql(profile))
 
 
 def raw_reserve_prefilter() -> Column:

@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balmarket import rules
-from balmarket.functions.text import floor_hour, in_period, month_bounds
+from balmarket.functions.text import floor_hour_sql, in_period_sql, month_bounds
 from balmarket.operators.eligibility import (
-    energy_country,
-    energy_type,
+    energy_country_sql,
+    energy_type_sql,
     raw_energy_prefilter,
 )
 from balmarket.operators.landing import energy_landing
-from balmarket.operators.partials import drop_rejected_files, merged_mean, sum_count
+from balmarket.operators.partials import drop_rejected_files, merged_mean, sum_count_sql
 
 ENERGY_MEASURES = ("re_afrr_up", "re_mfrr_up", "re_afrr_down", "re_mfrr_down")
 
@@ -36,14 +36,18 @@ _MEASURE_RULES = {
 }
 
 
+UP_PRICE_SQL = "coalesce(ns_up, gen_up, load_up)"
+DOWN_PRICE_SQL = "coalesce(ns_down, gen_down, load_down)"
+
+
 def up_price() -> Column:
     """NotSpecified, else Generation, else Load up price."""
-    return F.coalesce(F.col("ns_up"), F.col("gen_up"), F.col("load_up"))
+    return F.expr(UP_PRICE_SQL)
 
 
 def down_price() -> Column:
     """NotSpecified, else Generation, else Load down price."""
-    return F.coalesce(F.col("ns_down"), F.col("gen_down"), F.col("load_down"))
+    return F.expr(DOWN_PRICE_SQL)
 
 
 def eligible_energy(raw: DataFrame, profile: str = rules.STRICT) -> DataFrame:
@@ -51,28 +55,33 @@ def eligible_energy(raw: DataFrame, profile: str = rules.STRICT) -> DataFrame:
     pre = raw_energy_prefilter(profile)
     candidates = (
         (raw if pre is None else raw.filter(pre))
-        .withColumn("country", energy_country(profile, on_raw=True))
-        .filter(F.col("country").isNotNull())
+        .selectExpr("*", f"{energy_country_sql(profile, on_raw=True)} AS country")
+        .filter("country IS NOT NULL")
     )
-    return (
-        energy_landing(candidates, keep=("country",))
-        .select(
-            "row_id",
-            "file_name",
-            "file_month",
-            "country",
-            "map_code",
-            "isp",
-            "isp_bad",
-            "currency",
-            "ns_up", "gen_up", "load_up", "ns_down", "gen_down", "load_down",
-            energy_type(profile).alias("etype"),
-            up_price().alias("up"),
-            down_price().alias("down"),
-        )
+    return energy_landing(candidates, keep=("country",)).selectExpr(
+        "row_id",
+        "file_name",
+        "file_month",
+        "country",
+        "map_code",
+        "isp",
+        "isp_bad",
+        "currency",
+        "ns_up", "gen_up", "load_up", "ns_down", "gen_down", "load_down",
+        f"{energy_type_sql(profile)} AS etype",
+        f"{UP_PRICE_SQL} AS up",
+        f"{DOWN_PRICE_SQL} AS down",
     )
 
 
+def _energy_aggs() -> list[Column]:
+    aggs: list[Column] = [F.expr("count_if(isp_bad) AS bad_rows")]
+    for name, (typ, side) in _MEASURE_RULES.items():
+        aggs += sum_count_sql(side, f"etype = '{typ}'", name)
+    aggs.append(F.expr("count_if(up IS NOT NULL OR down IS NOT NULL) AS priced"))
+    return aggs
+
+
 def energy_partials(
     raw: DataFrame,
     bounds: tuple[str, str] | None,
@@ -82,13 +91,8 @@ def energy_partials(
     """Per ``(file_name, *keys, hour)`` sums and counts of the four measures."""
     rows = eligible_energy(raw, profile)
     if bounds is not None:
-        rows = rows.filter(F.col("isp_bad") | in_period("isp", bounds))
-    etype = F.col("etype")
-    aggs: list[Column] = [F.count_if(F.col("isp_bad")).alias("bad_rows")]
-    for name, (typ, side) in _MEASURE_RULES.items():
-        aggs += sum_count(F.col(side), etype == typ, name)
-    aggs.append(F.count_if(F.col("up").isNotNull() | F.col("down").isNotNull()).alias("priced"))
-    return rows.groupBy("file_name", *keys, floor_hour("isp").alias("hour")).agg(*aggs)
+        rows = rows.filter(f"isp_bad OR {in_period_sql('isp', bounds)}")
+    return rows.groupBy("file_name", *keys, F.expr(f"{floor_hour_sql('isp')} AS hour")).agg(*_energy_aggs())
 
 
 def energy_partials_by_profile(
@@ -100,41 +104,22 @@ def energy_partials_by_profile(
     type under that profile's rules); rows a profile does not accept are
     dropped right away, inside the same task, before the one aggregate.
     """
-    countries = {f"_c_{p}": energy_country(p, on_raw=True) for p in profiles}
-    any_country = None
-    for c in countries.values():
-        any_country = c.isNotNull() if any_country is None else any_country | c.isNotNull()
-    candidates = raw.select("*", *[c.alias(n) for n, c in countries.items()]).filter(any_country)
-    landed = energy_landing(candidates, keep=tuple(countries)).select(
-        "file_name",
-        "isp",
-        "isp_bad",
-        up_price().alias("up"),
-        down_price().alias("down"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(p).alias("profile"),
-                        F.col(f"_c_{p}").alias("country"),
-                        energy_type(p).alias("etype"),
-                    )
-                    for p in profiles
-                ]
-            )
-        ).alias("_p"),
+    countries = {f"_c_{p}": energy_country_sql(p, on_raw=True) for p in profiles}
+    any_country = " OR ".join(f"{n} IS NOT NULL" for n in countries)
+    candidates = raw.selectExpr("*", *[f"{sql} AS {n}" for n, sql in countries.items()]).filter(any_country)
+    structs = ", ".join(
+        f"named_struct('profile', '{p}', 'country', _c_{p}, 'etype', {energy_type_sql(p)})" for p in profiles
     )
-    rows = landed.select("file_name", "isp", "isp_bad", "up", "down", "_p.*").filter(
-        F.col("country").isNotNull()
+    landed = energy_landing(candidates, keep=tuple(countries)).selectExpr(
+        "file_name", "isp", "isp_bad", f"{UP_PRICE_SQL} AS up", f"{DOWN_PRICE_SQL} AS down",
+        f"explode(array({structs})) AS _p",
     )
+    rows = landed.selectExpr("file_name", "isp", "isp_bad", "up", "down", "_p.*").filter("country IS NOT NULL")
     if bounds is not None:
-        rows = rows.filter(F.col("isp_bad") | in_period("isp", bounds))
-    etype = F.col("etype")
-    aggs: list[Column] = [F.count_if(F.col("isp_bad")).alias("bad_rows")]
-    for name, (typ, side) in _MEASURE_RULES.items():
-        aggs += sum_count(F.col(side), etype == typ, name)
-    aggs.append(F.count_if(F.col("up").isNotNull() | F.col("down").isNotNull()).alias("priced"))
-    return rows.groupBy("profile", "file_name", "country", floor_hour("isp").alias("hour")).agg(*aggs)
+        rows = rows.filter(f"isp_bad OR {in_period_sql('isp', bounds)}")
+    return rows.groupBy("profile", "file_name", "country", F.expr(f"{floor_hour_sql('isp')} AS hour")).agg(
+        *_energy_aggs()
+    )
 
 
 def hourly_from_energy_partials(

@@ -9,13 +9,13 @@ so sharing one landing definition costs nothing at run time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from balmarket.functions.text import (
-    file_month,
-    null_if_token,
-    parse_number,
-    parse_timestamp,
+    file_month_sql,
+    null_if_token_sql,
+    parse_number_sql,
+    parse_timestamp_sql,
+    quote,
 )
 from balmarket.sources.tables import energy_name_rule, reserves_name_rule
 
@@ -43,10 +43,58 @@ ENERGY_PRICE_COLUMNS = {
 }
 
 
-def _time_columns(raw_isp: str) -> dict:
-    text = null_if_token(raw_isp)
-    isp = parse_timestamp(text)
-    return {"isp": isp, "isp_bad": text.isNotNull() & isp.isNull()}
+def _nt(name: str) -> str:
+    return null_if_token_sql(quote(name))
+
+
+def _time_sql(raw_isp: str) -> tuple[str, str]:
+    text = _nt(raw_isp)
+    isp = parse_timestamp_sql(text)
+    return isp, f"({text} IS NOT NULL AND {isp} IS NULL)"
+
+
+def reserves_landing_sql() -> list[str]:
+    """The reserve landing projection as SQL expressions over the raw columns."""
+    isp, isp_bad = _time_sql("isp_utc")
+    update_time = f"coalesce({_nt('update_time_utc')}, {_nt('update_time')})"
+    return [
+        "CAST(row_id AS BIGINT) AS row_id",
+        "file_name",
+        f"{file_month_sql('file_name')} AS file_month",
+        f"{isp} AS isp",
+        f"{isp_bad} AS isp_bad",
+        f"{_nt('resolution_code')} AS resolution_code",
+        f"coalesce({_nt('area_map_code')}, {_nt('map_code')}) AS area_code",
+        f"coalesce({_nt('area_display_name')}, {_nt('area_name')}) AS area_display_name",
+        f"{_nt('reserve_type')} AS reserve_type",
+        f"{_nt('time_horizon')} AS time_horizon",
+        f"{_nt('type_of_product')} AS product",
+        f"{_nt('direction')} AS direction",
+        f"{parse_number_sql(_nt('price_mw_isp'))} AS price",
+        f"{parse_timestamp_sql(update_time)} AS update_time",
+        f"{_nt('instance_code')} AS instance_code",
+    ]
+
+
+def energy_landing_sql() -> list[str]:
+    """The energy landing projection as SQL expressions over the raw columns."""
+    isp, isp_bad = _time_sql("isp_utc")
+    return [
+        "CAST(row_id AS BIGINT) AS row_id",
+        "file_name",
+        f"{file_month_sql('file_name')} AS file_month",
+        f"{isp} AS isp",
+        f"{isp_bad} AS isp_bad",
+        *[
+            f"{_nt(c)} AS {c}"
+            for c in ("resolution_code", "area_code", "area_display_name", "area_type_code", "map_code", "reserve_type")
+        ],
+        f"{_nt('type_of_product')} AS product",
+        *[f"{parse_number_sql(_nt(raw))} AS {name}" for name, raw in ENERGY_PRICE_COLUMNS.items()],
+        f"{_nt('price_type')} AS price_type",
+        f"{_nt('currency')} AS currency",
+        f"{parse_timestamp_sql(_nt('update_time'))} AS update_time",
+    ]
 
 
 def reserves_landing(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -58,29 +106,7 @@ def reserves_landing(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     a valid time) and the price text becomes a double. ``keep`` names extra
     columns of ``raw`` to carry along unchanged.
     """
-    t = _time_columns("isp_utc")
-    return raw.filter(reserves_name_rule()).select(
-        F.col("row_id").cast("bigint").alias("row_id"),
-        "file_name",
-        file_month("file_name").alias("file_month"),
-        t["isp"].alias("isp"),
-        t["isp_bad"].alias("isp_bad"),
-        null_if_token("resolution_code").alias("resolution_code"),
-        F.coalesce(null_if_token("area_map_code"), null_if_token("map_code")).alias("area_code"),
-        F.coalesce(null_if_token("area_display_name"), null_if_token("area_name")).alias(
-            "area_display_name"
-        ),
-        null_if_token("reserve_type").alias("reserve_type"),
-        null_if_token("time_horizon").alias("time_horizon"),
-        null_if_token("type_of_product").alias("product"),
-        null_if_token("direction").alias("direction"),
-        parse_number(null_if_token("price_mw_isp")).alias("price"),
-        parse_timestamp(
-            F.coalesce(null_if_token("update_time_utc"), null_if_token("update_time"))
-        ).alias("update_time"),
-        null_if_token("instance_code").alias("instance_code"),
-        *keep,
-    )
+    return raw.filter(reserves_name_rule()).selectExpr(*reserves_landing_sql(), *[quote(k) for k in keep])
 
 
 def energy_landing(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -89,27 +115,4 @@ def energy_landing(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Currency and price type are carried as text and never converted.
     ``keep`` names extra columns of ``raw`` to carry along unchanged.
     """
-    t = _time_columns("isp_utc")
-    prices = [
-        parse_number(null_if_token(raw_name)).alias(name)
-        for name, raw_name in ENERGY_PRICE_COLUMNS.items()
-    ]
-    return raw.filter(energy_name_rule()).select(
-        F.col("row_id").cast("bigint").alias("row_id"),
-        "file_name",
-        file_month("file_name").alias("file_month"),
-        t["isp"].alias("isp"),
-        t["isp_bad"].alias("isp_bad"),
-        null_if_token("resolution_code").alias("resolution_code"),
-        null_if_token("area_code").alias("area_code"),
-        null_if_token("area_display_name").alias("area_display_name"),
-        null_if_token("area_type_code").alias("area_type_code"),
-        null_if_token("map_code").alias("map_code"),
-        null_if_token("reserve_type").alias("reserve_type"),
-        null_if_token("type_of_product").alias("product"),
-        *prices,
-        null_if_token("price_type").alias("price_type"),
-        null_if_token("currency").alias("currency"),
-        parse_timestamp(null_if_token("update_time")).alias("update_time"),
-        *keep,
-    )
+    return raw.filter(energy_name_rule()).selectExpr(*energy_landing_sql(), *[quote(k) for k in keep])

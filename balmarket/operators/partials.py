@@ -25,10 +25,15 @@ def sum_count(value: Column, cond: Column, name: str) -> list[Column]:
     return [F.sum(picked).alias(f"s_{name}"), F.count(picked).alias(f"n_{name}")]
 
 
+def sum_count_sql(value: str, cond: str, name: str) -> list[Column]:
+    """As :func:`sum_count`, from SQL text for the value and the condition."""
+    picked = f"CASE WHEN {cond} THEN {value} END"
+    return [F.expr(f"sum({picked}) AS s_{name}"), F.expr(f"count({picked}) AS n_{name}")]
+
+
 def merged_mean(name: str) -> Column:
     """Mean from partial sums and counts, NULL when no value was counted."""
-    n = F.sum(f"n_{name}")
-    return F.when(n > 0, F.sum(f"s_{name}") / n)
+    return F.expr(f"CASE WHEN sum(n_{name}) > 0 THEN sum(s_{name}) / sum(n_{name}) END")
 
 
 def drop_rejected(partials: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:

@@ -15,19 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balmarket.functions.text import (
-    floor_hour,
-    in_period,
+    floor_hour_sql,
+    in_period_sql,
     month_bounds,
-    normalize_direction,
-    resolution_multiplier,
+    normalize_direction_sql,
+    resolution_multiplier_sql,
 )
 from balmarket.operators.eligibility import (
     raw_reserve_prefilter,
-    reserves_country,
-    reserves_type,
+    reserves_country_sql,
+    reserves_type_sql,
 )
 from balmarket.operators.landing import reserves_landing
-from balmarket.operators.partials import drop_rejected_files, merged_mean, sum_count
+from balmarket.operators.partials import drop_rejected_files, merged_mean, sum_count_sql
 
 RESERVE_MEASURES = ("rz_afrr_up", "rz_afrr_down", "rz_mfrr_up", "rz_mfrr_down", "rz_fcr")
 
@@ -51,26 +51,23 @@ def eligible_reserves(raw: DataFrame) -> DataFrame:
     """
     candidates = (
         raw.filter(raw_reserve_prefilter())
-        .withColumn("country", reserves_country(on_raw=True))
-        .filter(F.col("country").isNotNull())
+        .selectExpr("*", f"{reserves_country_sql(on_raw=True)} AS country")
+        .filter("country IS NOT NULL")
     )
-    return (
-        reserves_landing(candidates, keep=("country",))
-        .select(
-            "row_id",
-            "file_name",
-            "file_month",
-            "country",
-            "area_code",
-            "isp",
-            "isp_bad",
-            "resolution_code",
-            "direction",
-            reserves_type().alias("rtype"),
-            normalize_direction("direction").alias("dir"),
-            "price",
-            (F.col("price") * resolution_multiplier("resolution_code")).alias("adj_price"),
-        )
+    return reserves_landing(candidates, keep=("country",)).selectExpr(
+        "row_id",
+        "file_name",
+        "file_month",
+        "country",
+        "area_code",
+        "isp",
+        "isp_bad",
+        "resolution_code",
+        "direction",
+        f"{reserves_type_sql()} AS rtype",
+        f"{normalize_direction_sql('direction')} AS dir",
+        "price",
+        f"price * {resolution_multiplier_sql('resolution_code')} AS adj_price",
     )
 
 
@@ -87,18 +84,16 @@ def reserve_partials(
     if bounds is not None:
         # Bad-time lines stay (their file may be rejected); without a period,
         # lines with a missing time simply fall into the NULL hour, dropped later.
-        rows = rows.filter(F.col("isp_bad") | in_period("isp", bounds))
-    adj = F.col("adj_price")
-    rtype = F.col("rtype")
-    aggs: list[Column] = [F.count_if(F.col("isp_bad")).alias("bad_rows")]
+        rows = rows.filter(f"isp_bad OR {in_period_sql('isp', bounds)}")
+    aggs: list[Column] = [F.expr("count_if(isp_bad) AS bad_rows")]
     for name, (typ, direction) in _MEASURE_RULES.items():
-        cond = rtype == typ if direction is None else (rtype == typ) & (F.col("dir") == direction)
-        aggs += sum_count(adj, cond, name)
+        cond = f"rtype = '{typ}'" if direction is None else f"rtype = '{typ}' AND dir = '{direction}'"
+        aggs += sum_count_sql("adj_price", cond, name)
     aggs += [
-        F.count_if((rtype != "FCR") & adj.isNotNull()).alias("frr_priced"),
-        F.count_if(rtype == "FCR").alias("fcr_rows"),
+        F.expr("count_if(rtype <> 'FCR' AND adj_price IS NOT NULL) AS frr_priced"),
+        F.expr("count_if(rtype = 'FCR') AS fcr_rows"),
     ]
-    return rows.groupBy("file_name", *keys, floor_hour("isp").alias("hour")).agg(*aggs)
+    return rows.groupBy("file_name", *keys, F.expr(f"{floor_hour_sql('isp')} AS hour")).agg(*aggs)
 
 
 def _hourly_from_partials(partials: DataFrame, keys: tuple[str, ...]) -> DataFrame:

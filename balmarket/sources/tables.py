@@ -102,8 +102,7 @@ def file_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_rule(keyword: str, name_col: str = "file_name"):
     """A dataset's files: the name contains its keyword and ends ``.csv``, case-sensitive."""
-    name = F.col(name_col)
-    return name.contains(keyword) & name.endswith(".csv")
+    return F.expr(f"contains(`{name_col}`, '{keyword}') AND endswith(`{name_col}`, '.csv')")
 
 
 def reserves_name_rule(name_col: str = "file_name"):
