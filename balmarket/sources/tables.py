@@ -60,9 +60,19 @@ ENERGY_ROWS_COLUMNS = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads ``<folder>/<name>.parquet`` (a file or a folder of part files)."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+def raw_schema(columns: tuple[str, ...]) -> str:
+    """DDL of a raw line table: ``row_id`` bigint, every other column text."""
+    return ", ".join(f"`{c}` {'BIGINT' if c == 'row_id' else 'STRING'}" for c in columns)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """Reads ``<folder>/<name>.parquet`` (a file or a folder of part files).
+
+    With a ``schema`` nothing is inferred from file footers, and columns a
+    file lacks read as NULL.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
@@ -88,12 +98,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 def reserve_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw reserve lines of ``<folder>/reserve_rows.parquet``."""
-    return spread_scan(read_table(spark, folder, "reserve_rows"))
+    return spread_scan(read_table(spark, folder, "reserve_rows", raw_schema(RESERVE_ROWS_COLUMNS)))
 
 
 def energy_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw energy lines of ``<folder>/energy_rows.parquet``."""
-    return spread_scan(read_table(spark, folder, "energy_rows"))
+    return spread_scan(read_table(spark, folder, "energy_rows", raw_schema(ENERGY_ROWS_COLUMNS)))
 
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:
