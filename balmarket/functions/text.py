@@ -51,10 +51,6 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -132,11 +128,6 @@ def resolution_multiplier_sql(e: str) -> str:
     return f"(CASE WHEN {e} = 'PT15M' THEN 4 WHEN {e} = 'PT30M' THEN 2 ELSE 1 END)"
 
 
-def _as_sql(c: Column | str):
-    """SQL text for a column name, or None for a Column object."""
-    return quote(c) if isinstance(c, str) else None
-
-
 def null_if_token(c: Column | str) -> Column:
     """NULL when the text is NULL or exactly one of ``NULL_TOKENS``."""
     if isinstance(c, str):
