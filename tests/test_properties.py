@@ -51,6 +51,7 @@ LINE = st.fixed_dictionaries(
     }
 )
 
+
 def _nt(v):
     return None if v is None or v in NULL_TOKENS else v
 
