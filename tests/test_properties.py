@@ -15,9 +15,10 @@ from hypothesis import strategies as st
 
 from balmarket import rules
 from balmarket.functions.text import NULL_TOKENS
+from balmarket.operators import energy as energy_ops
 from balmarket.operators import reserves as reserve_ops
 
-from .helpers import canonical, collect, reserve_raw
+from .helpers import canonical, collect, energy_raw, reserve_raw
 
 FILES = [
     "2025_10_AmountAndPricesPaidOfBalancingReservesUnderContract_r3.csv",
@@ -135,3 +136,111 @@ def expected_hourly(lines: list[dict]) -> list[tuple]:
 def test_reserves_hourly_matches_plain_python(spark, lines):
     raw = reserve_raw(spark, lines)
     assert collect(reserve_ops.reserves_hourly(raw)) == expected_hourly(lines)
+
+
+ENERGY_FILES = [
+    "2025_10_PricesOfActivatedBalancingEnergy_r3.csv",
+    "2025_10_PricesOfActivatedBalancingEnergy_r3 (1).csv",
+    "2025_10_PricesOfActivatedBalancingEnergy_r3.csv.txt",
+]
+MAP_CODES = ["CZ", "DE_LU", "DE(Amprion)_LU", "DE_LU ", "DEX", "PL", "SK", "AT", "cz", "FR", "N/A", None]
+ENERGY_TYPES = [rules.AFRR, rules.MFRR, "mFRR DA", " aFRR LS", "Replacement Reserve (RR)", None]
+ENERGY_PRODUCTS = ["Standard", "Not Specified", "Specific", "standard", "N/A", None]
+ENERGY_PRICES = ["5", "-1.25", "1,5", "abc", "", None]
+
+ENERGY_LINE = st.fixed_dictionaries(
+    {
+        "file_name": st.sampled_from(ENERGY_FILES),
+        "isp_utc": st.sampled_from(TIMES),
+        "map_code": st.sampled_from(MAP_CODES),
+        "reserve_type": st.sampled_from(ENERGY_TYPES),
+        "type_of_product": st.sampled_from(ENERGY_PRODUCTS),
+        **{
+            c: st.sampled_from(ENERGY_PRICES)
+            for c in (
+                "load_up_price", "load_down_price", "generation_up_price",
+                "generation_down_price", "not_specified_up_price", "not_specified_down_price",
+            )
+        },
+    }
+)
+
+
+def _energy_country(profile, code, rtype, product):
+    if profile == rules.LENIENT:
+        low = (rtype or "").lower()
+        if rtype is None or not ("afrr" in low or "mfrr" in low):
+            return None
+        if product not in (None, "Standard", "Not Specified"):
+            return None
+        if code in ("CZ", "AT", "PL"):
+            return code
+        return "DE" if code is not None and code.startswith("DE") else None
+    if rtype not in rules.ENERGY_TYPES:
+        return None
+    for country, codes in rules.energy_areas(profile).items():
+        if code in codes and product == rules.ENERGY_PRODUCT[country]:
+            return country
+    return None
+
+
+def _energy_type(profile, rtype):
+    if profile == rules.LENIENT:
+        low = rtype.strip().lower()
+        return "aFRR" if "afrr" in low else "mFRR"
+    return "aFRR" if rtype == rules.AFRR else "mFRR"
+
+
+def expected_energy(lines: list[dict], profile: str) -> list[tuple]:
+    """The energy hourly rules, written out in plain Python."""
+    eligible = []
+    for r in lines:
+        name = r["file_name"]
+        if rules.ENERGY_KEYWORD not in name or not name.endswith(".csv"):
+            continue
+        rtype, code, product = _nt(r["reserve_type"]), _nt(r["map_code"]), _nt(r["type_of_product"])
+        country = _energy_country(profile, code, rtype, product)
+        if country is None:
+            continue
+        text = _nt(r["isp_utc"])
+        isp = _time(text)
+        eligible.append((name, country, _energy_type(profile, rtype), isp, text is not None and isp is None, r))
+    rejected = {e[0] for e in eligible if e[4]}
+    values = defaultdict(lambda: defaultdict(list))
+    hours = set()
+    for name, country, etype, isp, _, r in eligible:
+        if name in rejected or isp is None:
+            continue
+
+        def price(side):
+            for source in ("not_specified", "generation", "load"):
+                v = _number(_nt(r[f"{source}_{side}_price"]))
+                if v is not None:
+                    return v
+            return None
+
+        up, down = price("up"), price("down")
+        if up is None and down is None:
+            continue
+        key = (country, isp.replace(minute=0, second=0))
+        hours.add(key)
+        if up is not None:
+            values[key][f"{etype}_up"].append(up)
+        if down is not None:
+            values[key][f"{etype}_down"].append(down)
+
+    def mean(v):
+        return sum(v) / len(v) if v else 0.0
+
+    return canonical(
+        (c, h, mean(values[(c, h)]["aFRR_up"]), mean(values[(c, h)]["mFRR_up"]),
+         mean(values[(c, h)]["aFRR_down"]), mean(values[(c, h)]["mFRR_down"]))
+        for c, h in hours
+    )
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(ENERGY_LINE, min_size=1, max_size=40), profile=st.sampled_from(rules.PROFILES))
+def test_energy_hourly_matches_plain_python(spark, lines, profile):
+    raw = energy_raw(spark, lines)
+    assert collect(energy_ops.energy_hourly(raw, profile=profile)) == expected_energy(lines, profile)
