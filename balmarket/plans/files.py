@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balmarket import rules
+from balmarket.functions.text import month_start
 from balmarket.operators import report as report_ops
 from balmarket.plans import reports as _report_sql
 from balmarket.sources.tables import energy_rows, file_listing, name_rule, reserve_rows
@@ -14,11 +15,22 @@ from balmarket.sources.tables import energy_rows, file_listing, name_rule, reser
 DATASET_KEYWORDS = {"reserves": rules.RESERVES_KEYWORD, "energy": rules.ENERGY_KEYWORD}
 
 
+def _valid_month(month: str) -> bool:
+    try:
+        month_start(month)
+    except (ValueError, AttributeError):
+        return False
+    return True
+
+
 def month_keys(start_month: str, end_month: str) -> Column:
     """Array column of ``yyyy_MM`` keys for every month from start to end, inclusive.
 
-    Built by Spark's ``sequence``; an end before the start gives an empty array.
+    Built by Spark's ``sequence``; an end before the start, or a month that
+    is not ``yyyy-MM``, gives an empty array.
     """
+    if not (_valid_month(start_month) and _valid_month(end_month)):
+        return F.array().cast("array<string>")
     lo = F.to_date(F.lit(start_month + "-01"))
     hi = F.to_date(F.lit(end_month + "-01"))
     months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).otherwise(
@@ -27,6 +39,13 @@ def month_keys(start_month: str, end_month: str) -> Column:
     return F.transform(months, lambda d: F.date_format(d, "yyyy_MM"))
 
 
+def month_key_table(spark: SparkSession, start_month: str, end_month: str) -> DataFrame:
+    """The month keys as a one-column table ``month_key``, in month order."""
+    return spark.range(1).select(F.posexplode(month_keys(start_month, end_month))).select(
+        F.col("col").alias("month_key")
+    )
+
+
 def select_entries(listing: DataFrame, keyword: str, start_month: str, end_month: str) -> DataFrame:
     """Listing entries to download: a non-empty name and id, the dataset keyword
     and at least one month key in the name (case-sensitive substrings)."""

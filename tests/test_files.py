@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from balmarket import rules
 from balmarket.operators import report as report_ops
-from balmarket.plans.files import month_keys, select_entries
+from balmarket.plans.files import month_key_table, month_keys, select_entries
 from balmarket.plans.report_job import rejected_files, run_report, run_report_from_exports
 from balmarket.sources import tsv
 
@@ -175,6 +175,9 @@ def test_month_keys(spark):
     row = df.first()
     assert row.k == ["2024_11", "2024_12", "2025_01", "2025_02"]
     assert row.r == []
+    assert spark.range(1).select(month_keys("2025-13", "2026-01").alias("k")).first().k == []
+    keys = [r.month_key for r in month_key_table(spark, "2025-11", "2026-01").collect()]
+    assert keys == ["2025_11", "2025_12", "2026_01"]
 
 
 def test_manifest_selection_skips_empty_names_and_ids(spark):
