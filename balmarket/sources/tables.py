@@ -81,9 +81,11 @@ def spread_scan(df: DataFrame) -> DataFrame:
     Parquet splits at row-group boundaries, so a file written as one large row
     group is read by a single task, and every per-line conversion after it runs
     on one core. When the scan has fewer partitions than the default
-    parallelism, a round-robin repartition hands the parsing to all slots. A
-    large input already has many splits and is left untouched, so this never
-    adds a shuffle of a big table.
+    parallelism, the lines are hashed on their unique ``row_id`` across all
+    slots: as even as a round-robin split, and deterministic on a retry
+    without the sort a round-robin repartition needs for that. A large input
+    already has many splits and is left untouched, so this never adds a
+    shuffle of a big table.
     """
     try:
         slots = df.sparkSession.sparkContext.defaultParallelism
@@ -91,9 +93,11 @@ def spread_scan(df: DataFrame) -> DataFrame:
     except Exception:
         # No RDD view of the plan (a remote client session): leave the scan as it is.
         return df
-    if splits < slots:
-        return df.repartition(slots)
-    return df
+    if splits >= slots:
+        return df
+    if "row_id" in df.columns:
+        return df.repartition(slots, "row_id")
+    return df.repartition(slots)
 
 
 def reserve_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,16 +52,24 @@ def test_one_pruned_scan_per_dataset_with_pushed_filters(spark, folder):
     energy_scan = next(s for s in scans if "energy_rows" in s)
     for scan in (reserve_scan, energy_scan):
         assert "PushedFilters: [IsNotNull(file_name), In(reserve_type" in scan
-        assert "row_id" not in scan.split("ReadSchema:")[1]
+        read = scan.split("ReadSchema:")[1]
+        assert "update_time" not in read and "display_name" not in read
     assert "instance_code" not in reserve_scan and "currency" not in energy_scan
 
 
 def test_lines_are_aggregated_before_any_hash_shuffle(spark, folder):
-    """Walking down from each scan, the first hash exchange sits on a partial aggregate."""
+    """Walking up from the scan, the first keyed exchange sits on a partial aggregate.
+
+    The only exchange allowed below it spreads a single-split input evenly
+    over the task slots by the unique line id.
+    """
     plan = _plan(reports.reserves_hourly(spark, folder)).splitlines()
     scan_at = next(i for i, line in enumerate(plan) if "FileScan parquet" in line)
     above = plan[:scan_at][::-1]
-    first_hash = next(i for i, line in enumerate(above) if "Exchange hashpartitioning" in line)
+    first_hash = next(
+        i for i, line in enumerate(above)
+        if "Exchange hashpartitioning" in line and "hashpartitioning(row_id" not in line
+    )
     between = above[:first_hash]
     assert any(re.search(r"HashAggregate\(keys=\[file_name", line) and "partial_" in line for line in between)
 
