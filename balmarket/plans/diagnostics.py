@@ -21,10 +21,10 @@ from balmarket.plans.sql_common import (
     RESERVES_ELIGIBLE,
     RESERVES_LANDED,
     TOKENS,
-    _in_list,
     energy_country_case,
     energy_eligible,
     file_month,
+    in_list,
     name_rule,
     nt,
     num,
@@ -220,16 +220,16 @@ def _window_sql(lo: str = LO, hi: str = HI) -> str:
 
 AREA_COUNTS_SQL = f"""WITH {ENERGY_LANDED.strip()}
 SELECT map_code, count(*) AS rows FROM energy_landed
-WHERE {_window_sql()} AND map_code IN {_in_list(AREA_CODES)}
+WHERE {_window_sql()} AND map_code IN {in_list(AREA_CODES)}
 GROUP BY map_code ORDER BY rows DESC, map_code"""
 
 PRODUCT_COUNTS_SQL = f"""WITH {ENERGY_LANDED.strip()}
 SELECT map_code, product, count(*) AS rows FROM energy_landed
-WHERE {_window_sql()} AND map_code IN {_in_list(PROFILE_CODES)} GROUP BY map_code, product"""
+WHERE {_window_sql()} AND map_code IN {in_list(PROFILE_CODES)} GROUP BY map_code, product"""
 
 RESERVE_TYPE_COUNTS_SQL = f"""WITH {ENERGY_LANDED.strip()}
 SELECT map_code, reserve_type, count(*) AS rows FROM energy_landed
-WHERE {_window_sql()} AND map_code IN {_in_list(PROFILE_CODES)} AND reserve_type IS NOT NULL
+WHERE {_window_sql()} AND map_code IN {in_list(PROFILE_CODES)} AND reserve_type IS NOT NULL
 GROUP BY map_code, reserve_type"""
 
 _PC = prof.ENERGY_RAW_PRICE_COLUMNS
@@ -397,12 +397,12 @@ er AS (SELECT DISTINCT file_name FROM energy_eligible WHERE isp_bad),
 rk AS (SELECT * FROM reserves_eligible WHERE isp IS NOT NULL AND file_name NOT IN (SELECT file_name FROM rr)),
 ek AS (SELECT * FROM energy_eligible WHERE isp IS NOT NULL AND file_name NOT IN (SELECT file_name FROM er))
 SELECT 'reserves' AS dataset, 'landed' AS stage, (SELECT count(*) FROM reserves_landed) AS rows
-UNION ALL SELECT 'reserves', 'type', (SELECT count(*) FROM reserves_landed WHERE reserve_type IN {_in_list(rules.RESERVE_TYPES)})
+UNION ALL SELECT 'reserves', 'type', (SELECT count(*) FROM reserves_landed WHERE reserve_type IN {in_list(rules.RESERVE_TYPES)})
 UNION ALL SELECT 'reserves', 'eligible', (SELECT count(*) FROM reserves_eligible)
 UNION ALL SELECT 'reserves', 'kept', (SELECT count(*) FROM rk)
 UNION ALL SELECT 'reserves', 'priced', (SELECT count(*) FROM rk WHERE price IS NOT NULL)
 UNION ALL SELECT 'energy', 'landed', (SELECT count(*) FROM energy_landed)
-UNION ALL SELECT 'energy', 'type', (SELECT count(*) FROM energy_landed WHERE reserve_type IN {_in_list(rules.ENERGY_TYPES)})
+UNION ALL SELECT 'energy', 'type', (SELECT count(*) FROM energy_landed WHERE reserve_type IN {in_list(rules.ENERGY_TYPES)})
 UNION ALL SELECT 'energy', 'eligible', (SELECT count(*) FROM energy_eligible)
 UNION ALL SELECT 'energy', 'kept', (SELECT count(*) FROM ek)
 UNION ALL SELECT 'energy', 'priced', (SELECT count(*) FROM ek WHERE up IS NOT NULL OR down IS NOT NULL)"""

@@ -11,18 +11,18 @@ null tokens, time and number parsing, landing and eligibility.
 from __future__ import annotations
 
 from balmarket import rules
-from balmarket.functions.text import NULL_TOKENS, WHITESPACE_CLASS
+from balmarket.functions.text import NULL_TOKENS, WHITESPACE_CLASS, month_bounds
 
 
 def _lit(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-def _in_list(values) -> str:
+def in_list(values) -> str:
     return "(" + ", ".join(_lit(v) for v in values) + ")"
 
 
-TOKENS = _in_list(NULL_TOKENS)
+TOKENS = in_list(NULL_TOKENS)
 TS_RE = r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}'"
 NUM_RE = r"'[+-]?\d+(\.\d+)?([eE][+-]?\d+)?'"
 
@@ -92,10 +92,10 @@ energy_landed AS (
 
 
 def reserves_country_case() -> str:
-    types = _in_list(rules.RESERVE_TYPES)
+    types = in_list(rules.RESERVE_TYPES)
     arms = []
     for country in rules.RESERVES_DAILY_STANDARD:
-        codes = _in_list(rules.RESERVES_AREAS[country])
+        codes = in_list(rules.RESERVES_AREAS[country])
         arms.append(
             f"WHEN reserve_type IN {types} AND time_horizon = 'Daily' AND product = 'Standard' "
             f"AND area_code IN {codes} THEN '{country}'"
@@ -129,9 +129,9 @@ def energy_country_case(profile: str) -> str:
             "CASE WHEN map_code IN ('CZ', 'AT', 'PL') THEN map_code "
             "WHEN starts_with(map_code, 'DE') THEN 'DE' END END"
         )
-    types = _in_list(rules.ENERGY_TYPES)
+    types = in_list(rules.ENERGY_TYPES)
     arms = [
-        f"WHEN reserve_type IN {types} AND map_code IN {_in_list(codes)} "
+        f"WHEN reserve_type IN {types} AND map_code IN {in_list(codes)} "
         f"AND product = {_lit(rules.ENERGY_PRODUCT[country])} THEN '{country}'"
         for country, codes in rules.energy_areas(profile).items()
     ]
@@ -159,8 +159,6 @@ def energy_eligible(profile: str, name: str = "energy_eligible") -> str:
 
 def period_sql(col: str, start_month: str | None, end_month: str | None) -> str:
     """``lo <= col < hi`` for the inclusive month range, ``TRUE`` without one."""
-    from balmarket.functions.text import month_bounds
-
     bounds = month_bounds(start_month, end_month)
     if bounds is None:
         return "TRUE"
