@@ -5,6 +5,7 @@ Examples::
     python -m balmarket report --tables /data/lines --out /data/reports --start 2025-01 --end 2025-03
     python -m balmarket report --exports /data/exports --out /data/reports --start 2025-01 --end 2025-03
     python -m balmarket land --exports /data/exports --out /data/lines
+    python -m balmarket land --typed --exports /data/exports --out /data/landing
     python -m balmarket run file_summary --tables /data/lines --out /data/profiles/file_summary
     python -m balmarket upsert --tables /data/lines --location /data/report_table --month 2025-03
 
@@ -39,6 +40,11 @@ def _parser() -> argparse.ArgumentParser:
     land = sub.add_parser("land", help="land export files as raw line tables")
     land.add_argument("--exports", required=True)
     land.add_argument("--out", required=True)
+    land.add_argument(
+        "--typed",
+        action="store_true",
+        help="write the typed landing tables, partitioned by file month (a re-landed month is replaced)",
+    )
     run = sub.add_parser("run", help="write the result table of one named job")
     run.add_argument("job", help="job name, see balmarket.plans.catalog")
     run.add_argument("--tables", required=True)
@@ -84,6 +90,22 @@ def main(argv: list[str] | None = None) -> int:
             upsert.backfill(spark, table, res, ene)
         print(args.location)
         return 0
+    if args.command == "land" and args.typed:
+        from balmarket.operators.landing import energy_landing, reserves_landing
+        from balmarket.sinks.report import write_landing
+        from balmarket.sources import tsv
+
+        write_landing(
+            reserves_landing(tsv.read_reserve_files(spark, args.exports)),
+            posixpath.join(args.out, "reserves_landing"),
+            mode="overwrite",
+        )
+        write_landing(
+            energy_landing(tsv.read_energy_files(spark, args.exports)),
+            posixpath.join(args.out, "energy_landing"),
+            mode="overwrite",
+        )
+        return 0
     if args.command == "land":
         from balmarket.sources import tsv
 

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from balmarket import rules
+from balmarket.__main__ import main
 from balmarket.operators import report as report_ops
+from balmarket.operators.landing import reserves_landing
 from balmarket.plans.files import month_key_table, month_keys, select_entries
 from balmarket.plans.report_job import rejected_files, run_report, run_report_from_exports
 from balmarket.sources import tsv
@@ -227,3 +229,16 @@ def test_quoted_fields_with_tabs_and_doubled_quotes(spark, folder):
     row = tsv.read_reserve_files(spark, folder).collect()[0]
     assert row.area_display_name == 'CZ "CEPS"\tarea'
     assert row.price_mw_isp == "3" and row.area_map_code == "CZ"
+
+
+def test_typed_landing_from_export_files(spark, folder, tmp_path):
+    _reserve_files(folder)
+    _energy_files(folder)
+    out = str(tmp_path / "landing")
+    for _ in range(2):  # landing again replaces the same months
+        assert main(["land", "--typed", "--exports", folder, "--out", out]) == 0
+    back = spark.read.parquet(os.path.join(out, "reserves_landing"))
+    expected = reserves_landing(tsv.read_reserve_files(spark, folder))
+    cols = [c for c in expected.columns if c != "row_id"]
+    assert collect(back.select(*cols)) == collect(expected.select(*cols))
+    assert spark.read.parquet(os.path.join(out, "energy_landing")).count() == 2
