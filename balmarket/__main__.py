@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     rep.add_argument("--format", default="parquet", choices=("parquet", "csv"), help="output format")
     rep.add_argument("--labels", action="store_true", help="head measure columns with display labels")
-    land = sub.add_parser("land", help="land export files as raw line tables")
+    land = sub.add_parser("land", help="land export files as raw line tables, or typed tables with --typed")
     land.add_argument("--exports", required=True)
     land.add_argument("--out", required=True)
     land.add_argument(
