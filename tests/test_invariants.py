@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from balmarket.plans import diagnostics, landing, reports
+from balmarket.plans import coverage, diagnostics, landing, reports
 
-from .helpers import collect
+from .helpers import collect, energy_raw, reserve_raw
+from .test_golden import ENERGY, RESERVES
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -50,3 +52,19 @@ def test_report_keys_are_unique_and_daily_covers_hourly_days(spark, folder):
     days = {(r.country, r.isp_utc.date()) for r in hourly.select("country", "isp_utc").collect()}
     daily = {(r.country, r.day) for r in reports.combined_report_daily(spark, folder).select("country", "day").collect()}
     assert daily == days
+
+
+def test_hourly_gaps_with_a_period_against_brute_force(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    reserve_raw(spark, RESERVES).write.parquet(os.path.join(folder, "reserve_rows.parquet"))
+    energy_raw(spark, ENERGY).write.parquet(os.path.join(folder, "energy_rows.parquet"))
+    report = collect(reports.combined_report_hourly(spark, folder, "2025-10", "2025-10"))
+    present = {(r[0], r[1]) for r in report}
+    start = datetime.datetime(2025, 10, 1)
+    all_hours = [start + datetime.timedelta(hours=h) for h in range(31 * 24)]
+    expected = sorted(
+        (c, h) for c in {c for c, _ in present} for h in all_hours if (c, h) not in present
+    )
+    got = sorted(tuple(r) for r in coverage.hourly_gaps(spark, folder, "2025-10", "2025-10").collect())
+    assert got == expected
+    assert len(got) == 4 * 744 - len(present)
