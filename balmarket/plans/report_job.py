@@ -48,24 +48,32 @@ def run_report(
     stamp: str | None = None,
     fmt: str = "parquet",
     display_labels: bool = False,
+    unusable_files: DataFrame | None = None,
 ) -> str | None:
     """Computes the combined hourly and daily report and writes it; returns its location.
 
     A reversed month range is an error. When no country has any row, nothing
     is written and ``None`` is returned. The hourly table is persisted once
-    and feeds both writes and the daily means.
+    and feeds both writes and the daily means. The files the report leaves
+    out are written beside it with the reason; ``unusable_files``
+    (``dataset, file_name, problem``) adds files that could not be read.
     """
     report_ops.check_period(start_month, end_month)
     hourly = report_ops.combined_report_hourly(reserve_raw, energy_raw, start_month, end_month)
     hourly = hourly.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         daily = report_ops.daily_means(hourly)
+        rejected = rejected_files(reserve_raw, energy_raw).withColumn(
+            "problem", F.lit("unparsable time on an eligible line")
+        )
+        if unusable_files is not None:
+            rejected = rejected.unionByName(unusable_files, allowMissingColumns=True)
         return write_report(
             hourly,
             daily,
             out_root,
             stamp,
-            rejected=rejected_files(reserve_raw, energy_raw),
+            rejected=rejected,
             fmt=fmt,
             display_labels=display_labels,
         )
@@ -95,8 +103,22 @@ def run_report_from_exports(
         reserve_raw = reserve_raw.limit(0)
     if "energy" not in datasets:
         energy_raw = energy_raw.limit(0)
+    unusable = None
+    if "reserves" in datasets:
+        unusable = tsv.reserve_header_problems(spark, export_folder).select(
+            F.lit("reserves").alias("dataset"), "file_name", "problem"
+        )
     return run_report(
-        spark, reserve_raw, energy_raw, out_root, start_month, end_month, stamp, fmt, display_labels
+        spark,
+        reserve_raw,
+        energy_raw,
+        out_root,
+        start_month,
+        end_month,
+        stamp,
+        fmt,
+        display_labels,
+        unusable_files=unusable,
     )
 
 

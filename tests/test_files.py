@@ -143,6 +143,10 @@ def test_report_from_export_files(spark, folder, tmp_path):
     out = str(tmp_path / "out")
     run = run_report_from_exports(spark, folder, out, "2025-10", "2025-10", stamp="t1")
     assert run is not None and run.endswith("combined_report_t1")
+    listed = {r.file_name: r.problem for r in spark.read.parquet(os.path.join(run, "rejected_files")).collect()}
+    assert set(listed) == {f"2025_08_{RES}.csv", f"2025_07_{RES}.csv", f"2025_06_{RES}.csv"}
+    assert listed[f"2025_08_{RES}.csv"] == "unparsable time on an eligible line"
+    assert listed[f"2025_06_{RES}.csv"] == "no header line"
     hourly = spark.read.parquet(os.path.join(run, "hourly"))
     daily = spark.read.parquet(os.path.join(run, "daily"))
     assert hourly.count() == len(got)
