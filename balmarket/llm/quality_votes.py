@@ -127,12 +127,12 @@ def vote_weights(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, li
     independent given a text's quality. There are at most 3 ** rules patterns,
     whatever the number of texts.
     """
-    rules = len(patterns[0][0]) if patterns else 0
+    rules = len(patterns[0][0]) if patterns else len(RULES)
     base = math.log(PRIOR_GOOD / (1 - PRIOR_GOOD))
     weights = [{vote: math.log(PRIOR[True][vote] / PRIOR[False][vote]) for vote in (-1, 0, 1)} for _ in range(rules)]
     total = sum(n for _, n in patterns)
     prior = PRIOR_SHARE * total
-    for _ in range(ROUNDS):
+    for _ in range(ROUNDS if total else 0):
         chances = [good_chance(votes, base, weights) for votes, _ in patterns]
         expected = sum(n * chance for (_, n), chance in zip(patterns, chances))
         good = (expected + PRIOR_GOOD * prior) / (total + prior)

@@ -1,6 +1,7 @@
 """Scores texts for toxicity with a weighted finite-state grammar over their clauses.
 
-A lexicon turns words into symbols: insult, threat, target, negation, report.
+A lexicon turns words into symbols: insult, slur, threat, target, negation, report.
+A slur is a word that only insults where a text has several of them.
 Four transducers then read each clause in turn and mark an insult or threat as
 aimed at someone, negated, or reported from someone else. What comes out is
 weighted, so a text is judged by its matched clauses and not by single words.
@@ -30,25 +31,33 @@ CLAUSE_END = re.compile(rb"[.!?;:\n]+")
 # Prefix lengths in bytes at which the lexicon may hold a stem. Longer words are known by their first eight bytes.
 STEMS = (4, 5, 6, 8)
 
-# A learned stem needs so many toxic training texts that no other stem explains, and so small a share of clean ones.
-LEAST_TEXTS, MOST_CLEAN = 3, 0.02
+# A learned stem needs at least so many toxic training texts that no other stem explains, and so small a share of
+# clean ones. It needs more where so many stems are tried that one of them may be in toxic texts only by chance.
+LEAST_TEXTS, MOST_CLEAN, MOST_BY_CHANCE = 3, 0.1, 0.05
 MOST_STEMS = 2000
 
+# What each symbol learned from labels needs in a text: so many words of one stem.
+LEARNED = {"I": 1, "S": 3}
+MARKED = "IST"
+
+# Slurs count by so many words in longer texts, which have some of their stems by chance.
+SLURS_PER_WORDS = 500
+
 # How many words an influence reaches.
 REACH = 4
 
 OUTCOMES = [
     f"{kind}{aimed}{negated}{reported}"
-    for kind in "IT" for aimed in ("", "+aimed") for negated in ("", "+negated") for reported in ("", "+reported")
+    for kind in MARKED for aimed in ("", "+aimed") for negated in ("", "+negated") for reported in ("", "+reported")
 ]
 # Before any data: log-odds of a clean text, and of each outcome by its marks.
 PRIOR_BASE = -4.0
-PRIOR = {"I": 5.0, "T": 1.5, "aimed": 1.5, "negated": -1.5, "reported": -1.0}
+PRIOR = {"I": 5.0, "S": 1.0, "T": 1.5, "aimed": 1.5, "negated": -1.5, "reported": -1.0}
 PREDICTED_FROM = 0.3
 
 
 class Marker:
-    """A transducer that marks insults and threats standing within ``REACH`` words after its trigger.
+    """A transducer that marks insults, slurs and threats standing within ``REACH`` words after its trigger.
 
     Its states are the words still in reach, 0 outside; a clause begins in 0.
     """
@@ -59,7 +68,7 @@ class Marker:
     def step(self, state: int, symbol: str) -> tuple[int, str]:
         if symbol == self.trigger:
             return REACH, symbol
-        if state and symbol[0] in "IT":
+        if state and symbol[0] in MARKED:
             return state - 1, f"{symbol}+{self.mark}"
         return max(0, state - 1), symbol
 
@@ -83,7 +92,7 @@ class Grammar:
                     states.append(after)
                 arc = self.arcs[state, symbol] = tuple(states), out
             state, out = arc
-            if out[0] in "IT":
+            if out[0] in MARKED:
                 found.append(out)
         return found
 
@@ -103,10 +112,10 @@ def cut(codes: np.ndarray, size: int) -> np.ndarray:
 
 
 class Lexicon:
-    """Symbols of words: fixed lists, and insults by stem."""
+    """Symbols of words: fixed lists, and insults and slurs by stem."""
 
-    def __init__(self, stems: dict[int, list[int]]):
-        self.stems = {size: np.sort(np.array(codes, np.uint64)) for size, codes in stems.items() if codes}
+    def __init__(self, stems: dict[tuple[str, int], list[int]]):
+        self.stems = {key: np.sort(np.array(codes, np.uint64)) for key, codes in stems.items() if codes}
         lists = {"T": THREATS, "P": TARGETS, "N": NEGATIONS, "R": REPORTS, "I": INSULTS}
         self.fixed = {word: symbol for symbol, listed in lists.items() for word in words(listed.encode())}
         marked = [w for w, symbol in self.fixed.items() if symbol in "IT"]
@@ -115,57 +124,70 @@ class Lexicon:
     def alarming(self, codes: np.ndarray) -> np.ndarray:
         """Which words may be insults or threats."""
         found = np.isin(codes, self.alarms)
-        for size, stems in self.stems.items():
+        for (_, size), stems in self.stems.items():
             found |= np.isin(cut(codes, size), stems)
         return found
 
     def symbols(self, tokens: list[bytes]) -> list[str]:
         codes = stem_codes(tokens)
-        insult = np.zeros(len(tokens), bool)
-        for size, stems in self.stems.items():
-            insult |= np.isin(cut(codes, size), stems)
-        return ["I" if i else self.fixed.get(t, "-") for t, i in zip(tokens, insult.tolist())]
+        found = {symbol: np.zeros(len(tokens), bool) for symbol in LEARNED}
+        for (symbol, size), stems in self.stems.items():
+            found[symbol] |= np.isin(cut(codes, size), stems)
+        fixed = [self.fixed.get(t, "-") for t in tokens]
+        return np.where(found["I"], "I", np.where(found["S"] & (np.array(fixed) == "-"), "S", fixed)).tolist()
 
 
 def outcomes(texts: list[bytes], lexicon: Lexicon, machine: Grammar) -> list[Counter]:
-    """For each text, how often every marked insult or threat occurs in its clauses."""
+    """For each text, how often every marked insult, slur or threat occurs in its clauses."""
     tokens = [words(t) for t in texts]
     ends = np.cumsum([len(own) for own in tokens])
     alarming = np.r_[0, np.cumsum(lexicon.alarming(stem_codes([w for own in tokens for w in own])))]
     hit = alarming[ends] > alarming[np.r_[0, ends[:-1]]] if len(texts) else []
     found = [Counter() for _ in texts]
-    for text, own, any_hit in zip(texts, found, hit):
+    for text, size, own, any_hit in zip(texts, map(len, tokens), found, hit):
         if any_hit:
             for clause in CLAUSE_END.split(text):
                 own.update(machine.read(lexicon.symbols(clause.translate(FOLD).split())))
+            for outcome in own:
+                if outcome[0] == "S":
+                    own[outcome] /= max(1, size / SLURS_PER_WORDS)
     return found
 
 
-def learn_stems(codes: list[np.ndarray], toxic: np.ndarray) -> dict[int, list[int]]:
-    """Insult stems by length: each the one that most toxic texts share that no earlier stem explains."""
+def learn_stems(codes: list[np.ndarray], toxic: np.ndarray) -> dict[tuple[str, int], list[int]]:
+    """Stems by symbol and length: each the one that most toxic texts share that no earlier stem explains.
+
+    ``codes`` holds the words of each text in ascending order.
+    """
     text = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
     flat = np.concatenate([*codes, np.empty(0, np.uint64)])
-    parts, stems = [], []
+    parts, stems, tried = [np.empty((2, 0), np.int64)], [], 0
     for size in STEMS:
-        key = np.unique(np.stack([cut(flat, size), text.astype(np.uint64)], axis=1), axis=0)
         # A word as short as the stem is left to the full length.
-        if size < 8:
-            key = key[(key[:, 0] >> np.uint64(64 - 8 * size)) & np.uint64(255) != 0]
-        values, inverse = np.unique(key[:, 0], return_inverse=True)
-        own = key[:, 1].astype(np.int64)
-        bad = np.bincount(inverse, toxic[own], len(values))
-        clean = np.bincount(inverse, ~toxic[own], len(values))
-        good = (bad >= LEAST_TEXTS) & (clean <= MOST_CLEAN * bad)
-        number = np.cumsum(good) - 1 + len(stems)
-        stems += [(size, int(v)) for v in values[good]]
-        use = good[inverse] & toxic[own]
-        parts.append(np.stack([number[inverse][use], own[use]]))
-    stem, own = np.concatenate(parts, axis=1) if parts else np.empty((2, 0), np.int64)
-    open_texts, chosen = toxic.copy(), {size: [] for size in STEMS}
+        long = (flat >> np.uint64(64 - 8 * size)) & np.uint64(255) != 0 if size < 8 else np.ones(len(flat), bool)
+        value, place = cut(flat[long], size), text[long]
+        # Equal stems of a text are neighbours.
+        first = np.flatnonzero(np.r_[len(value) > 0, (value[1:] != value[:-1]) | (place[1:] != place[:-1])][: len(value)])
+        times = np.diff(np.r_[first, len(value)])
+        for symbol, least in LEARNED.items():
+            own = place[first[times >= least]]
+            values, inverse = np.unique(value[first[times >= least]], return_inverse=True)
+            bad = np.bincount(inverse, toxic[own], len(values))
+            clean = np.bincount(inverse, ~toxic[own], len(values))
+            good = (bad >= LEAST_TEXTS) & (clean <= MOST_CLEAN * bad)
+            tried += int((bad + clean >= LEAST_TEXTS).sum())
+            number = np.cumsum(good) - 1 + len(stems)
+            stems += [((symbol, size), int(v)) for v in values[good]]
+            use = good[inverse] & toxic[own]
+            parts.append(np.stack([number[inverse][use], own[use]]))
+    stem, own = np.concatenate(parts, axis=1)
+    share = np.clip(toxic.mean(), 0.01, 0.9) if len(toxic) else 0.5
+    least = max(LEAST_TEXTS, int(np.ceil(np.log(max(tried, 1) / MOST_BY_CHANCE) / -np.log(share))))
+    open_texts, chosen = toxic.copy(), {(symbol, size): [] for symbol in LEARNED for size in STEMS}
     for _ in range(MOST_STEMS if stems else 0):
         gain = np.bincount(stem, open_texts[own], len(stems))
         best = int(gain.argmax())
-        if gain[best] < LEAST_TEXTS:
+        if gain[best] < least:
             break
         chosen[stems[best][0]].append(stems[best][1])
         open_texts[own[stem == best]] = False
@@ -195,7 +217,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str) ->
     """Learns stems and weights from a bounded sample of labelled texts (see ``training_texts``)."""
     sample = training_texts(docs, labels, id=id, text=text, label=label)
     texts, toxic = [t.encode() for t, _ in sample], np.array([y > 0 for _, y in sample], bool)
-    stems = learn_stems([np.unique(stem_codes(words(t))) for t in texts], toxic)
+    stems = learn_stems([np.sort(stem_codes(words(t))) for t in texts], toxic)
     found = outcomes(texts, Lexicon(stems), grammar())
     return stems, learn_weights(outcome_matrix(found), toxic)
 
