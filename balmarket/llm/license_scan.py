@@ -2,7 +2,8 @@
 
 Phrases are exact runs of words. Templates are found by a set-similarity join
 of the texts' sentences with a small table of licence wording: a sentence
-matches when it holds at least ``threshold`` of a template's distinct words.
+matches when it holds at least ``threshold`` of a template's distinct words, and
+is labelled by the template with which it shares most.
 """
 
 import math
@@ -22,16 +23,19 @@ PHRASES = {
 
 # Opening statements of public licences, by label.
 TEMPLATES = (
-    ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
+    ("gpl-2", "This work is licensed under the GNU General Public License, version 2"),
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it under the terms of the GNU General Public License"),
     ("lgpl", "Licensed under the GNU Lesser General Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("mpl-2", "Subject to the terms of the Mozilla Public License, version 2.0"),
+    ("mpl-2", "Licensed under the Mozilla Public License, Version 2.0"),
+    ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike license"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International license"),
     ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International license"),
 )
 THRESHOLD = 0.8
@@ -64,10 +68,10 @@ class TemplateIndex:
                 self.prefix.setdefault(word, []).append((len(self.templates), position))
             self.templates.append((label, frozenset(ordered), need))
 
-    def matches(self, block: list[bytes]) -> dict[str, float]:
-        """Labels whose template the block contains to the threshold, with the contained share."""
+    def matches(self, block: list[bytes]) -> dict[str, tuple[int, float]]:
+        """Labels whose template the block contains to the threshold, with the words shared and their share of it."""
         held = sorted({w for w in block if w in self.rank}, key=self.rank.get)
-        found: dict[str, float] = {}
+        found: dict[str, tuple[int, float]] = {}
         tried = set()
         for at, word in enumerate(held):
             for template, position in self.prefix.get(word, ()):
@@ -78,7 +82,7 @@ class TemplateIndex:
                 tried.add(template)
                 common = len(wording.intersection(held))
                 if common >= need:
-                    found[label] = max(found.get(label, 0.0), common / len(wording))
+                    found[label] = max(found.get(label, (0, 0.0)), (common, common / len(wording)))
         return found
 
 
@@ -126,8 +130,10 @@ def scan_licenses(
             labels: dict[str, float] = {}
             if not index.prefix.keys().isdisjoint(tokens):
                 for sentence in SENTENCE_END.split(raw):
-                    for label, share in index.matches(words(sentence)).items():
-                        labels[label] = max(labels.get(label, 0.0), share)
+                    found = index.matches(words(sentence))
+                    if found:
+                        label = max(found, key=lambda own: (found[own], own))
+                        labels[label] = max(labels.get(label, 0.0), found[label][1])
             starts, base = [s for s, _ in places], {label for _, label in places}
             return (
                 len(tokens), len(places), min(starts, default=None), max(starts, default=None),

@@ -53,14 +53,16 @@ def test_licenses(spark):
         "This work is licensed under the GNU General Public License, version 3.",
         "cc by\nnc and nothing else",
         "the mit license under a general version of this work",
-        "", None, "x " * 50_000,
+        "", None, "x " * 50_000, "Licensed under CC BY-SA 4.0", "Licensed under CC BY 4.0",
+        "Licensed under the GNU Lesser General Public License.",
     ]
     rows = license_scan.scan_licenses(table(spark, texts)).orderBy("doc_id").select("licenses.*").collect()
     assert tuple(rows[0])[:5] == (12, 2, 1, 7, "mit")
     assert (rows[1].base_labels, rows[1].labels, rows[1].first_word) == ("apache-2", "apache-2", 3)
     assert (rows[2].base_labels, rows[2].labels) == ("", "gpl-3") and 0.8 <= rows[2].score <= 1
     assert rows[3].base_labels == "cc-by-nc"
-    assert [tuple(r)[1:] for r in rows[5:]] == [(0, None, None, "", "", 0.0)] * 3
+    assert [tuple(r)[1:] for r in rows[5:8]] == [(0, None, None, "", "", 0.0)] * 3
+    assert [r.labels for r in rows[8:]] == ["cc-by-sa", "cc-by", "lgpl"]
     assert rows[4].n_base == 0 and rows[4].labels == ""
 
 
@@ -76,7 +78,7 @@ def test_template_index_finds_all_sentences_over_the_threshold():
         for label, wording in templates:
             own = set(words(wording.encode()))
             if len(own & set(block)) / len(own) >= 0.7:
-                expected[label] = len(own & set(block)) / len(own)
+                expected[label] = len(own & set(block)), len(own & set(block)) / len(own)
         assert index.matches(block) == expected
 
 
