@@ -44,11 +44,11 @@ WHITESPACE_CLASS = (
 )
 
 # An ISP timestamp must be written exactly like this before it is parsed.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # A price is a plain decimal number: optional sign, digits, an optional
 # fraction (a point and digits) and an optional exponent.
-NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 
 def sql_string(value: str) -> str:

@@ -314,15 +314,16 @@ def late_rows(reserves_landed: DataFrame, energy_landed: DataFrame) -> DataFrame
 def duplicate_lines(raw: DataFrame, dataset: str) -> DataFrame:
     """Repeated lines (equal in every column but ``row_id`` and ``file_name``) per file month.
 
-    One grouped aggregate per line, map-side combined: a line repeated
-    millions of times is counted inside each task before any shuffle, and no
-    pairs of rows are ever formed. A group spans two or more files exactly
-    when its least and greatest file names differ.
+    Lines are counted per file and then over files. Both counts are map-side
+    combined, so a line repeated millions of times is counted inside each task
+    before any shuffle, and both keep only numbers and dates per group, which
+    hash aggregation can hold without sorting the lines.
     """
     line_cols = [c for c in raw.columns if c not in ("row_id", "file_name")]
-    per_line = raw.groupBy(*line_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.min("file_name") != F.max("file_name")).alias("cross_file"),
+    per_file = raw.groupBy(*line_cols, "file_name").agg(F.count(F.lit(1)).alias("n"))
+    per_line = per_file.groupBy(*line_cols).agg(
+        F.sum("n").alias("n"),
+        (F.count("file_name") > 1).alias("cross_file"),
         F.min(file_month(F.col("file_name"))).alias("file_month"),
     )
     return (

@@ -49,6 +49,18 @@ def _energy(spark: SparkSession, folder: str) -> DataFrame:
     return energy_landing(energy_rows(spark, folder))
 
 
+def _written_between(lo: str, hi: str):
+    """Raw time text in a window: valid times have a fixed width, so their text sorts as they do.
+
+    Parquet skips row groups by it, which it can't by the parsed time.
+    """
+    return F.col("isp_utc").between(lo, hi)
+
+
+def _energy_between(spark: SparkSession, folder: str, lo: str, hi: str) -> DataFrame:
+    return energy_landing(energy_rows(spark, folder).filter(_written_between(lo, hi)))
+
+
 def _reserves(spark: SparkSession, folder: str) -> DataFrame:
     return reserves_landing(reserve_rows(spark, folder))
 
@@ -57,26 +69,26 @@ def area_counts(
     spark: SparkSession, folder: str, lo: str = LO, hi: str = HI, codes: tuple[str, ...] = AREA_CODES
 ) -> DataFrame:
     """Energy rows per listed map code in a closed time window, most frequent first."""
-    return prof.area_counts(_energy(spark, folder), lo, hi, codes)
+    return prof.area_counts(_energy_between(spark, folder, lo, hi), lo, hi, codes)
 
 
 def product_counts(
     spark: SparkSession, folder: str, lo: str = LO, hi: str = HI, codes: tuple[str, ...] = PROFILE_CODES
 ) -> DataFrame:
     """Product frequency per area in a time window, missing products kept as NULL."""
-    return prof.product_counts(_energy(spark, folder), lo, hi, codes)
+    return prof.product_counts(_energy_between(spark, folder, lo, hi), lo, hi, codes)
 
 
 def reserve_type_counts(
     spark: SparkSession, folder: str, lo: str = LO, hi: str = HI, codes: tuple[str, ...] = PROFILE_CODES
 ) -> DataFrame:
     """Reserve type label frequency per area in a time window, missing labels dropped."""
-    return prof.reserve_type_counts(_energy(spark, folder), lo, hi, codes)
+    return prof.reserve_type_counts(_energy_between(spark, folder, lo, hi), lo, hi, codes)
 
 
 def price_completeness(spark: SparkSession, folder: str, lo: str = LO, hi: str = HI) -> DataFrame:
     """Rows carrying each raw energy price column, for CZ, AT and all DE codes, in a window."""
-    raw = energy_rows(spark, folder).filter(energy_name_rule())
+    raw = energy_rows(spark, folder).filter(energy_name_rule() & _written_between(lo, hi))
     isp = parse_timestamp(null_if_token("isp_utc"))
     in_window = isp.between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
     return prof.price_completeness(raw.filter(in_window))
@@ -86,14 +98,14 @@ def area_presence(
     spark: SparkSession, folder: str, lo: str = prof.PRESENCE_WINDOW[0], hi: str = prof.PRESENCE_WINDOW[1]
 ) -> DataFrame:
     """Whether CZ rows exist in a one-hour window and how many DE-prefixed rows it holds."""
-    return prof.area_presence(_energy(spark, folder), lo, hi)
+    return prof.area_presence(_energy_between(spark, folder, lo, hi), lo, hi)
 
 
 def top_area_codes(
     spark: SparkSession, folder: str, lo: str = LO, hi: str = HI, prefix: str = "DE", k: int = 10
 ) -> DataFrame:
     """The k most frequent map codes with a prefix in a time window."""
-    return prof.top_area_codes(_energy(spark, folder), lo, hi, prefix, k)
+    return prof.top_area_codes(_energy_between(spark, folder, lo, hi), lo, hi, prefix, k)
 
 
 def time_coverage(spark: SparkSession, folder: str) -> DataFrame:

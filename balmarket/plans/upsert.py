@@ -7,7 +7,7 @@ Spark swaps that partition's files and leaves every other month alone, even
 when the new result for M is empty. A rerun of M, or a restart after a
 failed run, writes the same partition again, so the table never holds
 duplicates. A backfill computes every month in one pass over the lines and
-replaces all months it produced rows for.
+replaces all months that the lines hold, also those left without any row.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balmarket.functions.text import month_start
+from balmarket.functions.text import month_start, null_if_token, parse_timestamp
 from balmarket.sources import fs
 from balmarket.operators import energy as energy_ops
 from balmarket.operators import report as report_ops
@@ -77,15 +77,34 @@ def report_by_month(reserve_raw: DataFrame, energy_raw: DataFrame) -> DataFrame:
 
 
 def backfill(spark: SparkSession, table: str, reserve_raw: DataFrame, energy_raw: DataFrame) -> None:
-    """Recomputes every month present in the lines and replaces those partitions."""
+    """Recomputes every month present in the lines and replaces those partitions.
+
+    A stored month whose lines no longer give any row, for example because its
+    only file is now rejected, is emptied. Months without lines stay.
+    """
     report = report_by_month(reserve_raw, energy_raw).withColumn(
         PARTITION, F.date_format("isp_utc", "yyyy-MM")
     )
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    report = report.select(*report_ops.HOURLY_COLUMNS, PARTITION).persist()
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
     try:
-        report.select(*report_ops.HOURLY_COLUMNS, PARTITION).write.insertInto(table, overwrite=True)
+        report.write.insertInto(table, overwrite=True)
     finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set(mode, before)
+    stored = {row.partition.split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    filled = {row[PARTITION] for row in report.select(PARTITION).distinct().collect()}
+    report.unpersist()
+    emptied = (stored - filled) & _months(reserve_raw, energy_raw) if stored - filled else ()
+    for month in sorted(emptied):
+        upsert_month(spark, table, reserve_raw.limit(0), energy_raw.limit(0), month)
+
+
+def _months(*raw: DataFrame) -> set[str]:
+    """Months (``yyyy-MM``) of the lines' valid times."""
+    months = [lines.select(F.date_format(parse_timestamp(null_if_token("isp_utc")), "yyyy-MM").alias("month")) for lines in raw]
+    return {row.month for part in months for row in part.distinct().collect()}
 
 
 def stored_report(spark: SparkSession, table: str) -> DataFrame:

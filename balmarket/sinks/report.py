@@ -77,7 +77,7 @@ def write_report(
     _write_by_country(hourly, posixpath.join(run, "hourly"), hourly_order, fmt)
     _write_by_country(daily, posixpath.join(run, "daily"), daily_order, fmt)
     if rejected is not None:
-        rejected.coalesce(1).write.mode("errorifexists").format(fmt).option("header", True).save(
+        rejected.write.mode("errorifexists").format(fmt).option("header", True).save(
             posixpath.join(run, "rejected_files")
         )
     return run

@@ -75,39 +75,14 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return reader.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer splits than the cluster has task slots.
-
-    Parquet splits at row-group boundaries, so a file written as one large row
-    group is read by a single task, and every per-line conversion after it runs
-    on one core. When the scan has fewer partitions than the default
-    parallelism, the lines are hashed on their unique ``row_id`` across all
-    slots: as even as a round-robin split, and deterministic on a retry
-    without the sort a round-robin repartition needs for that. A large input
-    already has many splits and is left untouched, so this never adds a
-    shuffle of a big table.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # No RDD view of the plan (a remote client session): leave the scan as it is.
-        return df
-    if splits >= slots:
-        return df
-    if "row_id" in df.columns:
-        return df.repartition(slots, "row_id")
-    return df.repartition(slots)
-
-
 def reserve_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw reserve lines of ``<folder>/reserve_rows.parquet``."""
-    return spread_scan(read_table(spark, folder, "reserve_rows", raw_schema(RESERVE_ROWS_COLUMNS)))
+    return read_table(spark, folder, "reserve_rows", raw_schema(RESERVE_ROWS_COLUMNS))
 
 
 def energy_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw energy lines of ``<folder>/energy_rows.parquet``."""
-    return spread_scan(read_table(spark, folder, "energy_rows", raw_schema(ENERGY_ROWS_COLUMNS)))
+    return read_table(spark, folder, "energy_rows", raw_schema(ENERGY_ROWS_COLUMNS))
 
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,8 +49,13 @@ def test_timestamps_must_be_exact_and_real(spark):
     ]
 
 
+def test_a_line_break_after_a_time_makes_it_unparsable(spark):
+    assert _one(spark, ["2025-10-01 00:00:00\n", "2025-10-01 00:00:00\r"], text.parse_timestamp) == [None, None]
+
+
 def test_numbers_follow_a_plain_decimal_grammar(spark):
     values = ["12.5", "-3", "+4", "4.", ".5", "1e3", "-2.5E-1", "1,5", "abc", "-", "NaN", "Infinity", " 5", "1d", None]
+    assert _one(spark, ["12.5\n", "3\r"], text.parse_number) == [None, None]
     got = _one(spark, values, text.parse_number)
     assert got == [12.5, -3.0, 4.0, None, None, 1000.0, -0.25, None, None, None, None, None, None, None, None]
 

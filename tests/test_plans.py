@@ -78,3 +78,31 @@ def test_profile_diff_scans_energy_once(spark, folder):
     plan = _plan(coverage.energy_profile_diff(spark, folder))
     assert len([line for line in plan.splitlines() if "FileScan parquet" in line]) == 1
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        diagnostics.area_counts,
+        diagnostics.product_counts,
+        diagnostics.reserve_type_counts,
+        diagnostics.price_completeness,
+        diagnostics.area_presence,
+        diagnostics.top_area_codes,
+    ],
+)
+def test_window_profiles_push_their_hours_to_the_scan(spark, folder, job):
+    # Long filter lists are cut in a plan's text by default.
+    length = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(length)
+    spark.conf.set(length, 10_000)
+    try:
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(length, before)
+    pushed = re.search(r"PushedFilters: (.*)", plan)[1]
+    assert "GreaterThanOrEqual(isp_utc" in pushed and "LessThanOrEqual(isp_utc" in pushed
+
+
+def test_repeated_lines_are_counted_without_sorting(spark, folder):
+    assert "SortAggregate" not in _plan(diagnostics.duplicate_lines(spark, folder))
