@@ -47,12 +47,9 @@ RESERVE_AREA_NAMES = ("AreaMapCode", "MapCode")
 # Energy files: 17 columns in this order (the header text is ignored).
 ENERGY_FILE_COLUMNS = ENERGY_ROWS_COLUMNS[2:]
 
-MAX_FIELDS = 40
 # Quoted fields escape a quote by doubling it, as spreadsheet exports do.
 QUOTE_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"'}
 HEADER_MARK = "ISP(UTC)"
-# A file listing up to this many files is broadcast to the line scan.
-BROADCAST_FILE_LIMIT = 200_000
 
 
 def _glob(keyword: str) -> str:
@@ -77,9 +74,17 @@ def _file_name() -> F.Column:
     return F.url_decode(F.col("_metadata.file_name"))
 
 
+def _header_width(spark: SparkSession, folder: str) -> int:
+    """Number of columns of the widest header among the reserve files, 1 without any."""
+    lines = spark.read.option("pathGlobFilter", _glob(rules.RESERVES_KEYWORD)).text(folder)
+    widths = lines.where(F.col("value").contains(HEADER_MARK)).select(F.size(F.split("value", "\t")).alias("n"))
+    return widths.agg(F.max("n")).first()[0] or 1
+
+
 def read_reserve_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw reserve lines of every reserve export file in ``folder``, bound by header name."""
-    wide = StructType([StructField(f"c{i}", StringType()) for i in range(MAX_FIELDS)])
+    width = _header_width(spark, folder)
+    wide = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
     lines = (
         spark.read.schema(wide)
         .options(**QUOTE_OPTIONS)
@@ -89,7 +94,7 @@ def read_reserve_files(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             _file_name().alias("file_name"),
-            F.array(*[F.col(f"c{i}") for i in range(MAX_FIELDS)]).alias("fields"),
+            F.array(*[F.col(f"c{i}") for i in range(width)]).alias("fields"),
         )
     )
     # The first field may carry a byte-order mark.
@@ -98,9 +103,6 @@ def read_reserve_files(spark: SparkSession, folder: str) -> DataFrame:
     # array_contains is NULL for a line with empty fields and no mark.
     is_header = F.coalesce(F.array_contains("fields", HEADER_MARK), F.lit(False))
     headers = lines.filter(is_header).groupBy("file_path").agg(F.max("fields").alias("names"))
-    n_files = len(_list(spark, folder, rules.RESERVES_KEYWORD))
-    if n_files <= BROADCAST_FILE_LIMIT:
-        headers = F.broadcast(headers)
     data = lines.filter(~is_header).join(headers, "file_path")
     bound = {
         raw: F.get(F.col("fields"), F.array_position("names", name).cast("int") - 1)
@@ -119,7 +121,8 @@ def reserve_header_problems(spark: SparkSession, folder: str) -> DataFrame:
     A file is unusable when it has no header line (for example a zero-byte
     file) or its header lacks a column the eligibility rule needs.
     """
-    wide = StructType([StructField(f"c{i}", StringType()) for i in range(MAX_FIELDS)])
+    width = _header_width(spark, folder)
+    wide = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
     lines = (
         spark.read.schema(wide)
         .options(**QUOTE_OPTIONS)
@@ -128,7 +131,7 @@ def reserve_header_problems(spark: SparkSession, folder: str) -> DataFrame:
         .csv(folder)
         .select(
             _file_name().alias("file_name"),
-            F.array(*[F.col(f"c{i}") for i in range(MAX_FIELDS)]).alias("fields"),
+            F.array(*[F.col(f"c{i}") for i in range(width)]).alias("fields"),
         )
     )
     is_header = F.coalesce(F.array_contains("fields", HEADER_MARK), F.lit(False))

@@ -246,3 +246,12 @@ def test_typed_landing_from_export_files(spark, folder, tmp_path):
     cols = [c for c in expected.columns if c != "row_id"]
     assert collect(back.select(*cols)) == collect(expected.select(*cols))
     assert spark.read.parquet(os.path.join(out, "energy_landing")).count() == 2
+
+
+def test_columns_far_to_the_right_are_read(spark, folder):
+    os.makedirs(folder)
+    header = [f"Extra{i}" for i in range(50)] + NEW_HEADER
+    line = _reserve_line(NEW_HEADER, isp="2025-10-01 00:00:00", area="CZ", rtype=A, direction="Up", price="2")
+    _write(folder, f"2025_10_{RES}.csv", header, [["x"] * 50 + line])
+    row = tsv.read_reserve_files(spark, folder).first()
+    assert (row.isp_utc, row.direction, row.price_mw_isp) == ("2025-10-01 00:00:00", "Up", "2")
