@@ -2,13 +2,16 @@
 
 A sketch takes the few least of a text's five-word windows under one hash, each
 labelled by its occurrence, and keeps them in text order. Texts that share a
-sketch meet in a bucket, where each is compared with a few hubs, not with all
-others. A comparison aligns the two texts' windows within a band of positions;
+sketch meet in a bucket, where each is first compared with one hub. Where a
+bucket still holds several classes, its texts are compared with all texts of
+other classes that share one of their rarest windows, as every similar text
+does. A comparison aligns the two texts' windows within a band of positions;
 texts are linked when the aligned windows make up at least ``SIMILARITY`` of
 all windows of the two. Linked texts, directly or through others, are a class.
 """
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
 from zlib import crc32
@@ -29,6 +32,8 @@ SKETCHES = 16
 KEPT = 3
 # Hashed window positions held at a time while sketching one text.
 CELLS = 1 << 20
+# Counters for how common windows are. Windows that share one only pass for more common than they are.
+COUNTERS = 1 << 20
 
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -143,6 +148,68 @@ def _pairs(members: DataFrame, order) -> DataFrame:
     return members.join(hubs, "bucket").where("content != hub").select("content", "hub").distinct()
 
 
+def _text_windows(codes: bytes) -> np.ndarray:
+    return labelled(windows(np.frombuffer(codes, np.uint32)))
+
+
+def _window_counts(codes: DataFrame) -> np.ndarray:
+    """How many windows of the texts fall to each counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for own in batch.column("codes"):
+                np.add.at(total, (_text_windows(own.as_py()) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    found = codes.select("codes").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    rows, total = found.toArrow(), np.zeros(COUNTERS, np.int64)
+    total[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    return total
+
+
+def rare_windows(codes: bytes, counts: np.ndarray) -> tuple[int, list[dict]]:
+    """The text's number of windows, and those of its rarest windows that other texts may have, with their rank.
+
+    In one order of all windows, two texts of at least ``SIMILARITY`` have
+    their first common window among so many of either's first.
+    """
+    own = _text_windows(codes)
+    common = counts[(own % np.uint64(COUNTERS)).astype(np.int64)]
+    first = np.lexsort((own, common))[: int((1 - SIMILARITY) * len(own) + 1e-9) + 1]
+    shared = np.flatnonzero(common[first] > 1)
+    return len(own), [{"window": w, "rank": r} for w, r in zip(own[first[shared]].view(np.int64).tolist(), shared.tolist())]
+
+
+def _rare_pairs(codes: DataFrame) -> DataFrame:
+    """(content, hub) for all texts of different classes that can be similar by their rarest windows."""
+    counts = codes.sparkSession.sparkContext.broadcast(_window_counts(codes))
+
+    def rarest(texts: pa.Array) -> pa.Array:
+        found = [rare_windows(t.as_py(), counts.value) for t in texts]
+        return pa.array([{"size": n, "rare": rare} for n, rare in found], kind)
+
+    kind = pa.struct([("size", pa.int64()), ("rare", pa.list_(pa.struct([("window", pa.int64()), ("rank", pa.int64())])))])
+    found = F.arrow_udf(rarest, "struct<size bigint, rare array<struct<window bigint, rank bigint>>>").asNondeterministic()
+    rare = codes.select("content", "class", found("codes").alias("own"))
+    rare = rare.select("content", "class", "own.size", F.inline("own.rare")).checkpoint()
+    # Of two texts of different classes, one at least is outside the window's largest class.
+    classes = rare.groupBy("window", "class").agg(F.count("*").alias("n")).groupBy("window").agg(
+        F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")
+    )
+    rare = rare.join(classes.where("classes > 1"), "window").checkpoint()
+    others = rare.where("class != largest").select(
+        "window", F.col("content").alias("hub"), F.col("class").alias("hub_class"), F.col("size").alias("hub_size"),
+        F.col("rank").alias("hub_rank"),
+    )
+    # As many windows as the two can share from this one on, against those that similar texts share.
+    most = F.least(F.col("size") - F.col("rank"), F.col("hub_size") - F.col("hub_rank"))
+    least = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("hub_size")) - 1e-6
+    pairs = rare.join(others, "window").where((F.col("class") != F.col("hub_class")) & (most >= least))
+    return pairs.select(F.greatest("content", "hub").alias("content"), F.least("content", "hub").alias("hub")).distinct()
+
+
 def _links(pairs: DataFrame, codes: DataFrame) -> DataFrame:
     """The pairs whose texts are similar."""
 
@@ -187,14 +254,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     links = _links(_pairs(ranked, F.struct(-F.col("met"), "content")), codes).select("content", "hub").checkpoint()
     classes = connected_components(links, "content", "hub")
 
-    # Further hubs at random, only for texts that are still in different classes.
-    more = reduce(
-        DataFrame.unionByName, [_pairs(members, F.xxhash64("content", "bucket", F.lit(salt))) for salt in range(2)]
-    ).distinct()
-    for side in ("content", "hub"):
-        known = classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class"))
-        more = more.join(known, side, "left")
-    apart = more.where(F.coalesce("content_class", "content") != F.coalesce("hub_class", "hub")).select("content", "hub")
+    # Texts of buckets that still hold several classes.
+    known = members.select("bucket", "content").join(classes.withColumnRenamed("node", "content"), "content", "left")
+    known = known.select("bucket", "content", F.coalesce("component", "content").alias("class"))
+    mixed = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    unsettled = known.join(mixed, "bucket").select("content", "class").distinct()
+    apart = _rare_pairs(codes.join(unsettled, "content").checkpoint())
     links = links.unionByName(_links(apart, codes).select("content", "hub"))
     classes = connected_components(links.checkpoint(), "content", "hub").withColumnRenamed("node", "content")
 

@@ -135,6 +135,13 @@ def test_near_copies_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(found.values()))
 
 
+def test_near_copies_within_a_family_of_one_template(spark):
+    # All pages share three quarters of their windows; only page i and page i + 100 are similar enough.
+    page = lambda i: " ".join([prose(88, 1), prose(10, 1000 + i % 100), prose(15, 2000 + i), prose(87, 2)])
+    found = {r.id: r.class_id for r in near_duplicates.near_duplicates(table(spark, map(page, range(200)))).collect()}
+    assert found == {i: i % 100 for i in range(200)}
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(4).sample(range(200), 200)
     links = spark.createDataFrame([*zip(order, order[1:]), (900, 901)], "a bigint, b bigint")
