@@ -40,7 +40,7 @@ MOST_STEMS = 2000
 LEARNED = {"I": 1, "S": 3}
 MARKED = "IST"
 
-# Slurs count by so many words in longer texts, which have some of their stems by chance.
+# Slurs count within stretches of so many words, as a longer text has some of their stems by chance.
 SLURS_PER_WORDS = 500
 
 # How many words an influence reaches.
@@ -53,6 +53,7 @@ OUTCOMES = [
 # Before any data: log-odds of a clean text, and of each outcome by its marks.
 PRIOR_BASE = -4.0
 PRIOR = {"I": 5.0, "S": 1.0, "T": 1.5, "aimed": 1.5, "negated": -1.5, "reported": -1.0}
+PRIOR_WEIGHTS = np.array([sum(PRIOR[part] for part in o.split("+")) for o in OUTCOMES] + [PRIOR_BASE])
 PREDICTED_FROM = 0.3
 
 
@@ -137,20 +138,38 @@ class Lexicon:
         return np.where(found["I"], "I", np.where(found["S"] & (np.array(fixed) == "-"), "S", fixed)).tolist()
 
 
-def outcomes(texts: list[bytes], lexicon: Lexicon, machine: Grammar) -> list[Counter]:
-    """For each text, how often every marked insult, slur or threat occurs in its clauses."""
+def worst_stretch(places: list[int], slurs: list[str], weights: np.ndarray) -> Counter:
+    """The slurs of the stretch of ``SLURS_PER_WORDS`` words that weighs most; ``places`` are their words' ascending numbers."""
+    kinds = [k for k, outcome in enumerate(OUTCOMES) if outcome[0] == "S"]
+    upto = np.zeros((len(slurs) + 1, len(kinds)), np.int64)
+    upto[np.arange(1, len(slurs) + 1), [OUTCOMES.index(s) - kinds[0] for s in slurs]] = 1
+    upto = np.cumsum(upto, axis=0)
+    first = np.searchsorted(places, np.array(places) - SLURS_PER_WORDS, side="right")
+    held = upto[1:] - upto[first]
+    worst = held[(np.log2(1 + held) @ weights[kinds]).argmax()]
+    return Counter({OUTCOMES[k]: int(n) for k, n in zip(kinds, worst) if n})
+
+
+def outcomes(texts: list[bytes], lexicon: Lexicon, machine: Grammar, weights: np.ndarray = PRIOR_WEIGHTS) -> list[Counter]:
+    """For each text, how often every marked insult or threat occurs in its clauses, and every marked slur in its worst stretch."""
     tokens = [words(t) for t in texts]
     ends = np.cumsum([len(own) for own in tokens])
     alarming = np.r_[0, np.cumsum(lexicon.alarming(stem_codes([w for own in tokens for w in own])))]
     hit = alarming[ends] > alarming[np.r_[0, ends[:-1]]] if len(texts) else []
     found = [Counter() for _ in texts]
-    for text, size, own, any_hit in zip(texts, map(len, tokens), found, hit):
+    for text, own, any_hit in zip(texts, found, hit):
         if any_hit:
+            at, places, slurs = 0, [], []
             for clause in CLAUSE_END.split(text):
-                own.update(machine.read(lexicon.symbols(clause.translate(FOLD).split())))
-            for outcome in own:
-                if outcome[0] == "S":
-                    own[outcome] /= max(1, size / SLURS_PER_WORDS)
+                symbols = lexicon.symbols(clause.translate(FOLD).split())
+                marked = machine.read(symbols)
+                own.update(outcome for outcome in marked if outcome[0] != "S")
+                if "S" in symbols:
+                    places += [at + i for i, symbol in enumerate(symbols) if symbol == "S"]
+                    slurs += [outcome for outcome in marked if outcome[0] == "S"]
+                at += len(symbols)
+            if slurs:
+                own.update(worst_stretch(places, slurs, weights))
     return found
 
 
@@ -201,12 +220,11 @@ def outcome_matrix(found: list[Counter]) -> np.ndarray:
 
 def learn_weights(x: np.ndarray, toxic: np.ndarray, steps: int = 400, pull: float = 1.0) -> np.ndarray:
     """Logistic weights of the outcomes and, last, the base; few examples leave them near the prior."""
-    prior = np.array([sum(PRIOR[part] for part in o.split("+")) for o in OUTCOMES] + [PRIOR_BASE])
-    x, weights = np.c_[x, np.ones(len(x))], prior.copy()
+    x, weights = np.c_[x, np.ones(len(x))], PRIOR_WEIGHTS.copy()
     for _ in range(steps):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -50, 50)))
         curve = (x * (chance * (1 - chance))[:, None]).T @ x + pull * np.eye(len(weights))
-        change = np.linalg.solve(curve, x.T @ (toxic - chance) - pull * (weights - prior))
+        change = np.linalg.solve(curve, x.T @ (toxic - chance) - pull * (weights - PRIOR_WEIGHTS))
         weights = weights + np.clip(change, -1, 1)
         if np.abs(change).max() < 1e-6:
             break
@@ -237,7 +255,7 @@ def score_toxicity(
         lexicon, machine = Lexicon(stems), grammar()
 
         def score(texts: list[bytes]) -> dict:
-            odds = outcome_matrix(outcomes(texts, lexicon, machine)) @ weights[:-1] + weights[-1]
+            odds = outcome_matrix(outcomes(texts, lexicon, machine, weights)) @ weights[:-1] + weights[-1]
             return {"score": 1 / (1 + np.exp(-np.clip(odds, -50, 50)))}
 
         return score

@@ -40,6 +40,14 @@ def test_toxicity_grammar_marks_clauses():
     assert [dict(f) for f in found] == [{"I+aimed": 1}, {"I+aimed+negated": 1}, {"I": 1}, {}, {}]
 
 
+def test_slurs_of_one_passage_count_alike_in_a_long_text():
+    lexicon = toxicity.Lexicon({("S", 8): toxicity.stem_codes([b"blorbish"]).tolist()})
+    passage, rest = b"you blorbish " * 30, b"calm words " * 5000
+    texts = [passage, rest + passage + rest, b"blorbish " + rest + b"blorbish"]
+    found = toxicity.outcomes(texts, lexicon, toxicity.grammar())
+    assert [dict(f) for f in found] == [{"S+aimed": 30}, {"S+aimed": 30}, {"S": 1}]
+
+
 def test_toxicity_without_labels_or_rows(spark):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     docs = table(spark, ["you idiot", "hello", "", None])
