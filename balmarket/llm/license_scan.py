@@ -1,13 +1,15 @@
 """Finds licence statements in texts, by fixed phrases and by similarity to licence wording.
 
 Phrases are exact runs of words. Templates are found by a set-similarity join
-of the texts' sentences with a small table of licence wording: a sentence
-matches when it holds at least ``threshold`` of a template's distinct words, and
-is labelled by the template with which it shares most.
+of the texts with a small table of licence wording: a template matches where at
+least ``threshold`` of its distinct words stand within a stretch at most
+twice as long as it, whatever lines and sentences the stretch runs over. Of matches
+at the same place the best one counts.
 """
 
 import math
-import re
+from collections import Counter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +41,17 @@ TEMPLATES = (
     ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International license"),
 )
 THRESHOLD = 0.8
-SENTENCE_END = re.compile(rb"[.!?;]\s|\n")
+
+
+class Match(NamedTuple):
+    """A template's best stretch among overlapping ones, which together reach from ``start`` to ``last``."""
+
+    common: int
+    share: float
+    label: str
+    words: frozenset[bytes]
+    start: int
+    last: int
 
 
 def template_word_counts(docs: DataFrame, templates=TEMPLATES, text: str = "text") -> dict[bytes, int]:
@@ -57,7 +69,7 @@ class TemplateIndex:
     """Prefix index over the templates' word sets, ordered from the globally rarest word."""
 
     def __init__(self, templates, counts: dict[bytes, int], threshold: float):
-        self.templates = []
+        self.templates, self.reach = [], []
         known = {word for _, wording in templates for word in words(wording.encode())}
         self.rank = {w: i for i, w in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}
         self.prefix: dict[bytes, list[tuple[int, int]]] = {}
@@ -67,6 +79,8 @@ class TemplateIndex:
             for position, word in enumerate(ordered[: len(ordered) - need + 1]):
                 self.prefix.setdefault(word, []).append((len(self.templates), position))
             self.templates.append((label, frozenset(ordered), need))
+            # Room for another licence between the words, as in "licensed under A or B".
+            self.reach.append(2 * len(words(wording.encode())))
 
     def matches(self, block: list[bytes]) -> dict[str, tuple[int, float]]:
         """Labels whose template the block contains to the threshold, with the words shared and their share of it."""
@@ -85,6 +99,38 @@ class TemplateIndex:
                     found[label] = max(found.get(label, (0, 0.0)), (common, common / len(wording)))
         return found
 
+    def places(self, tokens: list[bytes]) -> list[Match]:
+        """The matches within stretches of the text that no better match explains."""
+        possible, found = self.matches(tokens), []
+        for (label, wording, need), reach in zip(self.templates, self.reach):
+            if label in possible:
+                found += stretches(tokens, label, wording, need, reach)
+        return [
+            own for own in found
+            if not any(own[:3] < m[:3] and own.start <= m.last and m.start <= own.last for m in found)
+        ]
+
+
+def stretches(tokens: list[bytes], label: str, wording: frozenset[bytes], need: int, reach: int) -> list[Match]:
+    """Where ``reach`` consecutive words hold at least ``need`` of the wording; overlapping places are one."""
+    at = [i for i, word in enumerate(tokens) if word in wording]
+    held, first, found = Counter(), 0, []
+    for last in at:
+        held[tokens[last]] += 1
+        while last - at[first] >= reach:
+            word = tokens[at[first]]
+            held[word] -= 1
+            if not held[word]:
+                del held[word]
+            first += 1
+        if len(held) >= need:
+            own = Match(len(held), len(held) / len(wording), label, frozenset(held), at[first], last)
+            if found and found[-1].last >= own.start:
+                before = found.pop()
+                own = max(before, own, key=lambda m: m.common)._replace(start=before.start, last=last)
+            found.append(own)
+    return found
+
 
 def phrase_places(tokens: list[bytes], phrases: dict[tuple[bytes, ...], str]) -> list[tuple[int, str]]:
     """(start, label) of every place where a phrase's words stand consecutively."""
@@ -129,11 +175,8 @@ def scan_licenses(
             places = phrase_places(tokens, by_words)
             labels: dict[str, float] = {}
             if not index.prefix.keys().isdisjoint(tokens):
-                for sentence in SENTENCE_END.split(raw):
-                    found = index.matches(words(sentence))
-                    if found:
-                        label = max(found, key=lambda own: (found[own], own))
-                        labels[label] = max(labels.get(label, 0.0), found[label][1])
+                for match in index.places(tokens):
+                    labels[match.label] = max(labels.get(match.label, 0.0), match.share)
             starts, base = [s for s, _ in places], {label for _, label in places}
             return (
                 len(tokens), len(places), min(starts, default=None), max(starts, default=None),

@@ -66,6 +66,18 @@ def test_licenses(spark):
     assert rows[4].n_base == 0 and rows[4].labels == ""
 
 
+def found_labels(text):
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES, {}, license_scan.THRESHOLD)
+    return sorted({m.label for m in index.places(words(text.encode()))})
+
+
+def test_license_wording_over_several_lines():
+    gpl = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License"
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    assert (found_labels(gpl), found_labels(bsd)) == (["gpl"], ["bsd"])
+    assert found_labels(" and then some more of the same ".join(gpl.split())) == []
+
+
 def test_template_index_finds_all_sentences_over_the_threshold():
     random.seed(5)
     vocabulary = [b"w%d" % i for i in range(12)]
