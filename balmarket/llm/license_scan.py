@@ -3,8 +3,8 @@
 Phrases are exact runs of words. Templates are found by a set-similarity join
 of the texts with a small table of licence wording: a template matches where at
 least ``threshold`` of its distinct words stand within a stretch at most
-twice as long as it, whatever lines and sentences the stretch runs over. Of matches
-at the same place the best one counts.
+twice as long as it, whatever lines and sentences the stretch runs over. Every match
+counts but those whose words a better match at the same place has too.
 """
 
 import math
@@ -107,7 +107,7 @@ class TemplateIndex:
                 found += stretches(tokens, label, wording, need, reach)
         return [
             own for own in found
-            if not any(own[:3] < m[:3] and own.start <= m.last and m.start <= own.last for m in found)
+            if not any(own[:3] < m[:3] and own.words <= m.words and own.start <= m.last and m.start <= own.last for m in found)
         ]
 
 

@@ -78,6 +78,13 @@ def test_license_wording_over_several_lines():
     assert found_labels(" and then some more of the same ".join(gpl.split())) == []
 
 
+def test_every_license_of_a_sentence_counts():
+    both = "Licensed under the GNU Lesser General Public License or the Mozilla Public License, Version 2.0"
+    assert found_labels(both) == ["lgpl", "mpl-2"]
+    assert found_labels("Licensed under the Mozilla Public License, Version 2.0") == ["mpl-2"]
+    assert found_labels("This work is licensed under the GNU General Public License, version 2 or version 3") == ["gpl-2", "gpl-3"]
+
+
 def test_template_index_finds_all_sentences_over_the_threshold():
     random.seed(5)
     vocabulary = [b"w%d" % i for i in range(12)]
