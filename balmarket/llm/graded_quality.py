@@ -2,19 +2,28 @@
 
 A cumulative-link model gives the chance that a text's grade exceeds each grade
 but the highest. All of them share one weight per hashed feature and differ in
-their threshold only, so grades stay ordered. Features are runs of three
-character classes, hashed to a fixed size.
+their threshold only, so grades stay ordered. Features are the text's words,
+pairs of neighbouring words, the words' beginnings, and runs of three character
+classes, hashed to a fixed size. Every grade weighs alike in training.
 """
 
+from typing import NamedTuple
+from zlib import crc32
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balmarket.llm.labelled import training_texts
-from balmarket.llm.text import per_text
+from balmarket.llm.text import per_text, words
+from balmarket.llm.toxicity import cut, stem_codes
 from balmarket.sources.tables import read_table
 
-SLOTS = 1 << 11
+# Bytes of a longer word that count as its beginning, which its inflected forms share.
+BEGINNINGS = (4, 5, 6)
+# Of character classes, and of words, their pairs and beginnings.
+CLASS_SLOTS, WORD_SLOTS = 1 << 11, 1 << 17
+SLOTS = CLASS_SLOTS + WORD_SLOTS
 GRADES = (0, 1, 2)
 
 # Training rows of each grade.
@@ -31,42 +40,69 @@ CLASSES = np.array(
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hashed_features(texts: list[bytes]) -> np.ndarray:
-    """One row of feature strengths per text, scaled to length 1; an empty text has none."""
-    found = np.zeros((len(texts), SLOTS), np.float32)
-    shift = np.uint64(64 - SLOTS.bit_length() + 1)
-    for row, text in zip(found, texts):
-        codes = CLASSES[np.frombuffer(text, np.uint8)]
-        runs = (codes[:-2] << np.uint64(16) | codes[1:-1] << np.uint64(8) | codes[2:]) + np.uint64(1)
-        counts = np.bincount((runs * MULTIPLIER >> shift).astype(np.int64), minlength=SLOTS)
-        row[:] = np.log1p(counts[:SLOTS])
-        size = np.linalg.norm(row)
-        if size:
-            row /= size
-    return found
+class Features(NamedTuple):
+    """Strengths of the features that ``size`` texts have."""
+
+    size: int
+    text: np.ndarray
+    slot: np.ndarray
+    strength: np.ndarray
+
+    def weighed(self, weights: np.ndarray) -> np.ndarray:
+        """Every text's sum of weighted strengths."""
+        return np.bincount(self.text, self.strength * weights[self.slot], self.size)
 
+    def gathered(self, values: np.ndarray) -> np.ndarray:
+        """Every slot's sum of strengths, times the texts' values."""
+        return np.bincount(self.slot, self.strength * values[self.text], SLOTS)
 
-def learn(x: np.ndarray, grades: np.ndarray, steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+
+def slots(hashes: np.ndarray, size: int) -> np.ndarray:
+    return (hashes * MULTIPLIER >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def hashed_features(texts: list[bytes]) -> Features:
+    """Character classes, words and words' beginnings of each text, each scaled to length 1; an empty text has none."""
+    parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for row, text in enumerate(texts):
+        codes = CLASSES[np.frombuffer(text, np.uint8)]
+        runs = (codes[:-2] << np.uint64(16) | codes[1:-1] << np.uint64(8) | codes[2:]) + np.uint64(1)
+        tokens = words(text)
+        own, codes = np.array([crc32(w) for w in tokens], np.uint64), stem_codes(tokens)
+        pairs = own[:-1] << np.uint64(32) | own[1:]
+        begun = np.concatenate([short[short != codes] for short in (cut(codes, size) for size in BEGINNINGS)])
+        word_parts = np.r_[own, pairs ^ pairs >> np.uint64(29)], begun ^ begun >> np.uint64(29)
+        for found in (slots(runs, CLASS_SLOTS), *(CLASS_SLOTS + slots(part, WORD_SLOTS) for part in word_parts)):
+            if len(found):
+                slot, counts = np.unique(found, return_counts=True)
+                strength = np.log1p(counts)
+                parts.append((np.full(len(slot), row), slot, strength / np.linalg.norm(strength)))
+    return Features(len(texts), *map(np.concatenate, zip(*parts)))
+
+
+def learn(x: Features, grades: np.ndarray, steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """(weights, thresholds) by gradient descent on the cumulative logistic loss.
 
     Thresholds ascend: each is the one below plus a positive step.
     """
     above = (grades[:, None] > np.array(GRADES[:-1])[None, :]).astype(np.float64)
-    weights, first, steps_up = np.zeros(x.shape[1]), 0.0, np.zeros(len(GRADES) - 2)
+    weights, first, steps_up = np.zeros(SLOTS), 0.0, np.zeros(len(GRADES) - 2)
     parts = np.r_[weights, first, steps_up]
+    share = 1 / np.bincount(grades)[grades]
+    share /= share.sum()
     mean, square = np.zeros_like(parts), np.zeros_like(parts)
     for step in range(1, steps + 1):
-        weights, thresholds = unpack(parts, x.shape[1])
-        error = chances(x @ weights, thresholds) - above
-        slope = -error.mean(axis=0)
+        weights, thresholds = unpack(parts, SLOTS)
+        error = (chances(x.weighed(weights), thresholds) - above) * share[:, None]
+        slope = -error.sum(axis=0)
         gradient = np.r_[
-            x.T @ error.sum(axis=1) / len(x) + decay * weights,
+            x.gathered(error.sum(axis=1)) + decay * weights,
             slope.sum(),
-            [slope[k + 1 :].sum() * np.exp(parts[x.shape[1] + 1 + k]) for k in range(len(GRADES) - 2)],
+            [slope[k + 1 :].sum() * np.exp(parts[SLOTS + 1 + k]) for k in range(len(GRADES) - 2)],
         ]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         parts = parts - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return unpack(parts, x.shape[1])
+    return unpack(parts, SLOTS)
 
 
 def unpack(parts: np.ndarray, features: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +133,7 @@ def grade_texts(
 
     def start():
         def score(texts: list[bytes]) -> dict:
-            strength = np.concatenate([hashed_features(texts[i : i + 500]) @ weights for i in range(0, len(texts), 500)])
+            strength = np.concatenate([hashed_features(texts[i : i + 500]).weighed(weights) for i in range(0, len(texts), 500)])
             above = chances(strength, thresholds)
             return {"expected_grade": GRADES[0] + above.sum(axis=1), "tail": above[:, 0]}
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from balmarket.llm import bpe, graded_quality, near_duplicates, preferences, quality_votes, toxicity
 from balmarket.llm.components import connected_components
+from balmarket.llm.labelled import held_out
 from balmarket.llm.text import words
 
 
@@ -92,6 +93,15 @@ def test_graded_quality_orders_grades(spark):
     assert rows[-1].quality == rows[-2].quality
 
 
+def test_each_grade_on_held_out_labels(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    labels = graded_quality.ratings(spark.read.parquet(f"{folder}/labels.parquet")).where(held_out("doc_id"))
+    found = graded_quality.document_grades(spark, folder).join(labels.where("grade IS NOT NULL"), "doc_id").collect()
+    total = Counter(r.grade for r in found)
+    right = Counter(r.grade for r in found if round(r.expected_grade) == r.grade)
+    assert all(right[g] > 0.5 * total[g] for g in graded_quality.GRADES), (right, total)
+
+
 def test_preferences_share_their_prompt(spark):
     rows = [
         (1, True, 0, "user", "hi"), (1, False, 0, "user", "hi"), (1, False, 0, "user", "hi"),
