@@ -6,6 +6,7 @@ Examples::
     python -m balmarket report --exports /data/exports --out /data/reports --start 2025-01 --end 2025-03
     python -m balmarket land --exports /data/exports --out /data/lines
     python -m balmarket land --typed --exports /data/exports --out /data/landing
+    python -m balmarket deliver --exports /data/exports --location /data/landing_table
     python -m balmarket run file_summary --tables /data/lines --out /data/profiles/file_summary
     python -m balmarket upsert --tables /data/lines --location /data/report_table --month 2025-03
 
@@ -43,8 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument(
         "--typed",
         action="store_true",
-        help="write the typed landing tables, partitioned by file month (a re-landed month is replaced)",
+        help="write the typed landing tables, partitioned by month and file (a file that is landed again is replaced)",
     )
+    dev = sub.add_parser("deliver", help="land export files in one typed table; a file that comes again replaces itself")
+    dev.add_argument("--exports", required=True)
+    dev.add_argument("--location", required=True, help="folder of the landing table")
     run = sub.add_parser("run", help="write the result table of one named job")
     run.add_argument("job", help="job name, see balmarket.plans.catalog")
     run.add_argument("--tables", required=True)
@@ -56,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     ups.add_argument("--tables", required=True)
     ups.add_argument("--location", required=True, help="folder of the stored report table")
     ups.add_argument("--month", action="append", help="yyyy-MM; repeat for several; omit for all months")
-    for s in (rep, land, run, ups):
+    for s in (rep, land, dev, run, ups):
         s.add_argument("--master", help="Spark master, e.g. local[8]; default: the platform's")
     return p
 
@@ -109,12 +113,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "land":
         from balmarket.sources import tsv
 
-        tsv.read_reserve_files(spark, args.exports).write.mode("append").parquet(
-            posixpath.join(args.out, "reserve_rows.parquet")
-        )
-        tsv.read_energy_files(spark, args.exports).write.mode("append").parquet(
-            posixpath.join(args.out, "energy_rows.parquet")
-        )
+        for name, rows in (
+            ("reserve_rows", tsv.read_reserve_files(spark, args.exports)),
+            ("energy_rows", tsv.read_energy_files(spark, args.exports)),
+        ):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "file_name"
+            ).parquet(posixpath.join(args.out, f"{name}.parquet"))
+        return 0
+    if args.command == "deliver":
+        from balmarket.sinks.landing import deliver, files_without_lines
+        from balmarket.sources import tsv
+
+        deliver(spark, tsv.export_files(spark, args.exports)[0], args.location)
+        files_without_lines(spark, args.location).show(truncate=False)
         return 0
     from balmarket.plans.report_job import run_report, run_report_from_exports
     from balmarket.sources.tables import energy_rows, reserve_rows

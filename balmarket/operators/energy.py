@@ -75,7 +75,7 @@ def eligible_energy(raw: DataFrame, profile: str = rules.STRICT) -> DataFrame:
 
 
 def _energy_aggs() -> list[Column]:
-    aggs: list[Column] = [F.expr("count_if(isp_bad) AS bad_rows")]
+    aggs: list[Column] = [F.expr("count_if(isp_bad) AS bad_rows"), F.expr("count(*) AS eligible_rows")]
     for name, (typ, side) in _MEASURE_RULES.items():
         aggs += sum_count_sql(side, f"etype = '{typ}'", name)
     aggs.append(F.expr("count_if(up IS NOT NULL OR down IS NOT NULL) AS priced"))

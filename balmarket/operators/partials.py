@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from balmarket.functions.text import in_period_sql
+
 
 def sum_count(value: Column, cond: Column, name: str) -> list[Column]:
     """Partial mean of ``value`` over rows where ``cond``: a sum and a count."""
@@ -36,6 +38,20 @@ def merged_mean(name: str) -> Column:
     return F.expr(f"CASE WHEN sum(n_{name}) > 0 THEN sum(s_{name}) / sum(n_{name}) END")
 
 
+def rejected_files(partials: DataFrame) -> DataFrame:
+    """``(file_name, eligible_rows, bad_time_rows)`` of the files with a bad time on an eligible line."""
+    return (
+        partials.groupBy("file_name")
+        .agg(F.sum("eligible_rows").alias("eligible_rows"), F.sum("bad_rows").alias("bad_time_rows"))
+        .where("bad_time_rows > 0")
+    )
+
+
+def within(partials: DataFrame, bounds: tuple[str, str] | None) -> DataFrame:
+    """The partials of hours in ``bounds`` (whole hours), and those that reject a file."""
+    return partials if bounds is None else partials.where(f"bad_rows > 0 OR {in_period_sql('hour', bounds)}")
+
+
 def drop_rejected(partials: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Removes every partial row of a file whose ``bad_rows`` total is positive.
 

@@ -85,7 +85,7 @@ def reserve_partials(
         # Bad-time lines stay (their file may be rejected); without a period,
         # lines with a missing time simply fall into the NULL hour, dropped later.
         rows = rows.filter(f"isp_bad OR {in_period_sql('isp', bounds)}")
-    aggs: list[Column] = [F.expr("count_if(isp_bad) AS bad_rows")]
+    aggs: list[Column] = [F.expr("count_if(isp_bad) AS bad_rows"), F.expr("count(*) AS eligible_rows")]
     for name, (typ, direction) in _MEASURE_RULES.items():
         cond = f"rtype = '{typ}'" if direction is None else f"rtype = '{typ}' AND dir = '{direction}'"
         aggs += sum_count_sql("adj_price", cond, name)

@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balmarket import rules
+from balmarket.functions.text import month_bounds
+from balmarket.operators import exports as export_ops
+from balmarket.operators import partials
 from balmarket.operators import quarantine as quarantine_ops
 from balmarket.operators import report as report_ops
+from balmarket.operators.energy import energy_partials, hourly_from_energy_partials
+from balmarket.operators.reserves import reserve_partials, reserves_hourly_from_partials
 from balmarket.plans.files import selected_lines
 from balmarket.plans.sql_common import (
     ENERGY_LANDED,
@@ -28,14 +33,11 @@ from balmarket.sources.tables import energy_rows, reserve_rows
 
 def rejected_files(reserve_raw: DataFrame, energy_raw: DataFrame) -> DataFrame:
     """``(dataset, file_name, eligible_rows, bad_time_rows)`` the report leaves out."""
-    res = quarantine_ops.reserve_file_quarantine(reserve_raw).select(
-        F.lit("reserves").alias("dataset"), "file_name", "eligible_rows", "bad_time_rows"
+    res = quarantine_ops.reserve_file_quarantine(reserve_raw)
+    ene = quarantine_ops.energy_file_quarantine(energy_raw, (rules.STRICT,)).drop("profile")
+    return res.withColumn("dataset", F.lit("reserves")).unionByName(ene.withColumn("dataset", F.lit("energy"))).select(
+        "dataset", "file_name", "eligible_rows", "bad_time_rows"
     )
-    ene = (
-        quarantine_ops.energy_file_quarantine(energy_raw, (rules.STRICT,))
-        .select(F.lit("energy").alias("dataset"), "file_name", "eligible_rows", "bad_time_rows")
-    )
-    return res.unionByName(ene)
 
 
 def run_report(
@@ -53,24 +55,33 @@ def run_report(
     """Computes the combined hourly and daily report and writes it; returns its location.
 
     A reversed month range is an error. When no country has any row, nothing
-    is written and ``None`` is returned. The hourly table is persisted once
-    and feeds both writes and the daily means. The files the report leaves
-    out are written beside it with the reason; ``unusable_files``
+    is written and ``None`` is returned. Each dataset's lines are read once:
+    their sums per file and hour are kept, and both tables and the list of
+    files that the report leaves out come from them. ``unusable_files``
     (``dataset, file_name, problem``) adds files that could not be read.
     """
     report_ops.check_period(start_month, end_month)
-    hourly = report_ops.combined_report_hourly(reserve_raw, energy_raw, start_month, end_month)
-    hourly = hourly.persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = month_bounds(start_month, end_month)
+    reserves = reserve_partials(reserve_raw, None).persist(StorageLevel.MEMORY_AND_DISK)
+    energy = energy_partials(energy_raw, None).persist(StorageLevel.MEMORY_AND_DISK)
+    hourly = report_ops.merge_hourly(
+        reserves_hourly_from_partials(partials.within(reserves, bounds)),
+        hourly_from_energy_partials(partials.within(energy, bounds), ("country",)),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        daily = report_ops.daily_means(hourly)
-        rejected = rejected_files(reserve_raw, energy_raw).withColumn(
-            "problem", F.lit("unparsable time on an eligible line")
+        rejected = (
+            partials.rejected_files(reserves).withColumn("dataset", F.lit("reserves"))
+            .unionByName(partials.rejected_files(energy).withColumn("dataset", F.lit("energy")))
+            .select(
+                "dataset", "file_name", "eligible_rows", "bad_time_rows",
+                F.lit("unparsable time on an eligible line").alias("problem"),
+            )
         )
         if unusable_files is not None:
             rejected = rejected.unionByName(unusable_files, allowMissingColumns=True)
         return write_report(
             hourly,
-            daily,
+            report_ops.daily_means(hourly),
             out_root,
             stamp,
             rejected=rejected,
@@ -78,7 +89,8 @@ def run_report(
             display_labels=display_labels,
         )
     finally:
-        hourly.unpersist()
+        for table in (hourly, reserves, energy):
+            table.unpersist()
 
 
 def run_report_from_exports(
@@ -95,30 +107,23 @@ def run_report_from_exports(
     """As :func:`run_report`, reading the export files of ``export_folder``.
 
     A dataset left out of ``datasets`` contributes no lines, so its measures
-    are NULL in the report.
+    are NULL in the report. Files of either dataset that cannot be read are
+    listed with those that the report rejects.
     """
-    reserve_raw = tsv.read_reserve_files(spark, export_folder)
-    energy_raw = tsv.read_energy_files(spark, export_folder)
-    if "reserves" not in datasets:
-        reserve_raw = reserve_raw.limit(0)
-    if "energy" not in datasets:
-        energy_raw = energy_raw.limit(0)
-    unusable = None
-    if "reserves" in datasets:
-        unusable = tsv.reserve_header_problems(spark, export_folder).select(
-            F.lit("reserves").alias("dataset"), "file_name", "problem"
-        )
+    lines, layouts = tsv.export_files(spark, export_folder)
+    layouts = layouts.where(F.col("dataset").isin(*datasets))
+    files = export_ops.usable(layouts)
     return run_report(
         spark,
-        reserve_raw,
-        energy_raw,
+        export_ops.bind_reserves(lines, files),
+        export_ops.bind_energy(lines, files),
         out_root,
         start_month,
         end_month,
         stamp,
         fmt,
         display_labels,
-        unusable_files=unusable,
+        unusable_files=export_ops.unusable_files(layouts),
     )
 
 

@@ -84,13 +84,13 @@ def write_report(
 
 
 def write_landing(landed: DataFrame, path: str, mode: str = "append") -> None:
-    """Writes a typed landing table partitioned by ``file_month``.
+    """Writes a typed landing table partitioned by ``file_month`` and ``file_name``.
 
-    With ``mode='overwrite'`` only the months present in ``landed`` are
-    replaced (dynamic partition overwrite), so reloading one month's files
-    leaves the other months alone.
+    With ``mode='overwrite'`` only the files present in ``landed`` are
+    replaced (dynamic partition overwrite), so loading one file again leaves
+    the other files of its month alone.
     """
-    writer = landed.write.mode(mode).partitionBy("file_month")
+    writer = landed.write.mode(mode).partitionBy("file_month", "file_name")
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -1,179 +1,39 @@
-"""Reads the monthly tab-separated export files into raw line tables.
-
-Reserve files are bound by header name: two header generations exist and
-column order may differ between files, while a multi-file CSV scan binds
-columns by position. Each line is therefore read as an array of fields, the
-header line of every file is found by its content (it names ``ISP(UTC)``),
-and each data line takes its values from the positions its own file's header
-gives each name. Energy files are bound by position to 17 columns and their
-first line is skipped whatever it says.
+"""Reads folders of tab-separated export files into raw line tables.
 
 Files are found without recursion: the name must contain the dataset keyword
-and end ``.csv`` (case-sensitive). Only file metadata reaches the driver.
+and end ``.csv`` (case-sensitive). Which files can be used, and how their
+lines are bound to columns, is decided by ``operators.exports``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from balmarket import rules
+from balmarket.operators import exports as export_ops
+from balmarket.sinks.landing import with_line_ids
 from balmarket.sources import fs
-from balmarket.sources.tables import ENERGY_ROWS_COLUMNS, RESERVE_ROWS_COLUMNS
-
-# Header names of reserve files (both generations) -> raw column names.
-RESERVE_HEADER_NAMES = {
-    "ISP(UTC)": "isp_utc",
-    "ResolutionCode": "resolution_code",
-    "AreaMapCode": "area_map_code",
-    "MapCode": "map_code",
-    "AreaDisplayName": "area_display_name",
-    "AreaName": "area_name",
-    "ReserveType": "reserve_type",
-    "TimeHorizon": "time_horizon",
-    "TypeOfProduct": "type_of_product",
-    "Direction": "direction",
-    "Price(MW/ISP)": "price_mw_isp",
-    "UpdateTime(UTC)": "update_time_utc",
-    "UpdateTime": "update_time",
-    "InstanceCode": "instance_code",
-}
-
-# A reserve file must name these to be usable (the area under either name).
-RESERVE_REQUIRED = ("ISP(UTC)", "ReserveType", "TimeHorizon", "TypeOfProduct")
-RESERVE_AREA_NAMES = ("AreaMapCode", "MapCode")
-
-# Energy files: 17 columns in this order (the header text is ignored).
-ENERGY_FILE_COLUMNS = ENERGY_ROWS_COLUMNS[2:]
-
-# Quoted fields escape a quote by doubling it, as spreadsheet exports do.
-QUOTE_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"'}
-HEADER_MARK = "ISP(UTC)"
-
-
-def _glob(keyword: str) -> str:
-    return f"*{keyword}*.csv"
-
-
-def _list(spark: SparkSession, folder: str, keyword: str) -> list[tuple]:
-    return fs.glob_files(spark, folder.rstrip("/") + "/" + _glob(keyword))
+from balmarket.sources.export_lines import folder_lines
 
 
 def dataset_files(spark: SparkSession, folder: str, keyword: str) -> DataFrame:
-    """``(path, file_name, length, modified_ms)`` of a dataset's files, empty files included.
-
-    A listing of the folder through the Hadoop file system: metadata only, no
-    content is read (a scan would skip zero-byte files).
-    """
-    rows = _list(spark, folder, keyword)
+    """``(path, file_name, length, modified_ms)`` of a dataset's files, empty files included."""
+    rows = fs.glob_files(spark, f"{folder.rstrip('/')}/*{keyword}*.csv")
     return spark.createDataFrame(rows, "path string, file_name string, length bigint, modified_ms bigint")
 
 
-def _file_name() -> F.Column:
-    return F.url_decode(F.col("_metadata.file_name"))
-
-
-def _header_width(spark: SparkSession, folder: str) -> int:
-    """Number of columns of the widest header among the reserve files, 1 without any."""
-    lines = spark.read.option("pathGlobFilter", _glob(rules.RESERVES_KEYWORD)).text(folder)
-    widths = lines.where(F.col("value").contains(HEADER_MARK)).select(F.size(F.split("value", "\t")).alias("n"))
-    return widths.agg(F.max("n")).first()[0] or 1
+def export_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``(lines, layouts)`` of the export files in ``folder``; every line has a lasting ``line_id``."""
+    lines = with_line_ids(export_ops.of_datasets(folder_lines(spark, folder)).drop("dataset"))
+    return lines, export_ops.file_layouts(lines)
 
 
 def read_reserve_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw reserve lines of every reserve export file in ``folder``, bound by header name."""
-    width = _header_width(spark, folder)
-    wide = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
-    lines = (
-        spark.read.schema(wide)
-        .options(**QUOTE_OPTIONS)
-        .option("header", False)
-        .option("pathGlobFilter", _glob(rules.RESERVES_KEYWORD))
-        .csv(folder)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            _file_name().alias("file_name"),
-            F.array(*[F.col(f"c{i}") for i in range(width)]).alias("fields"),
-        )
-    )
-    # The first field may carry a byte-order mark.
-    clean = F.transform("fields", lambda v: F.regexp_replace(v, "^\\x{FEFF}", ""))
-    lines = lines.withColumn("fields", clean)
-    # array_contains is NULL for a line with empty fields and no mark.
-    is_header = F.coalesce(F.array_contains("fields", HEADER_MARK), F.lit(False))
-    headers = lines.filter(is_header).groupBy("file_path").agg(F.max("fields").alias("names"))
-    data = lines.filter(~is_header).join(headers, "file_path")
-    bound = {
-        raw: F.get(F.col("fields"), F.array_position("names", name).cast("int") - 1)
-        for name, raw in RESERVE_HEADER_NAMES.items()
-    }
-    return data.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        "file_name",
-        *[bound[c].alias(c) for c in RESERVE_ROWS_COLUMNS[2:]],
-    )
-
-
-def reserve_header_problems(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, problem)`` for reserve files that cannot feed the report.
-
-    A file is unusable when it has no header line (for example a zero-byte
-    file) or its header lacks a column the eligibility rule needs.
-    """
-    width = _header_width(spark, folder)
-    wide = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
-    lines = (
-        spark.read.schema(wide)
-        .options(**QUOTE_OPTIONS)
-        .option("header", False)
-        .option("pathGlobFilter", _glob(rules.RESERVES_KEYWORD))
-        .csv(folder)
-        .select(
-            _file_name().alias("file_name"),
-            F.array(*[F.col(f"c{i}") for i in range(width)]).alias("fields"),
-        )
-    )
-    is_header = F.coalesce(F.array_contains("fields", HEADER_MARK), F.lit(False))
-    headers = lines.filter(is_header).groupBy("file_name").agg(
-        F.max("fields").alias("names")
-    )
-    files = dataset_files(spark, folder, rules.RESERVES_KEYWORD).select("file_name")
-    def named(n: str) -> F.Column:
-        return F.coalesce(F.array_contains("names", n), F.lit(False))
-
-    missing = [F.when(~named(n), F.lit(n)) for n in RESERVE_REQUIRED]
-    no_area = ~(named(RESERVE_AREA_NAMES[0]) | named(RESERVE_AREA_NAMES[1]))
-    problems = F.concat_ws(
-        ", ",
-        *missing,
-        F.when(no_area, F.lit("AreaMapCode/MapCode")),
-    )
-    return (
-        files.join(headers, "file_name", "left")
-        .select(
-            "file_name",
-            F.when(F.col("names").isNull(), F.lit("no header line"))
-            .when(problems != "", F.concat(F.lit("missing columns: "), problems))
-            .alias("problem"),
-        )
-        .filter(F.col("problem").isNotNull())
-    )
+    """Raw reserve lines of every usable reserve file in ``folder``, bound by header name."""
+    lines, layouts = export_files(spark, folder)
+    return export_ops.bind_reserves(lines, export_ops.usable(layouts))
 
 
 def read_energy_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw energy lines of every energy export file in ``folder``, bound by position."""
-    schema = StructType([StructField(c, StringType()) for c in ENERGY_FILE_COLUMNS])
-    lines = (
-        spark.read.schema(schema)
-        .options(**QUOTE_OPTIONS)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("pathGlobFilter", _glob(rules.ENERGY_KEYWORD))
-        .csv(folder)
-    )
-    return lines.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        _file_name().alias("file_name"),
-        *ENERGY_FILE_COLUMNS,
-    )
+    """Raw energy lines of every usable energy file in ``folder``, bound by position."""
+    lines, layouts = export_files(spark, folder)
+    return export_ops.bind_energy(lines, export_ops.usable(layouts))

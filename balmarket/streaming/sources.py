@@ -34,7 +34,7 @@ def table_stream(
 
 # Version of the layout of checkpoints and partial tables; a new layout starts
 # from fresh state instead of reading state written by an older one.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -37,7 +37,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[tuple], list[str]]:
     import duckdb
 
     con = duckdb.connect()
-    for table in ("reserve_rows", "energy_rows", "file_listing", "area_catalog"):
+    for table in ("reserve_rows", "energy_rows", "file_listing", "area_catalog", "export_lines"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     rel = con.sql(sql)
     return canonical(rel.fetchall()), list(rel.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from balmarket import rules
 from balmarket.__main__ import main
 from balmarket.operators import report as report_ops
+from balmarket.operators.exports import header_problems
 from balmarket.operators.landing import reserves_landing
 from balmarket.plans.files import month_key_table, month_keys, select_entries
 from balmarket.plans.report_job import rejected_files, run_report, run_report_from_exports
@@ -136,9 +137,10 @@ def test_report_from_export_files(spark, folder, tmp_path):
     assert ("PL", h0, None, 7.0, None, None, None, 0.0, 0.0, 0.0, 9.0) in got
     rejected = {(r.dataset, r.file_name) for r in rejected_files(res, ene).collect()}
     assert rejected == {("reserves", f"2025_08_{RES}.csv")}
-    problems = {r.file_name: r.problem for r in tsv.reserve_header_problems(spark, folder).collect()}
+    lines, layouts = tsv.export_files(spark, folder)
+    problems = {r.file_name: r.missing_columns for r in header_problems(layouts).collect()}
     assert set(problems) == {f"2025_07_{RES}.csv", f"2025_06_{RES}.csv"}
-    assert "TimeHorizon" in problems[f"2025_07_{RES}.csv"]
+    assert problems[f"2025_07_{RES}.csv"] == ["TimeHorizon"]
 
     out = str(tmp_path / "out")
     run = run_report_from_exports(spark, folder, out, "2025-10", "2025-10", stamp="t1")
@@ -146,7 +148,7 @@ def test_report_from_export_files(spark, folder, tmp_path):
     listed = {r.file_name: r.problem for r in spark.read.parquet(os.path.join(run, "rejected_files")).collect()}
     assert set(listed) == {f"2025_08_{RES}.csv", f"2025_07_{RES}.csv", f"2025_06_{RES}.csv"}
     assert listed[f"2025_08_{RES}.csv"] == "unparsable time on an eligible line"
-    assert listed[f"2025_06_{RES}.csv"] == "no header line"
+    assert listed[f"2025_06_{RES}.csv"] == "empty" and listed[f"2025_07_{RES}.csv"] == "missing_column"
     hourly = spark.read.parquet(os.path.join(run, "hourly"))
     daily = spark.read.parquet(os.path.join(run, "daily"))
     assert hourly.count() == len(got)
