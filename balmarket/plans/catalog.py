@@ -3,7 +3,7 @@ a folder of raw line tables that returns a DataFrame."""
 
 from __future__ import annotations
 
-from balmarket.plans import coverage, diagnostics, files, landing, report_job, reports
+from balmarket.plans import coverage, diagnostics, exports, files, landing, markets, report_job, reports
 
 JOBS = {
     "reserves_hourly": reports.reserves_hourly,
@@ -58,6 +58,15 @@ JOBS = {
     "manifest_select": files.manifest_select,
     "dataset_file_discovery": files.dataset_file_discovery,
     "selected_files_report": files.selected_files_report,
+    "header_problems": exports.header_problems,
+    "skipped_export_files": exports.skipped_export_files,
+    "export_folder_report": exports.export_folder_report,
+    "export_landing": exports.export_landing,
+    "file_revision_summary": markets.file_revision_summary,
+    "latest_copy_report": markets.latest_copy_report,
+    "monthly_price_statistics": markets.monthly_price_statistics,
+    "unreported_areas": markets.unreported_areas,
+    "energy_line_preview": markets.energy_line_preview,
 }
 
 # Jobs whose first two parameters after the folder are a month range.
@@ -65,5 +74,5 @@ MONTH_RANGE_JOBS = {
     "reserves_hourly", "energy_hourly", "energy_hourly_tso", "energy_hourly_lenient",
     "combined_report_hourly", "combined_report_daily", "reserves_daily", "energy_daily",
     "fcr_hourly", "area_reserves_hourly", "area_energy_hourly", "hourly_gaps",
-    "energy_profile_diff", "unmatched_hours", "selected_files_report",
+    "energy_profile_diff", "unmatched_hours", "selected_files_report", "export_folder_report", "latest_copy_report",
 }
