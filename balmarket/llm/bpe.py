@@ -28,7 +28,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 INNER_SPACE = re.compile(r"\s \s|\s \Z")
 
 # Distinct pieces, and words after a space, whose ids a task remembers.
-REMEMBERED = 900_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[str, int]:

@@ -11,6 +11,7 @@ where a suffix goes; the first other word among the leading ones does. Phrases
 of common words alone are counted where they stand, and the counts added up.
 """
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ CHUNK = 4 << 20
 PER_ROUTE = 2_000_000
 # A word is common from this share of all words on, and from this count on in any case.
 COMMON_SHARE, COMMON_COUNT = 0.005, 4_000_000
+# The most frequent words travel as numbers of two bytes, all others as their hash.
+SHORT_CODES = 65_000
 # Fixed size of the filter that tells rare words; the more frequent words there are, the fewer rare ones it finds.
 FILTER_BITS = 24
 
@@ -99,6 +102,37 @@ def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
             yield language, b"\n".join(waiting)
 
 
+class Codes:
+    """Packs columns of word hashes; ``usual`` words take two bytes before compression."""
+
+    def __init__(self, usual: np.ndarray):
+        order = np.argsort(usual)
+        self.hashes, self.numbers = usual[order], (order + 1).astype(np.uint16)
+        # 0 stands for no word, and the number behind the last for any other word.
+        self.usual, self.other = np.concatenate([[np.uint64(0)], usual]), np.uint16(len(usual) + 1)
+
+    def short(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.where(words == 0, 0, self.other).astype(np.uint16)
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return np.where(words == 0, 0, np.where(self.hashes[at] == words, self.numbers[at], self.other)).astype(np.uint16)
+
+    def pack(self, words: np.ndarray, short: np.ndarray, weights: np.ndarray) -> bytes:
+        # High and low bytes apart: each kind repeats more than their mix.
+        planes = np.stack([short >> 8, short & 255]).astype(np.uint8)
+        raw = weights.astype("<i8").tobytes() + planes.tobytes() + words[short == self.other].tobytes()
+        return struct.pack("<q", len(raw)) + pa.compress(raw, "zstd", asbytes=True)
+
+    def unpack(self, code: bytes, n: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        (size,) = struct.unpack_from("<q", code)
+        raw = pa.decompress(code[8:], size, "zstd", asbytes=True)
+        planes = np.frombuffer(raw, np.uint8, 2 * depth * n, 8 * n).reshape(2, depth, n).astype(np.uint16)
+        short = (planes[0] << 8) + planes[1]
+        words = np.append(self.usual, np.uint64(0))[short]
+        words[short == self.other] = np.frombuffer(raw, np.uint64, offset=(8 + 2 * depth) * n)
+        return words, np.frombuffer(raw, "<i8", n)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(lang, hash, word, n) for every word of ``docs`` (lang, text)."""
 
@@ -152,17 +186,20 @@ def count_phrases(docs: DataFrame, frequent: DataFrame, total: int, most_words:
     limit = max(min(COMMON_COUNT, int(COMMON_SHARE * total)), at_least)
     # At most total / limit words.
     common = np.sort(frequent.where(F.col("n") > limit).select("hash").distinct().toArrow()["hash"].to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast((np.packbits(may_count), common))
+    usual = frequent.groupBy("hash").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "hash").limit(SHORT_CODES)
+    usual = usual.toArrow()["hash"].to_numpy().view(np.uint64)
+    shared = spark.sparkContext.broadcast((np.packbits(may_count), common, usual))
     routes = np.uint64(total // PER_ROUTE + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, common = shared.value
+        bits, common, usual = shared.value
         may_count = np.unpackbits(bits).astype(bool)
+        codes = Codes(usual)
         split = Words()
         for batch in batches:
             for language, text in by_language(batch):
                 _, _, hashes, pieces = split(text)
-                yield from messages(language, *suffixes(hashes, pieces, may_count), common)
+                yield from messages(language, *suffixes(hashes, pieces, may_count), common, codes)
 
     def suffixes(hashes, pieces, may_count) -> tuple[np.ndarray, np.ndarray]:
         """Distinct suffixes of two words or more with their counts; each ends before the first rare word."""
@@ -186,64 +223,66 @@ def count_phrases(docs: DataFrame, frequent: DataFrame, total: int, most_words:
         first = np.flatnonzero(new)
         return words[:, first], np.diff(first, append=words.shape[1])
 
-    def messages(language, words, weights, common) -> Iterator[pa.RecordBatch]:
-        """Suffixes by route, and the counted phrases of common words alone."""
+    def messages(language, words, weights, common, codes) -> Iterator[pa.RecordBatch]:
+        """Suffixes by route, and the counted phrases of common words alone, each to one route."""
         only_common = np.ones(words.shape[1], bool)
         route = np.zeros(words.shape[1], np.uint64)
-        rows = {"route": [], "phrase": [], "n": [], "suffixes": []}
+        counted, counts = [np.zeros((most_words, 0), np.uint64)], [np.zeros(0, np.int64)]
         for d, column in enumerate(words):
             # The route is set by the words up to the first that is not common, but by two at least.
             route = np.where(only_common | (d < 2), mixed(route * np.uint64(BASE) + column), route)
             only_common &= np.isin(column, common)
             if d and only_common.any():
                 phrases, back = np.unique(words[: d + 1, only_common], axis=1, return_inverse=True)
-                counts = np.bincount(back.ravel(), weights[only_common]).astype(np.int64)
-                rows["phrase"] += phrases.T.view(np.int64).tolist()
-                rows["n"] += counts.tolist()
-        rows["route"] = [-1] * len(rows["n"])
-        rows["suffixes"] = [None] * len(rows["n"])
-        route %= routes
-        order = np.argsort(route, kind="stable")
-        ends = np.flatnonzero(np.diff(route[order].astype(np.int64), append=-1)) + 1
-        for start, end in zip([0, *ends[:-1]], ends):
-            at = order[start:end]
-            own = np.concatenate([weights[at].astype(np.uint64)[None], words[:, at]])
-            rows["route"].append(int(route[at[0]]))
-            rows["phrase"].append(None)
-            rows["n"].append(len(at))
-            rows["suffixes"].append(pa.compress(own.tobytes(), "zstd", asbytes=True))
+                counted.append(np.pad(phrases, ((0, most_words - d - 1), (0, 0))))
+                counts.append(np.bincount(back.ravel(), weights[only_common]).astype(np.int64))
+        phrases = np.concatenate(counted, axis=1)
+        rows = {"route": [], "n": [], "counted": [], "suffixes": []}
+        for is_counted, table, numbers, goal in (
+            (False, words, weights, route), (True, phrases, np.concatenate(counts), mixed(phrases.sum(axis=0)))
+        ):
+            goal = goal % routes
+            short = codes.short(table)
+            # By leading words within each route: neighbours are alike and take little room.
+            order = np.argsort((goal << np.uint64(32)) + (short[0].astype(np.uint64) << np.uint64(16)) + short[1])
+            ends = np.flatnonzero(np.diff(goal[order].astype(np.int64), append=-1)) + 1
+            for start, end in zip([0, *ends[:-1]], ends):
+                at = order[start:end]
+                rows["route"].append(int(goal[at[0]]))
+                rows["n"].append(len(at))
+                rows["counted"].append(is_counted)
+                rows["suffixes"].append(codes.pack(table[:, at], short[:, at], numbers[at]))
         yield pa.RecordBatch.from_pydict({
             "lang": pa.array([language] * len(rows["n"]), pa.string()), "route": pa.array(rows["route"], pa.int64()),
-            "phrase": pa.array(rows["phrase"], pa.list_(pa.int64())), "n": pa.array(rows["n"], pa.int64()),
+            "n": pa.array(rows["n"], pa.int64()), "counted": pa.array(rows["counted"], pa.bool_()),
             "suffixes": pa.array(rows["suffixes"], pa.binary()),
         })
 
     def sort(key: tuple, table: pa.Table) -> pa.Table:
-        """Phrases of one route, but those of common words alone."""
-        common = shared.value[1]
-        parts = [
-            np.frombuffer(pa.decompress(code, (most_words + 1) * n * 8, "zstd"), np.uint64).reshape(-1, n)
-            for n, code in zip(table["n"].to_pylist(), table["suffixes"].to_pylist())
-        ]
-        all_parts = np.concatenate(parts, axis=1)
-        weights = all_parts[0].astype(np.int64)
-        found = [
-            (phrase.view(np.int64).tolist(), n)
-            for phrase, n in sort_suffixes(all_parts[1:], weights, at_least)
-            if not np.isin(phrase, common).all()
-        ]
+        """The frequent phrases of one route: sorted from suffixes, or added up from counts."""
+        _, common, usual = shared.value
+        codes = Codes(usual)
+        found = []
+        for is_counted in (False, True):
+            rows = table.filter(pa.compute.equal(table["counted"], is_counted))
+            parts = [codes.unpack(code, n, most_words) for code, n in zip(rows["suffixes"].to_pylist(), rows["n"].to_pylist())]
+            if not parts:
+                continue
+            words, weights = (np.concatenate(column, axis=-1) for column in zip(*parts))
+            if is_counted:
+                phrases, back = np.unique(words, axis=1, return_inverse=True)
+                sums = np.bincount(back.ravel(), weights).astype(np.int64)
+                found += [(p[p != 0], int(n)) for p, n in zip(phrases.T, sums) if n >= at_least]
+            else:
+                found += [(p, n) for p, n in sort_suffixes(words, weights, at_least) if not np.isin(p, common).all()]
         return pa.table({
             "lang": pa.array([key[0].as_py()] * len(found), pa.string()),
-            "phrase": pa.array([p for p, _ in found], pa.list_(pa.int64())),
+            "phrase": pa.array([p.view(np.int64).tolist() for p, _ in found], pa.list_(pa.int64())),
             "n": pa.array([n for _, n in found], pa.int64()),
         })
 
-    sent = stored(docs.mapInArrow(send, "lang string, route bigint, phrase array<bigint>, n bigint, suffixes binary"))
-    sorted_phrases = sent.where("route >= 0").groupBy("lang", "route").applyInArrow(
-        sort, "lang string, phrase array<bigint>, n bigint"
-    )
-    of_common = sent.where("route < 0").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
-    return sorted_phrases.unionByName(of_common)
+    sent = docs.mapInArrow(send, "lang string, route bigint, n bigint, counted boolean, suffixes binary")
+    return sent.groupBy("lang", "route").applyInArrow(sort, "lang string, phrase array<bigint>, n bigint")
 
 
 def find_collocations(

@@ -32,6 +32,8 @@ SKETCHES = 16
 KEPT = 3
 # Hashed window positions held at a time while sketching one text.
 CELLS = 1 << 20
+# Texts are compared in blocks of about so many bytes, but in this many blocks at least.
+BLOCK_BYTES, LEAST_BLOCKS = 32 << 20, 8
 # Counters for how common windows are. Windows that share one only pass for more common than they are.
 COUNTERS = 1 << 20
 
@@ -97,11 +99,15 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     diagonal than ``least`` allows are left out, and of the rest the largest
     set in the order of both texts counts.
     """
-    x, y = windows(a), windows(b)
+    return _aligned(labelled(windows(a)), labelled(windows(b)), least)
+
+
+def _aligned(x: np.ndarray, y: np.ndarray, least: float) -> float:
+    """:func:`aligned_similarity` of two texts' labelled windows."""
     if min(len(x), len(y)) < least * max(len(x), len(y)):
         return 0.0
     band = (1 - least) / (1 + least) * (len(x) + len(y)) + abs(len(x) - len(y))
-    _, i, j = np.intersect1d(labelled(x), labelled(y), return_indices=True)
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
     near = np.abs(i - j) <= band
     i, j = i[near], j[near]
     order = np.argsort(i)
@@ -211,16 +217,31 @@ def _rare_pairs(codes: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, codes: DataFrame) -> DataFrame:
-    """The pairs whose texts are similar."""
+    """The pairs whose texts are similar.
+
+    Texts are dealt to blocks, and pairs to the two blocks that hold their
+    texts. A text travels once to each pair of blocks that needs it, however
+    many pairs it belongs to there.
+    """
+    size = codes.agg(F.sum(F.length("codes"))).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, size // BLOCK_BYTES)
+
+    def block(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(blocks))
+
+    dealt = pairs.select("content", "hub", block("content").alias("a"), block("hub").alias("b"))
+    ends = F.explode(F.array("content", "hub")).alias("content")
+    needed = dealt.select(F.col("a").alias("first"), F.col("b").alias("second"), ends).distinct()
+    texts = needed.join(codes.select("content", "codes"), "content")
 
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        arrays = ([np.frombuffer(x, np.uint32) for x in side.to_pylist()] for side in (a, b))
-        return pa.array([aligned_similarity(x, y) >= SIMILARITY for x, y in zip(*arrays)], pa.bool_())
+    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        own = {c: _text_windows(t) for c, t in zip(texts["content"].to_pylist(), texts["codes"].to_pylist())}
+        ends = zip(pairs["content"].to_pylist(), pairs["hub"].to_pylist())
+        return pairs.select(["content", "hub"]).filter(
+            pa.array([_aligned(own[c], own[h], SIMILARITY) >= SIMILARITY for c, h in ends], pa.bool_())
+        )
 
-    similar = F.arrow_udf(compare, "boolean").asNondeterministic()
-    hubs = codes.select(F.col("content").alias("hub"), F.col("codes").alias("hub_codes"))
-    both = pairs.join(codes, "content").join(hubs, "hub")
-    return both.select("content", "hub", similar("codes", "hub_codes").alias("similar")).where("similar")
+    return dealt.groupBy("a", "b").cogroup(texts.groupBy("first", "second")).applyInArrow(compare, "content bigint, hub bigint")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
