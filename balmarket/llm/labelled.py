@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Training rows of each label value, and the characters up to which a text is used for training.
-ROWS_PER_VALUE, MOST_CHARS = 3000, 8000
+# Training rows of each label value.
+ROWS_PER_VALUE = 3000
 
 
 def held_out(id: str) -> Column:
@@ -20,20 +20,19 @@ def training_texts(
     label: str = "toxic",
     values: tuple[int, ...] = (0, 1),
     rows: int = ROWS_PER_VALUE,
-    most_chars: int = MOST_CHARS,
 ) -> list[tuple[str, int]]:
     """(text, label) of at most ``rows`` labelled texts for each of ``values``, none of them held out.
 
-    The rows are drawn by a hash of their id. Texts longer than ``most_chars``
-    train nothing, which bounds what reaches the driver; null ids, labels and
-    texts are skipped. Repeated rows are drawn once.
+    The rows are drawn by a hash of their id, and their whole texts reach the
+    driver, so ``rows`` bounds its memory. Null ids, labels and texts are
+    skipped. Repeated rows are drawn once.
     """
     known = labels.where(~held_out(id)).select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
     drawn = [known.where(F.col("label") == v).distinct().orderBy(F.xxhash64("id"), "id").limit(rows) for v in values]
     sample = drawn[0]
     for other in drawn[1:]:
         sample = sample.unionByName(other)
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.length("text") <= most_chars)
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
     found = texts.join(F.broadcast(sample), "id").select("text", "label")
     # Repeated ids may match more rows than were drawn.
     found = found.limit(rows * len(values)).collect()

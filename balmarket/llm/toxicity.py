@@ -2,10 +2,11 @@
 
 A lexicon turns words into symbols: insult, slur, threat, target, negation, report.
 A slur is a word that only insults where a text has several of them.
-Four transducers then read each clause in turn and mark an insult or threat as
-aimed at someone, negated, or reported from someone else. What comes out is
-weighted, so a text is judged by its matched clauses and not by single words.
-The lexicon's insults and all weights are learned from labelled texts.
+Transducers then read each clause in turn and mark an insult or threat as aimed
+at someone, who may be named before or after it, negated, or reported from
+someone else. What comes out is weighted. A single word is never enough: an
+insult or threat must be aimed, or a text must hold several. The lexicon's
+insults and all weights are learned from labelled texts, within these limits.
 """
 
 import re
@@ -28,8 +29,8 @@ REPORTS = "said says called wrote quote allegedly sagte schrieb dit écrit dijo
 # Clauses end at these characters; everything else but words is blank.
 CLAUSE_END = re.compile(rb"[.!?;:\n]+")
 
-# Prefix lengths in bytes at which the lexicon may hold a stem. Longer words are known by their first eight bytes.
-STEMS = (4, 5, 6, 8)
+# Prefix lengths in bytes at which the lexicon may hold a stem; short ones would also begin unrelated words.
+STEMS = (6, 8)
 
 # A learned stem needs at least so many toxic training texts that no other stem explains, and so small a share of
 # clean ones. It needs more where so many stems are tried that one of them may be in toxic texts only by chance.
@@ -52,9 +53,12 @@ OUTCOMES = [
 ]
 # Before any data: log-odds of a clean text, and of each outcome by its marks.
 PRIOR_BASE = -4.0
-PRIOR = {"I": 5.0, "S": 1.0, "T": 1.5, "aimed": 1.5, "negated": -1.5, "reported": -1.0}
+PRIOR = {"I": 3.0, "S": 1.0, "T": 2.0, "aimed": 2.5, "negated": -2.5, "reported": -2.5}
 PRIOR_WEIGHTS = np.array([sum(PRIOR[part] for part in o.split("+")) for o in OUTCOMES] + [PRIOR_BASE])
 PREDICTED_FROM = 0.3
+# What one outcome may add at most to the base: less than a prediction needs, unless it is aimed, meant and said here.
+ALONE = np.log(PREDICTED_FROM / (1 - PREDICTED_FROM)) - 0.2
+DECISIVE = np.array([o in ("I+aimed", "T+aimed") for o in OUTCOMES])
 
 
 class Marker:
@@ -98,8 +102,25 @@ class Grammar:
         return found
 
 
-def grammar() -> Grammar:
-    return Grammar(Marker("P", "aimed"), Marker("N", "negated"), Marker("R", "reported"))
+class Clauses:
+    """The whole grammar: one machine reads a clause from its end, for targets that follow, the other from its start."""
+
+    def __init__(self):
+        self.back = Grammar(Marker("P", "aimed"))
+        self.forth = Grammar(Marker("P", "aimed"), Marker("N", "negated"), Marker("R", "reported"))
+
+    def read(self, clause: list[str]) -> list[str]:
+        """The marked insults, slurs and threats of a clause, given as symbols."""
+        followed = self.back.read(clause[::-1])[::-1]
+        found = []
+        for after, before in zip(followed, self.forth.read(clause)):
+            aimed = "+aimed" in after and "+aimed" not in before
+            found.append(before[0] + "+aimed" + before[1:] if aimed else before)
+        return found
+
+
+def grammar() -> Clauses:
+    return Clauses()
 
 
 def stem_codes(tokens: list[bytes]) -> np.ndarray:
@@ -150,7 +171,7 @@ def worst_stretch(places: list[int], slurs: list[str], weights: np.ndarray) -> C
     return Counter({OUTCOMES[k]: int(n) for k, n in zip(kinds, worst) if n})
 
 
-def outcomes(texts: list[bytes], lexicon: Lexicon, machine: Grammar, weights: np.ndarray = PRIOR_WEIGHTS) -> list[Counter]:
+def outcomes(texts: list[bytes], lexicon: Lexicon, machine: Clauses, weights: np.ndarray = PRIOR_WEIGHTS) -> list[Counter]:
     """For each text, how often every marked insult or threat occurs in its clauses, and every marked slur in its worst stretch."""
     tokens = [words(t) for t in texts]
     ends = np.cumsum([len(own) for own in tokens])
@@ -228,7 +249,14 @@ def learn_weights(x: np.ndarray, toxic: np.ndarray, steps: int = 400, pull: floa
         weights = weights + np.clip(change, -1, 1)
         if np.abs(change).max() < 1e-6:
             break
-    return weights
+    return bounded(weights)
+
+
+def bounded(weights: np.ndarray) -> np.ndarray:
+    """The weights with those of outcomes that must not decide alone cut back, and decisive ones raised to do so."""
+    least = ALONE - weights[-1]
+    own = np.where(DECISIVE, np.maximum(weights[:-1], least + 0.7), np.minimum(weights[:-1], least))
+    return np.append(own, weights[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str) -> tuple[dict, np.ndarray]:

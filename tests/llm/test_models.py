@@ -1,5 +1,6 @@
 """Toxicity, quality votes, graded quality, preferences, near copies and encoding. All texts are made up."""
 
+import math
 import os
 import random
 import re
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from balmarket.llm import bpe, graded_quality, near_duplicates, preferences, quality_votes, toxicity
 from balmarket.llm.components import connected_components
-from balmarket.llm.labelled import held_out
+from balmarket.llm.labelled import held_out, training_texts
 from balmarket.llm.text import words
 
 
@@ -41,6 +42,27 @@ def test_toxicity_grammar_marks_clauses():
     assert [dict(f) for f in found] == [{"I+aimed": 1}, {"I+aimed+negated": 1}, {"I": 1}, {}, {}]
 
 
+def test_single_words_do_not_decide(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    stems, weights = toxicity.train(docs, labels, "doc_id", "text", "toxic")
+    harmless = [
+        b"take out the trash", b"the loser paid the bill", b"he is not stupid", b"the file path is wrong",
+        b"She wrote that he called him a moron", b"a pathology report", b"he never said you are stupid",
+    ]
+    toxic = [b"I will kill you", b"you are a moron", b"We will hurt you badly", b"you pathetic idiot"]
+    found = toxicity.outcomes(harmless + toxic, toxicity.Lexicon(stems), toxicity.grammar(), weights)
+    odds = toxicity.outcome_matrix(found) @ weights[:-1] + weights[-1]
+    limit = math.log(toxicity.PREDICTED_FROM / (1 - toxicity.PREDICTED_FROM))
+    assert (odds > limit).tolist() == [False] * len(harmless) + [True] * len(toxic)
+
+
+def test_long_texts_take_part_in_training(spark):
+    docs = table(spark, ["word " * 20_000, "short", None])
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1)], "doc_id bigint, toxic int")
+    assert {len(text) for text, _ in training_texts(docs, labels)} == {100_000, 5}
+
+
 def test_slurs_of_one_passage_count_alike_in_a_long_text():
     lexicon = toxicity.Lexicon({("S", 8): toxicity.stem_codes([b"blorbish"]).tolist()})
     passage, rest = b"you blorbish " * 30, b"calm words " * 5000
