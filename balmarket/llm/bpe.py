@@ -27,6 +27,9 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A space inside or at the end of a longer run of white space, where no piece need begin.
 INNER_SPACE = re.compile(r"\s \s|\s \Z")
 
+# Bytes of text encoded at a time.
+CHUNK_BYTES = 2 << 20
+
 # Distinct pieces, and words after a space, whose ids a task remembers.
 REMEMBERED = 300_000
 
@@ -159,20 +162,26 @@ class Encoder:
         """Ids of texts in which special tokens count as ordinary text."""
         if len(self.pieces) + len(self.spaced) > REMEMBERED:
             self.pieces, self.spaced = {}, {}
-        # Each text as the pieces of its start, then either its words after a space or more pieces.
-        cut = []
+        # A text is the pieces of its start, then either its words after a space or more pieces.
+        new: set[str] = set()
+        starts = []
         for text in texts:
             if INNER_SPACE.search(text):
-                cut.append((PIECE.findall(text), []))
+                starts.append(PIECE.findall(text))
             else:
                 first, *rest = text.split(" ")
-                cut.append((PIECE.findall(first), rest))
-        new = {word for _, rest in cut for word in rest}.difference(self.spaced)
+                starts.append(PIECE.findall(first))
+                new.update(set(rest).difference(self.spaced))
         spaced = {word: PIECE.findall(f" {word}") for word in new}
-        self._learn({piece for own in spaced.values() for piece in own}.union(*(first for first, _ in cut)))
+        self._learn({piece for own in spaced.values() for piece in own}.union(*starts))
         ids = self.pieces.__getitem__
         self.spaced.update((word, b"".join(map(ids, own))) for word, own in spaced.items())
-        return [b"".join(map(ids, first)) + b"".join(map(self.spaced.__getitem__, rest)) for first, rest in cut]
+        # Texts are split once more, as the words of all at once would take many times their room.
+        return [
+            b"".join(map(ids, first))
+            + (b"" if INNER_SPACE.search(text) else b"".join(map(self.spaced.__getitem__, text.split(" ")[1:])))
+            for text, first in zip(texts, starts)
+        ]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         special = self.vocabulary.special
@@ -219,7 +228,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", into: str
 
         return encode
 
-    return docs.withColumn(into, per_text("ids array<int>", start)(text)["ids"])
+    return docs.withColumn(into, per_text("ids array<int>", start, CHUNK_BYTES)(text)["ids"])
 
 
 def decode_tokens(docs: DataFrame, definition: str, tokens: str = "tokens", into: str = "text") -> DataFrame:
@@ -250,7 +259,7 @@ def encoding_digests(docs: DataFrame, definition: str, text: str = "text", into:
         return digest
 
     schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return docs.withColumn(into, per_text(schema, start)(text))
+    return docs.withColumn(into, per_text(schema, start, CHUNK_BYTES)(text))
 
 
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:

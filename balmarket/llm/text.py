@@ -25,12 +25,12 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(FOLD).split()
 
 
-def chunks(column: pa.Array) -> Iterator[list[bytes]]:
-    """The column's texts in order, in lists of about ``CHUNK_BYTES``; a longer text comes alone."""
+def chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """The column's texts in order, in lists of about ``most`` bytes; a longer text comes alone."""
     raw = column.cast(pa.binary())
     start = size = 0
     for i, n in enumerate(pc.fill_null(pc.binary_length(raw), 0).to_pylist()):
-        if i > start and size + n > CHUNK_BYTES:
+        if i > start and size + n > most:
             yield [t or b"" for t in raw.slice(start, i - start).to_pylist()]
             start, size = i, 0
         size += n
@@ -38,11 +38,12 @@ def chunks(column: pa.Array) -> Iterator[list[bytes]]:
         yield [t or b"" for t in raw.slice(start).to_pylist()]
 
 
-def per_text(schema: str, start: Callable[[], Callable[[list[bytes]], dict]]):
+def per_text(schema: str, start: Callable[[], Callable[[list[bytes]], dict]], most: int = CHUNK_BYTES):
     """A column function from texts to a struct of ``schema``.
 
     ``start`` runs once per task; what it returns is called with a list of
-    texts and gives, for every field of the schema, the values in that order.
+    texts, of about ``most`` bytes, and gives, for every field of the schema,
+    the values in that order.
     """
     kind = to_arrow_type(StructType.fromDDL(schema))
 
@@ -50,7 +51,7 @@ def per_text(schema: str, start: Callable[[], Callable[[list[bytes]], dict]]):
         work = start()
         for batch in batches:
             parts = [pa.array([], kind)]
-            for texts in chunks(batch):
+            for texts in chunks(batch, most):
                 found = work(texts)
                 columns = [pa.array(found[field.name], field.type) for field in kind]
                 parts.append(pa.StructArray.from_arrays(columns, fields=list(kind)))
