@@ -37,6 +37,9 @@ STEMS = (6, 8)
 LEAST_TEXTS, MOST_CLEAN, MOST_BY_CHANCE = 3, 0.1, 0.05
 MOST_STEMS = 2000
 
+# Training texts of each label; their words are held on the driver while it learns.
+TRAINING_ROWS = 1500
+
 # What each symbol learned from labels needs in a text: so many words of one stem.
 LEARNED = {"I": 1, "S": 3}
 MARKED = "IST"
@@ -261,7 +264,7 @@ def bounded(weights: np.ndarray) -> np.ndarray:
 
 def train(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str) -> tuple[dict, np.ndarray]:
     """Learns stems and weights from a bounded sample of labelled texts (see ``training_texts``)."""
-    sample = training_texts(docs, labels, id=id, text=text, label=label)
+    sample = training_texts(docs, labels, id=id, text=text, label=label, rows=TRAINING_ROWS)
     texts, toxic = [t.encode() for t, _ in sample], np.array([y > 0 for _, y in sample], bool)
     stems = learn_stems([np.sort(stem_codes(words(t))) for t in texts], toxic)
     found = outcomes(texts, Lexicon(stems), grammar())
