@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balmarket.llm.labelled import training_texts
+from balmarket.llm.labelled import fitted
 from balmarket.llm.text import per_text, words
 from balmarket.llm.toxicity import cut, stem_codes
 from balmarket.sources.tables import read_table
@@ -114,22 +114,24 @@ def chances(strength: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(strength[:, None] - thresholds[None, :], -50, 50)))
 
 
+def train(sample: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """(weights, thresholds) for rated texts; without any, all texts get the same grade."""
+    if not sample:
+        return np.zeros(SLOTS), np.arange(len(GRADES) - 1, dtype=float)
+    return learn(hashed_features([t.encode() for t, _ in sample]), np.array([g for _, g in sample]))
+
+
 def grade_texts(
     docs: DataFrame, ratings: DataFrame, id: str = "doc_id", text: str = "text", grade: str = "grade",
     into: str = "quality",
 ) -> DataFrame:
     """Adds to every row a struct of ``expected_grade`` and ``tail``, the chance to exceed the lowest grade.
 
-    Learns from a bounded sample of rated texts (see ``training_texts``). Null
+    Learns from a bounded sample of rated texts (see ``fitted``). Null
     and empty texts get the thresholds' own chances; without any rated text all
     rows get the same.
     """
-    sample = training_texts(docs, ratings, id=id, text=text, label=grade, values=GRADES, rows=ROWS_PER_GRADE)
-    x = hashed_features([t.encode() for t, _ in sample])
-    if sample:
-        weights, thresholds = learn(x, np.array([g for _, g in sample]))
-    else:
-        weights, thresholds = np.zeros(SLOTS), np.arange(len(GRADES) - 1, dtype=float)
+    weights, thresholds = fitted(train, docs, ratings, id=id, text=text, label=grade, values=GRADES, rows=ROWS_PER_GRADE)
 
     def start():
         def score(texts: list[bytes]) -> dict:

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balmarket.llm.labelled import held_out, training_texts
+from balmarket.llm.labelled import fitted, held_out
 from balmarket.llm.text import FOLD, per_text, spare_name, words
 from balmarket.sources.tables import read_table
 
@@ -262,9 +262,8 @@ def bounded(weights: np.ndarray) -> np.ndarray:
     return np.append(own, weights[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str) -> tuple[dict, np.ndarray]:
-    """Learns stems and weights from a bounded sample of labelled texts (see ``training_texts``)."""
-    sample = training_texts(docs, labels, id=id, text=text, label=label, rows=TRAINING_ROWS)
+def train(sample: list[tuple[str, int]]) -> tuple[dict, np.ndarray]:
+    """Learns stems and weights from labelled texts."""
     texts, toxic = [t.encode() for t, _ in sample], np.array([y > 0 for _, y in sample], bool)
     stems = learn_stems([np.sort(stem_codes(words(t))) for t in texts], toxic)
     found = outcomes(texts, Lexicon(stems), grammar())
@@ -277,10 +276,11 @@ def score_toxicity(
 ) -> DataFrame:
     """Adds ``into``, from 0 to 1, to every row; only the text enters a score.
 
-    Null and empty texts score as texts without any matched clause. Without
-    labelled texts the fixed word lists and prior weights decide.
+    Learns from a bounded sample of labelled texts (see ``fitted``). Null and
+    empty texts score as texts without any matched clause. Without labelled
+    texts the fixed word lists and prior weights decide.
     """
-    stems, weights = train(docs, labels, id, text, label)
+    stems, weights = fitted(train, docs, labels, id=id, text=text, label=label, rows=TRAINING_ROWS)
 
     def start():
         lexicon, machine = Lexicon(stems), grammar()

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from balmarket.llm import bpe, graded_quality, near_duplicates, preferences, quality_votes, toxicity
 from balmarket.llm.components import connected_components
-from balmarket.llm.labelled import held_out, training_texts
+from balmarket.llm.labelled import fitted, held_out
 from balmarket.llm.text import words
 
 
@@ -45,7 +45,7 @@ def test_toxicity_grammar_marks_clauses():
 def test_single_words_do_not_decide(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    stems, weights = toxicity.train(docs, labels, "doc_id", "text", "toxic")
+    stems, weights = fitted(toxicity.train, docs, labels, rows=toxicity.TRAINING_ROWS)
     harmless = [
         b"take out the trash", b"the loser paid the bill", b"he is not stupid", b"the file path is wrong",
         b"She wrote that he called him a moron", b"a pathology report", b"he never said you are stupid",
@@ -60,7 +60,7 @@ def test_single_words_do_not_decide(spark, data_dir):
 def test_long_texts_take_part_in_training(spark):
     docs = table(spark, ["word " * 20_000, "short", None])
     labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1)], "doc_id bigint, toxic int")
-    assert {len(text) for text, _ in training_texts(docs, labels)} == {100_000, 5}
+    assert fitted(lambda sample: {len(text) for text, _ in sample}, docs, labels) == {100_000, 5}
 
 
 def test_slurs_of_one_passage_count_alike_in_a_long_text():
