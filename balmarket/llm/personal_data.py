@@ -3,7 +3,8 @@
 The rules find e-mail addresses, IP addresses, card numbers and phone numbers
 of the usual form. A conditional random field over word shapes adds what the
 rules miss, such as keys and numbers written otherwise. It looks at words with
-a digit or an @; a span holds no others.
+a digit or an @, at words given as a password or key, and at addresses spelled
+out with "at" and "dot".
 """
 
 import re
@@ -20,7 +21,10 @@ from balmarket.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone", "secret")
 RULED = KINDS[:4]
 
-EVIDENCE = re.compile(rb"[0-9@]")
+# What comes before a password or key, and an address in words.
+CUE = r"(?i:pass(?:word|wd|phrase)|secret|token|key)[\"']?\s?[:=]\s?[\"']?"
+SPELLED = r"(?<!\S)\S++ [(\[]?at[)\]]? \S++(?: [(\[]?dot[)\]]? \S++)++"
+EVIDENCE = re.compile(f"[0-9@]|{CUE}|[ (\\[]dot[ )\\]]".encode())
 # Everything that can stand before an @, and a domain after it.
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -30,8 +34,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]+")
 
-# A word with a digit or an @, and what surrounds its core.
-WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+# Words end at blanks and at what parts the fields of code and data. Some hold a digit or an @.
+INSIDE = r"[^\s\"'{}<>,;=&|]"
+WORD = re.compile(f"{INSIDE}++")
+MARKED = re.compile(f"(?<!{INSIDE})(?:(?![0-9@]){INSIDE})*+[0-9@]{INSIDE}*+")
+CUED, IN_WORDS = re.compile(f"{CUE}({INSIDE}++)"), re.compile(SPELLED)
+# What surrounds a word's core.
 EDGE = "\"'<>()[]{}.,;:!?#*$%&|"
 
 Span = tuple[int, int, str]
@@ -74,10 +82,13 @@ def ruled_spans(text: str) -> list[Span]:
 
 
 def shape(word: str) -> str:
-    """The word with runs of letters as x, of digits as 0, and of hexadecimal characters that mix both as h."""
+    """The word with runs of letters as x, of digits as 0, and of hexadecimal characters that mix both as h.
+
+    What repeats at once is given once, so long words have short shapes too.
+    """
     if len(word) >= 16 and re.fullmatch(r"[0-9a-fA-F]+", word) and not word.isdigit():
         return "h"
-    return re.sub(r"[0-9]+", "0", re.sub(r"[^\W\d_]+", "x", word))[:12]
+    return re.sub(r"(..)\1+", r"\1", re.sub(r"[0-9]+", "0", re.sub(r"[^\W\d_]+", "x", word)))
 
 
 def features(word: str, before: list[str]) -> list[str]:
@@ -88,18 +99,21 @@ def features(word: str, before: list[str]) -> list[str]:
         f"plus={core[:1] == '+'}", f"at={'@' in core[1:-1]}", f"dots={min(core.count('.'), 4)}",
         f"mixed={digits > 0 and any(c.isalpha() for c in core) and len(core) >= 12}",
     ]
+    if core.isalpha():
+        found += [f"letters={min(len(core), 18) // 6}", f"joins={core.lower() in ('at', 'dot')}"]
     return found + [f"before={w.strip(EDGE).lower()}" for w in before if w.strip(EDGE)]
 
 
 def sequences(text: str) -> list[list[tuple[int, int, list[str]]]]:
-    """Runs of neighbouring words with evidence: (start, end, features) of each word."""
+    """Runs of neighbouring words that may be personal data: (start, end, features) of each word."""
+    places = {match.span() for match in MARKED.finditer(text)} | {match.span(1) for match in CUED.finditer(text)}
+    for match in IN_WORDS.finditer(text):
+        places.update(word.span() for word in WORD.finditer(text, *match.span()))
     runs: list[list[tuple[int, int, list[str]]]] = []
-    for match in WORD.finditer(text):
-        start, end = match.span()
-        joined = runs and start - runs[-1][-1][1] == 1
-        before = text[max(0, start - 40) : start].split()[-2:]
-        word = (start, end, features(match[0][:200], before))
-        if joined:
+    for start, end in sorted(places):
+        before = WORD.findall(text, max(0, start - 40), start)[-2:]
+        word = (start, end, features(text[start:end], before))
+        if runs and start - runs[-1][-1][1] == 1:
             runs[-1].append(word)
         else:
             runs.append([word])

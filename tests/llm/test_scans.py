@@ -146,6 +146,18 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked == ['é mail <EMAIL>, token = "<SECRET>"', "call <PHONE> now", *texts[2:]]
 
 
+def test_personal_data_in_long_words_and_in_letters_alone():
+    # Secrets and addresses made up for the test.
+    key = "7c4a8d09ca3762af61e59520943dc26494f8941b"
+    record = '{"rows":[' + ",".join(f'"cell{i}"' for i in range(100)) + f'],"token":"{key}"' + "}"
+    texts = [record, "the password: bluemountainsky works", "ask sam at shop dot example", "password: none", "look at the map"]
+    found = personal_data.all_spans([t.encode() for t in texts], personal_data.train())
+    assert [[(kind, text[a:b]) for a, b, kind in spans] for text, _, spans in found[:3]] == [
+        [("secret", key)], [("secret", "bluemountainsky")], [("email", "sam at shop dot example")],
+    ]
+    assert [spans for _, _, spans in found[3:]] == [[], []]
+
+
 def benchmark_hits(text, items, window=10):
     own, hit, names = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)})), set(), set()
     for name, item in items:
