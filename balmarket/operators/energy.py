@@ -40,6 +40,17 @@ UP_PRICE_SQL = "coalesce(ns_up, gen_up, load_up)"
 DOWN_PRICE_SQL = "coalesce(ns_down, gen_down, load_down)"
 
 
+def energy_prices_sql() -> str:
+    """SQL: an eligible row's up and down price, each with the measure it belongs to."""
+    pairs = [
+        f"named_struct('measure', CASE etype "
+        + " ".join(f"WHEN '{typ}' THEN '{name}'" for name, (typ, s) in _MEASURE_RULES.items() if s == side)
+        + f" END, 'price', {side})"
+        for side in ("up", "down")
+    ]
+    return f"array({', '.join(pairs)})"
+
+
 def up_price() -> Column:
     """NotSpecified, else Generation, else Load up price."""
     return F.expr(UP_PRICE_SQL)
@@ -71,6 +82,7 @@ def eligible_energy(raw: DataFrame, profile: str = rules.STRICT) -> DataFrame:
         f"{energy_type_sql(profile)} AS etype",
         f"{UP_PRICE_SQL} AS up",
         f"{DOWN_PRICE_SQL} AS down",
+        "update_time",
     )
 
 
@@ -123,11 +135,12 @@ def energy_partials_by_profile(
 
 
 def hourly_from_energy_partials(
-    partials: DataFrame, keys: tuple[str, ...], scope: tuple[str, ...] = ()
+    partials: DataFrame, keys: tuple[str, ...], scope: tuple[str, ...] = (), zero_fill: bool = True
 ) -> DataFrame:
     """Rejected files out, partials merged, priced hours kept, empty measures 0.
 
     ``scope`` (for example ``("profile",)``) keeps several rule sets apart.
+    Without ``zero_fill``, empty measures stay NULL.
     """
     kept = drop_rejected_files(partials, scope)
     keys = scope + keys
@@ -141,7 +154,7 @@ def hourly_from_energy_partials(
         .select(
             *keys,
             F.col("hour").alias("isp_utc"),
-            *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in ENERGY_MEASURES],
+            *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) if zero_fill else F.col(m) for m in ENERGY_MEASURES],
         )
     )
 
@@ -152,15 +165,17 @@ def energy_hourly(
     end_month: str | None = None,
     profile: str = rules.STRICT,
     bounds: tuple[str, str] | None = None,
+    zero_fill: bool = True,
 ) -> DataFrame:
     """Hourly mean activated energy prices per country under ``profile``.
 
-    ``bounds`` optionally replaces the months by raw half-open times.
+    ``bounds`` optionally replaces the months by raw half-open times. Without
+    ``zero_fill``, measures without a price are NULL instead of 0.
     """
     if bounds is None:
         bounds = month_bounds(start_month, end_month)
     return hourly_from_energy_partials(
-        energy_partials(raw, bounds, profile), ("country",)
+        energy_partials(raw, bounds, profile), ("country",), zero_fill=zero_fill
     )
 
 

@@ -41,6 +41,15 @@ _MEASURE_RULES = {
 }
 
 
+def reserve_measure_sql() -> str:
+    """SQL: the measure an eligible row's price belongs to; NULL for aFRR and mFRR without a direction."""
+    arms = [
+        f"WHEN rtype = '{typ}'" + (f" AND dir = '{direction}'" if direction else "") + f" THEN '{name}'"
+        for name, (typ, direction) in _MEASURE_RULES.items()
+    ]
+    return f"(CASE {' '.join(arms)} END)"
+
+
 def eligible_reserves(raw: DataFrame) -> DataFrame:
     """Eligible landed reserve rows with ``country``, ``rtype``, ``dir`` and ``adj_price``.
 
@@ -68,6 +77,7 @@ def eligible_reserves(raw: DataFrame) -> DataFrame:
         f"{normalize_direction_sql('direction')} AS dir",
         "price",
         f"price * {resolution_multiplier_sql('resolution_code')} AS adj_price",
+        "update_time",
     )
 
 

@@ -3,7 +3,7 @@ a folder of raw line tables that returns a DataFrame."""
 
 from __future__ import annotations
 
-from balmarket.plans import coverage, diagnostics, exports, files, landing, markets, report_job, reports
+from balmarket.plans import coverage, diagnostics, exports, files, landing, markets, prices, report_job, reports
 
 JOBS = {
     "reserves_hourly": reports.reserves_hourly,
@@ -67,6 +67,11 @@ JOBS = {
     "monthly_price_statistics": markets.monthly_price_statistics,
     "unreported_areas": markets.unreported_areas,
     "energy_line_preview": markets.energy_line_preview,
+    "next_day_price_forecast": prices.next_day_price_forecast,
+    "price_coupling": prices.price_coupling,
+    "price_outlier_impact": prices.price_outlier_impact,
+    "published_price_history": prices.published_price_history,
+    "unpriced_block_hours": prices.unpriced_block_hours,
 }
 
 # Jobs whose first two parameters after the folder are a month range.
