@@ -8,6 +8,7 @@ counts but those whose words a better match at the same place has too.
 """
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from typing import NamedTuple
 
@@ -101,14 +102,25 @@ class TemplateIndex:
 
     def places(self, tokens: list[bytes]) -> list[Match]:
         """The matches within stretches of the text that no better match explains."""
-        possible, found = self.matches(tokens), []
-        for (label, wording, need), reach in zip(self.templates, self.reach):
-            if label in possible:
-                found += stretches(tokens, label, wording, need, reach)
-        return [
-            own for own in found
-            if not any(own[:3] < m[:3] and own.words <= m.words and own.start <= m.last and m.start <= own.last for m in found)
+        possible = self.matches(tokens)
+        found = [
+            stretches(tokens, label, wording, need, reach)
+            for (label, wording, need), reach in zip(self.templates, self.reach) if label in possible
         ]
+        return [own for matches in found for own in matches if not any(explained(own, others) for others in found)]
+
+
+def explained(own: Match, others: list[Match]) -> bool:
+    """Whether a better one of a template's matches has the same words at the same place.
+
+    A template's matches never overlap and stand in order, so only those at the place are read.
+    """
+    for i in range(bisect_left(others, own.start, key=lambda m: m.last), len(others)):
+        if others[i].start > own.last:
+            return False
+        if own[:3] < others[i][:3] and own.words <= others[i].words:
+            return True
+    return False
 
 
 def stretches(tokens: list[bytes], label: str, wording: frozenset[bytes], need: int, reach: int) -> list[Match]:

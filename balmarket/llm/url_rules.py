@@ -5,6 +5,8 @@ address's path starts with the rule's. The longest fitting rule decides; an
 address that no rule fits gets the default verdict.
 """
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,46 +21,39 @@ RULES = {
 }
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Rules sent to the tasks at a time; a longer list is matched block by block.
-BLOCK_RULES = 100_000
-
 
 class Trie:
     """Host labels from the last to the first, then path segments from the first to the last.
 
     The last piece of a rule's path need not end at a slash, so it is kept at
-    its node as a prefix of the next segment.
+    its node as a prefix of the next segment. Nodes are numbers and 0 is the
+    root, so that even a very deep trie can be sent.
     """
 
-    def __init__(self, rules: list[str]):
-        self.root: dict = {}
+    def __init__(self, rules: Iterable[str]):
+        self.steps: dict[tuple[int, str, str], int] = {}
+        self.ends: dict[int, dict[str, str]] = {}
         for rule in rules:
             host, slash, path = rule.partition("/")
-            node = self.root
-            for label in reversed(host.split(".")):
-                node = node.setdefault(("host", label), {})
             *segments, last = f"{slash}{path}".split("/")
-            for segment in segments:
-                node = node.setdefault(("path", segment), {})
-            node.setdefault("ends", {})[last] = rule
-
-    @staticmethod
-    def _ends(node: dict, segment: str) -> list[str]:
-        return [rule for last, rule in node.get("ends", {}).items() if segment.startswith(last)]
+            node = 0
+            for step in [("host", label) for label in reversed(host.split("."))] + [("path", s) for s in segments]:
+                node = self.steps.setdefault((node, *step), len(self.steps) + 1)
+            self.ends.setdefault(node, {})[last] = rule
 
     def longest(self, host: str, path: str) -> str | None:
         """The longest rule that fits; of equally long ones the one with the longer host."""
         fitting: list[str] = []
-        hosts, node = [], self.root
+        hosts, node = [], 0
         for label in reversed(host.split(".")):
-            node = node.get(("host", label))
+            node = self.steps.get((node, "host", label))
             if node is None:
                 break
             hosts.append(node)
         for node in hosts:
             for segment in path.split("/"):
-                fitting += self._ends(node, segment)
-                node = node.get(("path", segment))
+                fitting += [rule for last, rule in self.ends.get(node, {}).items() if segment.startswith(last)]
+                node = self.steps.get((node, "path", segment))
                 if node is None:
                     break
         return max(fitting, key=lambda rule: (len(rule), rule.find("/")), default=None)
@@ -72,41 +67,26 @@ def url_parts(url: str) -> tuple[F.Column, F.Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _matcher(rules: dict[str, str]):
-    """Column function: the longest fitting rule with its length, its host's length and its verdict."""
-    kind = "struct<length int, host int, rule string, verdict string>"
-
-    def match(host: pa.Array, path: pa.Array) -> pa.Array:
-        trie = Trie(list(rules))
-        found = [trie.longest(h, p) for h, p in zip(host.to_pylist(), path.to_pylist())]
-        rows = [r and {"length": len(r), "host": r.find("/"), "rule": r, "verdict": rules[r]} for r in found]
-        types = {"length": pa.int32(), "host": pa.int32(), "rule": pa.string(), "verdict": pa.string()}
-        return pa.array(rows, pa.struct(list(types.items())))
-
-    return F.arrow_udf(match, kind).asNondeterministic()
-
-
-def judge_urls(
-    pages: DataFrame,
-    rules: dict[str, str],
-    url: str = "url",
-    default: str = "allow",
-    block_rules: int = BLOCK_RULES,
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", default: str = "allow") -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict``; columns of those names are replaced.
 
     Every row is judged on its own, so repeated rows and null or malformed
     addresses stay, the latter with an empty host and the default verdict.
+    The trie is built once and sent to every executor; it is no larger than
+    the rules, which the caller holds in memory already.
     """
+    sent = pages.sparkSession.sparkContext.broadcast((Trie(rules), rules))
+
+    def judge(host: pa.Array, path: pa.Array) -> pa.Array:
+        trie, verdicts = sent.value
+        found = [trie.longest(h, p) for h, p in zip(host.to_pylist(), path.to_pylist())]
+        verdict = pa.array([verdicts.get(rule, default) for rule in found], pa.string())
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), verdict], ["rule", "verdict"])
+
     host, path = url_parts(url)
-    names = list(rules) or [""]
-    blocks = [{r: rules[r] for r in names[at : at + block_rules] if r} for at in range(0, len(names), block_rules)]
     judged = pages.withColumns({"host": host, "path": path})
-    found = [_matcher(block)("host", "path") for block in blocks]
-    judged = judged.withColumn("rule", F.greatest(*found) if len(found) > 1 else found[0])
-    return judged.withColumns(
-        {"verdict": F.coalesce("rule.verdict", F.lit(default)), "rule": F.col("rule.rule")}
-    )
+    judged = judged.withColumn("rule", F.arrow_udf(judge, "struct<rule string, verdict string>").asNondeterministic()("host", "path"))
+    return judged.withColumns({"verdict": F.col("rule.verdict"), "rule": F.col("rule.rule")})
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,10 +32,9 @@ def table(spark, texts):
         (None, "", "", None, "allow"),
     ],
 )
-@pytest.mark.parametrize("block_rules", [1, 100])
-def test_url_verdicts(spark, url, host, path, rule, verdict, block_rules):
+def test_url_verdicts(spark, url, host, path, rule, verdict):
     pages = spark.createDataFrame([(1, url, "other")], "page_id int, url string, rule string")
-    found = url_rules.judge_urls(pages, url_rules.RULES, block_rules=block_rules).first()
+    found = url_rules.judge_urls(pages, url_rules.RULES).first()
     assert (found.host, found.path, found.rule, found.verdict) == (host, path, rule, verdict)
 
 
@@ -46,6 +45,53 @@ def test_url_rule_that_ends_inside_a_segment():
     assert trie.longest("a.com", "/de") is None
 
 
+def test_url_rules_against_every_rule_in_turn(spark):
+    rng = random.Random(3)
+
+    def host():
+        return ".".join(rng.choices("ab", k=rng.randint(1, 4)))
+
+    def path():
+        return "".join(rng.choices("/xy", k=rng.randint(0, 5)))
+
+    rules = {f"{host()}/{path()}": rng.choice(["allow", "block"]) for _ in range(40)}
+    urls = [f"http://{host()}/{path()}" for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = url_rules.judge_urls(pages, rules, default="none").collect()
+    assert len(found) == len(urls) and sum(r.rule is not None for r in found) > 50
+    for row in found:
+        fitting = [
+            rule for rule in rules for h, _, p in [rule.partition("/")]
+            if f".{row.host}".endswith(f".{h}") and row.path.startswith(f"/{p}")
+        ]
+        best = max(fitting, key=lambda rule: (len(rule), rule.find("/")), default=None)
+        assert (row.rule, row.verdict) == (best, rules.get(best, "none"))
+    assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
+    assert {r.verdict for r in url_rules.judge_urls(pages, {}).collect()} == {"allow"}
+
+
+def test_overlapping_licenses_are_compared_as_if_all_were():
+    rng = random.Random(4)
+    known = sorted({w for _, wording in license_scan.TEMPLATES for w in license_scan.words(wording.encode())})
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES, {}, license_scan.THRESHOLD)
+    dropped = 0
+    for _ in range(30):
+        tokens = []
+        for _, wording in rng.choices(license_scan.TEMPLATES, k=12):
+            tokens += license_scan.words(wording.encode()) + rng.choices(known, k=rng.randint(0, 3)) + [b"x"] * rng.randint(0, 9)
+        every = [
+            m for (label, wording, need), reach in zip(index.templates, index.reach)
+            for m in license_scan.stretches(tokens, label, wording, need, reach)
+        ]
+        kept = [
+            own for own in every
+            if not any(own[:3] < m[:3] and own.words <= m.words and own.start <= m.last and m.start <= own.last for m in every)
+        ]
+        assert index.places(tokens) == kept
+        dropped += len(every) - len(kept)
+    assert dropped
+
+
 def test_licenses(spark):
     texts = [
         "Released under the MIT License. Then released under the mit license again",
