@@ -215,7 +215,10 @@ def read_definition(path: str | None = None) -> str:
 
 
 def encode_texts(docs: DataFrame, definition: str, text: str = "text", into: str = "tokens") -> DataFrame:
-    """Adds every text's token ids as an array of integers; a null or empty text gives an empty one."""
+    """Adds every text's token ids as an array of integers; a null or empty text gives an empty one.
+
+    A column named like ``into`` is replaced, here and in the functions below.
+    """
 
     def start():
         encoder = Encoder(Vocabulary(definition))

@@ -127,7 +127,7 @@ def grade_texts(
 ) -> DataFrame:
     """Adds to every row a struct of ``expected_grade`` and ``tail``, the chance to exceed the lowest grade.
 
-    Learns from a bounded sample of rated texts (see ``fitted``). Null
+    A column named like ``into`` is replaced. Whole texts are read, however long. Learns from a bounded sample of rated texts (see ``fitted``). Null
     and empty texts get the thresholds' own chances; without any rated text all
     rows get the same.
     """

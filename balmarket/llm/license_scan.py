@@ -167,7 +167,7 @@ def scan_licenses(
     templates=TEMPLATES,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Adds the struct ``licenses`` to every row.
+    """Adds the struct ``licenses`` to every row, in place of a column of that name.
 
     Its fields: ``n_words``; ``n_base``, the number of places of a phrase, with
     their least and greatest start in ``first_word`` and ``last_word`` (null

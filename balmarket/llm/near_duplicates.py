@@ -249,7 +249,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     ``class_id`` is the least id of the row's class and ``kept`` marks the row
     that stands for it; of rows with equal id and text all are marked. ``row``
-    is a hash of id and text. Rows without words are classes of their own, and
+    is a hash of id and text. Texts are compared whole, however long. Rows without words are classes of their own, and
     so keep their id.
     """
     prints = fingerprints(docs, id, text).checkpoint()

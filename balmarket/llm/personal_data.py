@@ -194,7 +194,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     """Adds to every row a struct of two span lists: ``base`` by the rules, ``spans`` by rules and model.
 
     A span has its kind and its place in code points, the end exclusive; lists
-    are in order of start, then kind. Null and empty texts have no spans.
+    are in order of start, then kind. Null and empty texts have no spans. A
+    column named like ``into`` is replaced.
     """
     model = train()
 

@@ -278,7 +278,7 @@ def score_toxicity(
 
     Learns from a bounded sample of labelled texts (see ``fitted``). Null and
     empty texts score as texts without any matched clause. Without labelled
-    texts the fixed word lists and prior weights decide.
+    texts the fixed word lists and prior weights decide. A column of that name is replaced.
     """
     stems, weights = fitted(train, docs, labels, id=id, text=text, label=label, rows=TRAINING_ROWS)
 

@@ -139,6 +139,25 @@ def test_preferences_share_their_prompt(spark):
     assert (found[1].chosen, found[1].rejected, found[2].rejected) == ([], [], [])
 
 
+def test_preferences_equal_a_plain_reading(spark):
+    rng, rows, pairs = random.Random(6), [], {}
+    for pair in range(60):
+        shared = [(rng.choice("ua"), rng.choice("xyz")) for _ in range(rng.randint(0, 3))]
+        pairs[pair] = [shared + [(rng.choice("ua"), rng.choice("xy")) for _ in range(rng.randint(1, 3))] for _ in "ab"]
+        rows += [(pair, side == 0, i, *turn) for side in (0, 1) for i, turn in enumerate(pairs[pair][side])]
+    turns = spark.createDataFrame(rows, "pair_id int, chosen boolean, turn int, role string, text string")
+    found = preferences.format_preferences(turns).collect()
+    assert len(found) == len(pairs)
+    for row in found:
+        sides = pairs[row.pair_id]
+        same = 0
+        while same < min(map(len, sides)) and sides[0][same] == sides[1][same]:
+            same += 1
+        written = ["".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in part) for part in (sides[0][:same], sides[0], sides[1])]
+        assert (row.n_shared, row.prompt) == (same, written[0])
+        assert [row.prompt + "".join(p.text for p in side) for side in (row.chosen, row.rejected)] == written[1:]
+
+
 def shingles(text):
     own = words((text or "").encode())
     return {tuple(own[i : i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
