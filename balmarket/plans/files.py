@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balmarket import rules
-from balmarket.functions.text import month_start
+from balmarket.functions.text import month_bounds, month_start
 from balmarket.operators import report as report_ops
+from balmarket.operators.energy import energy_partials, hourly_from_energy_partials
+from balmarket.operators.reserves import reserve_partials, reserves_hourly_from_partials
 from balmarket.plans import reports as _report_sql
 from balmarket.sources.tables import energy_rows, file_listing, name_rule, reserve_rows
 
@@ -82,41 +84,41 @@ def dataset_file_discovery(
     return file_listing(spark, folder).filter(name_rule(keyword, "name")).select("entry_id", "folder", "name")
 
 
-def selected_lines(
-    spark: SparkSession,
-    folder: str,
-    start_month: str,
-    end_month: str,
-    datasets: tuple[str, ...] = ("reserves", "energy"),
-) -> tuple[DataFrame, DataFrame]:
-    """Raw reserve and energy lines of the listed files selected for the months.
+def selected_names(
+    listing: DataFrame, start_month: str, end_month: str, datasets: tuple[str, ...]
+) -> dict[str, DataFrame]:
+    """Per chosen dataset, the names of the listed files selected for the months.
 
     Validates the choice first: both months are required, the range must not
-    be reversed and at least one known dataset must be chosen. A dataset not
-    chosen gives no lines. The selected names are a listing-sized table; the
-    planner broadcasts it when its measured size allows and otherwise
-    shuffles both sides.
+    be reversed and at least one known dataset must be chosen.
     """
     if not start_month or not end_month:
         raise ValueError("both start and end month are required")
     if not datasets or any(d not in DATASET_KEYWORDS for d in datasets):
         raise ValueError(f"choose datasets among {sorted(DATASET_KEYWORDS)}")
     report_ops.check_period(start_month, end_month)
-    listing = file_listing(spark, folder)
+    return {
+        dataset: select_entries(listing, DATASET_KEYWORDS[dataset], start_month, end_month)
+        .filter(name_rule(DATASET_KEYWORDS[dataset], "name"))
+        .select(F.col("name").alias("file_name"))
+        for dataset in datasets
+    }
 
-    def _lines(dataset: str, raw: DataFrame) -> DataFrame:
-        if dataset not in datasets:
-            return raw.limit(0)
-        keyword = DATASET_KEYWORDS[dataset]
-        names = (
-            select_entries(listing, keyword, start_month, end_month)
-            .filter(name_rule(keyword, "name"))
-            .select(F.col("name").alias("file_name"))
-            .distinct()
-        )
-        return raw.join(names, "file_name", "left_semi")
 
-    return _lines("reserves", reserve_rows(spark, folder)), _lines("energy", energy_rows(spark, folder))
+def selected_lines(
+    spark: SparkSession,
+    folder: str,
+    start_month: str,
+    end_month: str,
+    datasets: tuple[str, ...] = ("reserves", "energy"),
+) -> tuple[DataFrame, DataFrame]:
+    """Raw reserve and energy lines of the listed files selected for the months; none of a dataset not chosen."""
+    names = selected_names(file_listing(spark, folder), start_month, end_month, datasets)
+    reserves, energy = reserve_rows(spark, folder), energy_rows(spark, folder)
+    return (
+        reserves.join(names["reserves"], "file_name", "left_semi") if "reserves" in names else reserves.limit(0),
+        energy.join(names["energy"], "file_name", "left_semi") if "energy" in names else energy.limit(0),
+    )
 
 
 def selected_files_report(
@@ -129,10 +131,20 @@ def selected_files_report(
     """The combined hourly report for the months, from the listed files selected for them.
 
     Lines of files not selected (or of a dataset not chosen) are left out, so
-    a dataset not chosen leaves its measures NULL.
+    a dataset not chosen leaves its measures NULL. Files are selected among
+    the sums of each file's hours, so no line is joined.
     """
-    reserve_raw, energy_raw = selected_lines(spark, folder, start_month, end_month, datasets)
-    return report_ops.combined_report_hourly(reserve_raw, energy_raw, start_month, end_month)
+    names = selected_names(file_listing(spark, folder), start_month, end_month, datasets)
+    bounds = month_bounds(start_month, end_month)
+
+    def selected(dataset: str, partials: DataFrame) -> DataFrame:
+        return partials.join(names[dataset], "file_name", "left_semi") if dataset in names else partials.limit(0)
+
+    reserves = selected("reserves", reserve_partials(reserve_rows(spark, folder), bounds))
+    energy = selected("energy", energy_partials(energy_rows(spark, folder), bounds))
+    return report_ops.merge_hourly(
+        reserves_hourly_from_partials(reserves), hourly_from_energy_partials(energy, ("country",))
+    )
 
 
 MANIFEST_SELECT_SQL = f"""SELECT entry_id, name, file_id FROM file_listing

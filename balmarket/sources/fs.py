@@ -1,65 +1,39 @@
 """File-system metadata calls: existence, folders, listings.
 
-They go through the cluster's Hadoop file system (so HDFS and object stores
-work as well as local disks). A session without a JVM gateway, such as a
-remote client, falls back to the local file system for local paths.
+They go through the cluster's Hadoop file system, so HDFS and object stores
+work as well as local disks. A session that cannot reach it, such as a remote
+client, gets an error: the client's own disk would answer for other files.
 """
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import SparkSession
 
 
 def _hadoop(spark: SparkSession, path: str):
-    try:
-        sc = spark.sparkContext
-        jvm = sc._jvm
-        conf = sc._jsc.hadoopConfiguration()
-    except Exception:
-        return None, None
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf), hpath
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    context = spark.sparkContext
+    hpath = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(context._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop(spark, path)
-    if fs is None:
-        return os.path.exists(_local(path))
     return bool(fs.exists(hpath))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop(spark, path)
-    if fs is None:
-        return os.path.isdir(_local(path))
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _hadoop(spark, path)
-    if fs is None:
-        os.makedirs(_local(path), exist_ok=True)
-    else:
-        fs.mkdirs(hpath)
+    fs.mkdirs(hpath)
 
 
 def glob_files(spark: SparkSession, pattern: str) -> list[tuple[str, str, int, int]]:
     """``(path, name, length, modified_ms)`` of the files matching a glob pattern."""
     fs, hpath = _hadoop(spark, pattern)
-    if fs is None:
-        out = []
-        for p in sorted(glob.glob(_local(pattern))):
-            if os.path.isfile(p):
-                st = os.stat(p)
-                out.append((p, os.path.basename(p), st.st_size, int(st.st_mtime * 1000)))
-        return out
     statuses = fs.globStatus(hpath) or []
     return [
         (s.getPath().toString(), s.getPath().getName(), int(s.getLen()), int(s.getModificationTime()))

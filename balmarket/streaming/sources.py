@@ -37,13 +37,18 @@ def table_stream(
 STATE_LAYOUT = "v2"
 
 
-def state_dir(spark: SparkSession, job: str, source: str) -> str:
+def state_dir(spark: SparkSession, job: str, source: str, root: str | None = None) -> str:
     """Folder for one job's checkpoint and tables over one source.
 
-    It lies under the shared folder named by ``spark.checkpoint.dir``, so a
-    restarted driver finds its progress. Only a local session without that
-    setting gets a fresh temporary folder (and records it as the setting).
+    It lies under ``root``, by default the shared folder named by
+    ``spark.checkpoint.dir``, so a restarted driver finds its progress. Only a
+    local session with neither gets a fresh temporary folder (and records it
+    as the setting); a job started anew then begins from the first line.
     """
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    place = posixpath.join("balmarket", STATE_LAYOUT, job, digest)
+    if root:
+        return posixpath.join(root, place)
     try:
         root = checkpoint_root(spark)
     except RuntimeError:
@@ -56,5 +61,4 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
         except Exception:
             # Core settings may be read-only at run time; the folder is still used.
             pass
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return posixpath.join(root, "balmarket", STATE_LAYOUT, job, digest)
+    return posixpath.join(root, place)

@@ -10,6 +10,7 @@ from balmarket.operators import energy as energy_ops
 from balmarket.operators import landing as landing_ops
 from balmarket.operators import report as report_ops
 from balmarket.operators import reserves as reserve_ops
+from balmarket.plans import streams
 from balmarket.streaming import hourly as hourly_stream
 from balmarket.streaming import landing as landing_stream
 from balmarket.streaming.sources import table_stream
@@ -90,3 +91,16 @@ def test_incremental_landing_lands_each_line_once(spark, tmp_path):
     cols = [c for c in expected.columns]
     assert collect(landed.select(*cols)) == collect(expected)
     assert landed.count() == landed.select("row_id").distinct().count()
+
+
+def test_job_resumes_from_a_given_state_folder(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path / "root")
+    table = os.path.join(src, "energy_rows.parquet")
+    full = energy_raw(spark, ENERGY)
+    for part in ("row_id % 2 = 0", "row_id % 2 = 1"):
+        _append(full.filter(part), table)
+        hourly = streams.streaming_energy_hourly(spark, src, root)
+        landed = streams.incremental_energy_landing(spark, src, root)
+    assert collect(hourly) == collect(energy_ops.energy_hourly(full))
+    assert collect(landed) == collect(landing_ops.energy_landing(full).select(*landed.columns))
+    assert os.listdir(root) == ["balmarket"]
