@@ -9,6 +9,9 @@ survive each stage of the rules. Every profile is a single grouped aggregate
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -314,16 +317,16 @@ def late_rows(reserves_landed: DataFrame, energy_landed: DataFrame) -> DataFrame
 def duplicate_lines(raw: DataFrame, dataset: str) -> DataFrame:
     """Repeated lines (equal in every column but ``row_id`` and ``file_name``) per file month.
 
-    Lines are counted per file and then over files. Both counts are map-side
-    combined, so a line repeated millions of times is counted inside each task
-    before any shuffle, and both keep only numbers and dates per group, which
-    hash aggregation can hold without sorting the lines.
+    One aggregate counts them, combined inside each task before the only
+    shuffle of lines. A file's name is stood for by two 64-bit hashes, so a group
+    keeps only numbers and dates, which hash aggregation can hold without
+    sorting the lines.
     """
     line_cols = [c for c in raw.columns if c not in ("row_id", "file_name")]
-    per_file = raw.groupBy(*line_cols, "file_name").agg(F.count(F.lit(1)).alias("n"))
-    per_line = per_file.groupBy(*line_cols).agg(
-        F.sum("n").alias("n"),
-        (F.count("file_name") > 1).alias("cross_file"),
+    names = [F.xxhash64("file_name"), F.xxhash64(F.lit("file"), "file_name")]
+    per_line = raw.groupBy(*line_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        reduce(or_, [F.min(name) != F.max(name) for name in names]).alias("cross_file"),
         F.min(file_month(F.col("file_name"))).alias("file_month"),
     )
     return (
