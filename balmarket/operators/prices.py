@@ -16,15 +16,11 @@ from balmarket import rules
 from balmarket.functions.text import floor_hour_sql, month_start
 from balmarket.operators.energy import eligible_energy, energy_partials, energy_prices_sql
 from balmarket.operators.markets import long_report
-from balmarket.operators.partials import drop_rejected, rejected_files
-from balmarket.operators.reserves import (
-    eligible_reserves,
-    reserve_measure_sql,
-    reserve_partials,
-    reserves_hourly_from_partials,
-)
+from balmarket.operators.partials import drop_rejected, drop_rejected_files, rejected_files
+from balmarket.operators.reserves import eligible_reserves, reserve_measure_sql, reserve_partials
 
 CELL = ("country", "measure", "isp_utc")
+HOUR_SQL = floor_hour_sql("isp")
 
 # Prices further outside the fences than this count as outliers, so that rounding alone makes none.
 LEAST_EXCESS = 0.000001
@@ -39,29 +35,40 @@ SAME_VALUE = 1e-9
 SHORT_MEMORY, LONG_MEMORY = 7, 28
 
 
+def _in_reported_hours(table: DataFrame, priced: str) -> DataFrame:
+    """The rows of hours that the reserves report keeps; ``priced`` tells which rows have aFRR or mFRR prices.
+
+    An hour needs such a row, unless its country has none at all. The table
+    must be summed up already: a window holds all rows of a country.
+    """
+    return (
+        table.withColumn("_hour", F.expr(f"bool_or({priced}) OVER (PARTITION BY country, isp_utc)"))
+        .withColumn("_country", F.expr("bool_or(_hour) OVER (PARTITION BY country)"))
+        .where("_hour OR NOT _country")
+        .drop("_hour", "_country")
+    )
+
+
 def report_prices(reserve_raw: DataFrame, energy_raw: DataFrame) -> DataFrame:
-    """Every price that the combined report averages, with its line, hour, measure and update time.
+    """Every price that the combined report averages, with its line, hour and measure.
 
     Repeated lines count each time. Zeros that the report fills in are not
     prices, and neither are FCR prices of hours that the report leaves out.
     """
-    hour = f"{floor_hour_sql('isp')} AS isp_utc"
-    partials = reserve_partials(reserve_raw, None)
-    # A priced aFRR or mFRR line always makes its hour, so only FCR lines can miss theirs.
-    reserves = (
-        eligible_reserves(reserve_raw)
-        .selectExpr("row_id", "file_name", "country", hour, f"{reserve_measure_sql()} AS measure", "adj_price AS price",
-                    "update_time")
-        .join(rejected_files(partials), "file_name", "left_anti")
-        .join(reserves_hourly_from_partials(partials), ["country", "isp_utc"], "left_semi")
+    cell = ["file_name", "country", "isp_utc"]
+    kept = drop_rejected_files(reserve_partials(reserve_raw, None)).withColumnRenamed("hour", "isp_utc")
+    reserves = eligible_reserves(reserve_raw).selectExpr(
+        "row_id", "file_name", "country", f"{HOUR_SQL} AS isp_utc", f"{reserve_measure_sql()} AS measure", "adj_price AS price"
     )
-    energy = (
-        eligible_energy(energy_raw)
-        .where("isp IS NOT NULL")
-        .join(rejected_files(energy_partials(energy_raw, None)), "file_name", "left_anti")
-        .selectExpr("row_id", "file_name", "country", hour, f"inline({energy_prices_sql()})", "update_time")
+    energy = eligible_energy(energy_raw).where("isp IS NOT NULL").join(
+        rejected_files(energy_partials(energy_raw, None)), "file_name", "left_anti"
+    )
+    return (
+        reserves.join(_in_reported_hours(kept, "frr_priced > 0").select(*cell), cell, "left_semi")
+        .select("row_id", *cell, "measure", "price")
+        .unionByName(energy.selectExpr("row_id", "file_name", "country", f"{HOUR_SQL} AS isp_utc", f"inline({energy_prices_sql()})"))
+        .where("measure IS NOT NULL AND price IS NOT NULL")
     )
-    return reserves.unionByName(energy).where("measure IS NOT NULL AND price IS NOT NULL")
 
 
 def price_outliers(prices: DataFrame, k: float = 3.0) -> DataFrame:
@@ -99,15 +106,28 @@ def price_outliers(prices: DataFrame, k: float = 3.0) -> DataFrame:
     )
 
 
-def published_history(prices: DataFrame) -> DataFrame:
+def published_history(reserve_raw: DataFrame, energy_raw: DataFrame) -> DataFrame:
     """What the report showed for each hour from each date on at which prices of it were published.
 
     Prices without a publication time count as known from the start; they
-    form a row without a date, before all others.
+    form a row without a date, before all others. Lines are summed by file,
+    hour and date in one pass, and all else is decided on these sums.
     """
-    dates = prices.groupBy(*CELL, F.col("update_time").cast("date").alias("known_on")).agg(
-        F.sum("price").alias("total"), F.count("*").alias("n")
+    line = ("file_name", "country", f"{HOUR_SQL} AS isp_utc", "CAST(update_time AS DATE) AS known_on", "isp_bad")
+    reserves = eligible_reserves(reserve_raw).selectExpr(
+        *line, f"{reserve_measure_sql()} AS measure", "adj_price AS price", "rtype <> 'FCR' AS frr"
     )
+    energy = eligible_energy(energy_raw).selectExpr(*line, f"inline({energy_prices_sql()})", "true AS frr")
+
+    def sums(lines: DataFrame) -> DataFrame:
+        keys = [*CELL, "known_on", "frr"]
+        partials = lines.groupBy("file_name", *keys).agg(
+            F.expr("count_if(isp_bad) AS bad_rows"), F.sum("price").alias("total"), F.count("price").alias("n")
+        )
+        kept = drop_rejected(partials).where("isp_utc IS NOT NULL AND n > 0")
+        return kept.groupBy(*keys).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+    dates = _in_reported_hours(sums(reserves), "frr").unionByName(sums(energy)).where("measure IS NOT NULL")
     in_order = Window.partitionBy(*CELL).orderBy(F.asc_nulls_first("known_on"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return dates.select(
@@ -132,7 +152,7 @@ def unpriced_block_hours(raw: DataFrame, hourly: DataFrame) -> DataFrame:
         .groupBy("file_name", "country", "measure", "length", F.expr("CASE WHEN length IS NOT NULL THEN isp END AS isp"))
         .agg(F.expr("count_if(isp_bad) AS bad_rows"), F.sum("adj_price").alias("total"), F.count("adj_price").alias("n"))
     )
-    first = f"timestampadd(HOUR, 1, {floor_hour_sql('isp')})"
+    first = f"timestampadd(HOUR, 1, {HOUR_SQL})"
     last = floor_hour_sql("timestampadd(SECOND, 3600 * length - 1, isp)")
     covered = (
         drop_rejected(starts)

@@ -20,7 +20,7 @@ def price_outlier_impact(spark: SparkSession, folder: str, k: float = 3.0) -> Da
 
 def published_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """What each hour of the report showed on any earlier date, for back-tests without hindsight."""
-    return price_ops.published_history(price_ops.report_prices(reserve_rows(spark, folder), energy_rows(spark, folder)))
+    return price_ops.published_history(reserve_rows(spark, folder), energy_rows(spark, folder))
 
 
 def unpriced_block_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,24 +37,24 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     assert found.columns == columns and collect(found) == expected
 
 
-def report_prices(spark, lines):
-    return prices.report_prices(reserve_raw(spark, [{**LINE, **line} for line in lines]), energy_raw(spark, []))
+def raw_lines(spark, lines):
+    return reserve_raw(spark, [{**LINE, **line} for line in lines]), energy_raw(spark, [])
 
 
 def test_means_without_extreme_prices(spark):
     """Two extreme prices share an hour; an extreme one alone in its hour leaves nothing."""
     usual = [{"price_mw_isp": str(10 + i % 3), "isp_utc": f"2025-01-02 {i:02}:00:00"} for i in range(20)]
-    found = prices.price_outliers(report_prices(spark, usual + [
+    found = prices.price_outliers(prices.report_prices(*raw_lines(spark, usual + [
         {"price_mw_isp": "12"}, {"price_mw_isp": "1e17"}, {"price_mw_isp": "5000"},
         {"price_mw_isp": "-900", "isp_utc": "2025-01-03 00:00:00"},
-    ]))
+    ])))
     assert {r.row_id: (r.price, r.hour_prices, r.mean_without) for r in found.collect()} == {
         22: (1e17, 3, 2506.0), 23: (5000.0, 3, (12 + 1e17) / 2), 24: (-900.0, 1, None),
     }
 
 
 def test_history_starts_with_undated_prices(spark):
-    found = prices.published_history(report_prices(spark, [
+    found = prices.published_history(*raw_lines(spark, [
         {"price_mw_isp": "1"}, {"price_mw_isp": "3", "update_time_utc": "2025-01-05 10:00:00"},
         {"price_mw_isp": "8", "update_time": "2025-02-01 00:00:00"}, {"price_mw_isp": "N/A", "update_time": "2025-03-01 00:00:00"},
     ]))
