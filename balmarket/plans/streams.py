@@ -86,14 +86,16 @@ def _read_landed(spark: SparkSession, state: str, columns) -> DataFrame:
 def incremental_reserves_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed reserve landing table appended once per arriving line."""
     state = state_dir(spark, "incremental_reserves_landing", folder, root)
-    landing_stream.start_reserves_landing(table_stream(spark, folder, "reserve_rows"), state).awaitTermination()
+    with landing_stream.bounded_tasks(spark):
+        landing_stream.start_reserves_landing(table_stream(spark, folder, "reserve_rows"), state).awaitTermination()
     return _read_landed(spark, state, RESERVES_LANDING_STREAM_COLUMNS)
 
 
 def incremental_energy_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed energy landing table appended once per arriving line."""
     state = state_dir(spark, "incremental_energy_landing", folder, root)
-    landing_stream.start_energy_landing(table_stream(spark, folder, "energy_rows"), state).awaitTermination()
+    with landing_stream.bounded_tasks(spark):
+        landing_stream.start_energy_landing(table_stream(spark, folder, "energy_rows"), state).awaitTermination()
     return _read_landed(spark, state, ENERGY_LANDING_STREAM_COLUMNS)
 
 

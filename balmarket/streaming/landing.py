@@ -5,17 +5,40 @@ stream. The Parquet file sink commits each micro-batch's files in its own
 metadata log together with the stream checkpoint; after a stop and restart,
 a batch that was cut short is written again and only committed files are
 visible to readers, so every line lands exactly once.
+
+Before it writes, a task sorts its lines by month in memory, so
+:func:`bounded_tasks` limits how much of the waiting files one task takes.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from balmarket.operators.landing import energy_landing, reserves_landing
 
+TASK_BYTES = 16 << 20
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession) -> Iterator[None]:
+    """While it is open, tasks of ``spark`` read at most ``TASK_BYTES`` of files each, however many are waiting.
+
+    A landing stream looks the limit up at every batch, so keep this open until
+    the stream ends.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(TASK_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def _start(landed: DataFrame, state: str, available_now: bool) -> StreamingQuery:
     writer = (

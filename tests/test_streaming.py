@@ -104,3 +104,17 @@ def test_job_resumes_from_a_given_state_folder(spark, tmp_path):
     assert collect(hourly) == collect(energy_ops.energy_hourly(full))
     assert collect(landed) == collect(landing_ops.energy_landing(full).select(*landed.columns))
     assert os.listdir(root) == ["balmarket"]
+
+
+def test_landing_tasks_stay_small_however_many_files_wait(spark, tmp_path, monkeypatch):
+    # Made-up lines, one per file: several files would fit into a task if it were not bounded.
+    monkeypatch.setattr(landing_stream, "TASK_BYTES", 4 << 20)
+    n = 4 * spark.sparkContext.defaultParallelism
+    full = energy_raw(spark, [{k: v for k, v in ENERGY[0].items() if k != "row_id"}] * n)
+    src = str(tmp_path / "src")
+    full.repartitionByRange(n, "row_id").write.parquet(os.path.join(src, "energy_rows.parquet"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    landed = streams.incremental_energy_landing(spark, src, str(tmp_path / "root"))
+    assert landed.count() == n
+    assert len(landed.inputFiles()) == n
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
