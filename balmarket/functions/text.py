@@ -60,6 +60,17 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def digest_sql(values) -> str:
+    """SQL: the SHA-256 of several values together, as 32 bytes.
+
+    Every text is led by its length and a NULL is a mark of its own, so only
+    equal lists of values give equal bytes. It is a short key for wide rows.
+    """
+    texts = [f"CAST({v} AS STRING)" for v in values]
+    parts = ", ".join(f"coalesce(concat(CAST(octet_length({t}) AS STRING), ':', {t}), '-')" for t in texts)
+    return f"unhex(sha2(CAST(concat({parts}) AS BINARY), 256))"
+
+
 # Every conversion below exists twice: as SQL expression text (``*_sql``,
 # taking SQL text) and as a Column. The jobs build their wide projections
 # from the SQL text, parsed once per column on the JVM side; building the

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from balmarket import rules
 from balmarket.functions.text import (
+    digest_sql,
     file_month,
     is_null_token,
     normalize_direction,
     null_if_token,
     parse_number,
+    quote,
     resolution_multiplier,
     strip_text,
 )
@@ -318,13 +320,14 @@ def duplicate_lines(raw: DataFrame, dataset: str) -> DataFrame:
     """Repeated lines (equal in every column but ``row_id`` and ``file_name``) per file month.
 
     One aggregate counts them, combined inside each task before the only
-    shuffle of lines. A file's name is stood for by two 64-bit hashes, so a group
-    keeps only numbers and dates, which hash aggregation can hold without
-    sorting the lines.
+    shuffle of lines. A line is stood for by its SHA-256, so a task's memory
+    does not hold the texts themselves, and a file's name by two 64-bit hashes,
+    so a group keeps only numbers and dates, which hash aggregation can hold
+    without sorting the lines.
     """
-    line_cols = [c for c in raw.columns if c not in ("row_id", "file_name")]
+    line = digest_sql(quote(c) for c in raw.columns if c not in ("row_id", "file_name"))
     names = [F.xxhash64("file_name"), F.xxhash64(F.lit("file"), "file_name")]
-    per_line = raw.groupBy(*line_cols).agg(
+    per_line = raw.groupBy(F.expr(line).alias("line")).agg(
         F.count(F.lit(1)).alias("n"),
         reduce(or_, [F.min(name) != F.max(name) for name in names]).alias("cross_file"),
         F.min(file_month(F.col("file_name"))).alias("file_month"),

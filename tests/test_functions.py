@@ -94,3 +94,11 @@ def test_file_month_and_multiplier(spark):
     assert got == [datetime.date(2025, 3, 1), None, None, None]
     codes = ["PT15M", "PT30M", "PT60M", "P1D", "pt15m", None]
     assert _one(spark, codes, text.resolution_multiplier) == [4, 2, 1, 1, 1, 1]
+
+
+def test_digest_tells_lists_of_values_apart(spark):
+    # Made-up values that are equal when joined without care; the last is a repeat.
+    rows = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("-", None), (None, None), ("1:a", "b"), ("a", "b")]
+    table = spark.createDataFrame(rows, "x string, y string")
+    found = [r[0] for r in table.selectExpr(text.digest_sql(["x", "y"])).collect()]
+    assert len(set(found)) == len(rows) - 1 and found[0] == found[-1]

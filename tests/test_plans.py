@@ -106,3 +106,9 @@ def test_window_profiles_push_their_hours_to_the_scan(spark, folder, job):
 
 def test_repeated_lines_are_counted_without_sorting(spark, folder):
     assert "SortAggregate" not in _plan(diagnostics.duplicate_lines(spark, folder))
+
+
+def test_repeated_lines_are_grouped_by_a_short_key(spark, folder):
+    plan = _plan(diagnostics.duplicate_lines(spark, folder))
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan)
+    assert keys and not any("area_display_name" in k or "isp_utc" in k for k in keys)
