@@ -151,8 +151,9 @@ def copy_price_revisions(landed: DataFrame, identity: list[str], price_cols: lis
     copy line matches original lines of the same identity (every descriptive
     column, no prices or update time). It is reported when such original lines
     exist but none carries the same prices; its original prices are summarised
-    by their least and greatest value and count. Semi and anti joins on the
-    identity keep this free of row pairs, whatever the repeats.
+    by their least and greatest value and count. Only originals that have a
+    copy are read further. Semi and anti joins on the identity keep this free
+    of row pairs, whatever the repeats.
     """
     name = F.col("file_name")
     is_copy = name.rlike(COPY_SUFFIX)
@@ -160,7 +161,10 @@ def copy_price_revisions(landed: DataFrame, identity: list[str], price_cols: lis
         "original_file", F.when(is_copy, F.regexp_replace(name, COPY_SUFFIX, ".csv")).otherwise(name)
     )
     copies = keyed.filter(is_copy)
-    originals = keyed.filter(~is_copy).select(
+    # One short row per revised file; kept so that its measured size decides how it is joined.
+    revised = copies.select("original_file").distinct().persist()
+    revised.count()
+    originals = keyed.filter(~is_copy).join(revised, "original_file", "left_semi").select(
         F.col("file_name").alias("original_file"), *identity, *price_cols
     )
     match_keys = ["original_file", *identity]

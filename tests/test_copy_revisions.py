@@ -81,3 +81,13 @@ def test_revisions_match_brute_force_on_odd_rows(spark, data_dir, dataset):
     ids = {r.row_id for r in got.select("row_id").collect()}
     rows = [r.asDict() for r in landed.select("row_id", "file_name", *identity, *prices).collect()]
     assert ids == brute_force(rows, identity, prices)
+
+
+def test_originals_without_a_copy_are_not_compared(spark):
+    # Made-up lines: only the first file has a revised copy.
+    base = _res("2025-10-01 00:00:00", "PT60M", "CZ", A, "Daily", "Standard", "Up", "10")
+    alone = {**base, "file_name": RES_FILE.replace("2025_10", "2025_09")}
+    landed = reserves_landing(reserve_raw(spark, [base, alone, _copy_line({**base, "price_mw_isp": "11"})]))
+    got = funnel_ops.copy_price_revisions(landed, RESERVE_IDENTITY, ["price"], "reserves")
+    assert [(r.row_id, r.original_rows) for r in got.collect()] == [(3, 1)]
+    assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
