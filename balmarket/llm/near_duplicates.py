@@ -272,7 +272,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     # First hub: the text that meets most others over all sketches, as the source of many copies does.
     ranked = members.join(shared.select("content", "met"), "content")
-    links = _links(_pairs(ranked, F.struct(-F.col("met"), "content")), codes).select("content", "hub").checkpoint()
+    links = _links(_pairs(ranked, F.struct(-F.col("met"), "content")), codes)
     classes = connected_components(links, "content", "hub")
 
     # Texts of buckets that still hold several classes.
@@ -281,8 +281,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     mixed = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     unsettled = known.join(mixed, "bucket").select("content", "class").distinct()
     apart = _rare_pairs(codes.join(unsettled, "content").checkpoint())
-    links = links.unionByName(_links(apart, codes).select("content", "hub"))
-    classes = connected_components(links.checkpoint(), "content", "hub").withColumnRenamed("node", "content")
+    links = classes.toDF("content", "hub").unionByName(_links(apart, codes))
+    classes = connected_components(links, "content", "hub").withColumnRenamed("node", "content")
 
     grouped = prints.join(classes, "content", "left").select(
         "row", "id", F.coalesce("component", "content").alias("class")

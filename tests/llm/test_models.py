@@ -208,6 +208,20 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(200)} | {900: 900, 901: 900}
 
 
+def test_components_of_a_small_graph_take_few_files(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(0, 600, 2)], "a bigint, b bigint")
+    changed = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        found = connected_components(links, "a", "b")
+        assert found.count() == 600 and len(found.inputFiles()) == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 VOCABULARY = bpe.Vocabulary(bpe.read_definition())
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
