@@ -1,18 +1,22 @@
 """A landing table that export files are delivered to, each file whole.
 
-The table holds the typed data lines of both datasets, in one folder per file.
-Delivering a file again replaces that folder and no other, so repeated and
-interrupted deliveries neither lose nor double a line. Every delivered file
-also leaves a row with line number 0, even if none of its lines can be used:
-it keeps the file's lasting number, and the reason why the file landed nothing.
+Each delivery writes the typed data lines of both datasets to a folder of its
+own below ``lines``, however many files it brings. Then it lists its files
+below ``files``; a file's lines are those of the last delivery that lists it.
+So a file that comes again replaces all its earlier lines and no others, and
+lines of an interrupted delivery never count. Replaced lines stay on disk.
+
+Files are listed even if none of their lines can be used: the list keeps each
+file's lasting number, and the reason why it landed nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balmarket.functions.text import file_month_sql
 from balmarket.operators import exports as export_ops
 from balmarket.operators.landing import energy_landing, reserves_landing
 from balmarket.sources import fs
@@ -25,6 +29,7 @@ LANDING_SCHEMA = (
     "ns_up DOUBLE, ns_down DOUBLE, price_type STRING, currency STRING, update_time TIMESTAMP_NTZ, "
     "instance_code STRING"
 )
+FILES_SCHEMA = "dataset STRING, file_name STRING, file_no BIGINT, problem STRING, delivery STRING, place BIGINT"
 LANDING_COLUMNS = tuple(field.split()[0] for field in LANDING_SCHEMA.split(", "))
 
 # A row id is the file's number times this, plus the line's number.
@@ -46,7 +51,9 @@ def file_numbers(files: DataFrame, known: DataFrame | None = None, numbers: int
         hashed = F.pmod(F.xxhash64("file_name", F.lit(attempt)), F.lit(numbers))
         free = waiting.withColumn("file_no", hashed).join(done.select("file_no"), "file_no", "left_anti")
         placed = free.groupBy("file_no").agg(F.min("file_name").alias("file_name"))
-        done = done.unionByName(placed).persist()
+        done = done.unionByName(placed)
+        # Plans double with every attempt; one in many thousand files needs a second, none a fourth.
+        done = done.localCheckpoint() if attempt > 2 else done.persist()
         waiting = waiting.join(done, "file_name", "left_anti")
         attempt += 1
     return done
@@ -60,8 +67,11 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     ).drop("file_no")
 
 
-def _delivered(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(LANDING_SCHEMA + ", problem STRING").parquet(location)
+def _delivered_files(spark: SparkSession, location: str) -> DataFrame:
+    """Every file as its last delivery lists it."""
+    files = spark.read.schema(FILES_SCHEMA).parquet(f"{location}/files")
+    last = F.max_by(F.struct("dataset", "file_no", "problem", "delivery", "place"), "place").alias("last")
+    return files.groupBy("file_name").agg(last).select("file_name", "last.*")
 
 
 def deliver(spark: SparkSession, lines: DataFrame, location: str) -> None:
@@ -72,10 +82,11 @@ def deliver(spark: SparkSession, lines: DataFrame, location: str) -> None:
     a column lands nothing. After a stop, deliver the same files again.
     """
     layouts = export_ops.file_layouts(lines)
-    known = None
-    if fs.exists(spark, location):
-        landed = _delivered(spark, location).where("line_no = 0")
-        known = landed.selectExpr("file_name", f"row_id DIV {LINES_PER_FILE} AS file_no").persist()
+    known, place = None, 1
+    if fs.exists(spark, f"{location}/files"):
+        landed = _delivered_files(spark, location).persist()
+        known = landed.select("file_name", "file_no")
+        place = (landed.agg(F.max("place")).first()[0] or 0) + 1
     numbers = file_numbers(layouts, known)
     files = export_ops.usable(layouts)
     keep = ("line_id", "line_no")
@@ -83,27 +94,29 @@ def deliver(spark: SparkSession, lines: DataFrame, location: str) -> None:
         "dataset", F.lit("reserves")
     )
     energy = energy_landing(export_ops.bind_energy(lines, files, keep), keep).withColumn("dataset", F.lit("energy"))
-    marks = layouts.join(export_ops.unusable_files(layouts).drop("dataset"), "file_name", "left").selectExpr(
-        "dataset", "file_name", "problem", "CAST(0 AS BIGINT) AS line_no", f"{file_month_sql('file_name')} AS file_month"
-    )
-    rows = reserves.unionByName(energy, allowMissingColumns=True).unionByName(marks, allowMissingColumns=True)
-    rows = rows.drop("row_id").join(numbers, "file_name").withColumn(
-        "row_id", F.col("file_no") * LINES_PER_FILE + F.col("line_no")
-    )
-    # Brings a file's lines together, in several parts if they are many.
-    rows = rows.select(*LANDING_COLUMNS, "problem").hint("rebalance", "file_name")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "file_month", "file_name"
-    ).parquet(location)
+    rows = reserves.unionByName(energy, allowMissingColumns=True).drop("row_id").join(numbers, "file_name")
+    rows = rows.withColumn("row_id", F.col("file_no") * LINES_PER_FILE + F.col("line_no"))
+    delivery = f"d{uuid.uuid4().hex}"
+    rows.select(*LANDING_COLUMNS).write.parquet(f"{location}/lines/delivery={delivery}")
+    # Listed last: from here on the new lines count.
+    problems = export_ops.unusable_files(layouts).drop("dataset")
+    listed = layouts.select("dataset", "file_name").join(problems, "file_name", "left").join(numbers, "file_name")
+    listed.select(
+        "dataset", "file_name", "file_no", "problem", F.lit(delivery).alias("delivery"),
+        F.lit(place).cast("bigint").alias("place"),
+    ).write.mode("append").parquet(f"{location}/files")
 
 
 def landed_lines(spark: SparkSession, location: str) -> DataFrame:
     """All lines landed at ``location``."""
-    return _delivered(spark, location).where("line_no > 0").select(*LANDING_COLUMNS)
+    files = _delivered_files(spark, location).where("problem IS NULL").select("file_no", "delivery")
+    # Folders whose files have all come again are not read.
+    current = [row.delivery for row in files.select("delivery").distinct().collect()]
+    lines = spark.read.schema(LANDING_SCHEMA + ", delivery STRING").parquet(f"{location}/lines")
+    lines = lines.where(F.col("delivery").isin(current)).withColumn("file_no", F.expr(f"row_id DIV {LINES_PER_FILE}"))
+    return lines.join(files, ["delivery", "file_no"], "left_semi").select(*LANDING_COLUMNS)
 
 
 def files_without_lines(spark: SparkSession, location: str) -> DataFrame:
     """``(dataset, file_name, problem)`` of the delivered files that could not be used."""
-    return _delivered(spark, location).where("line_no = 0 AND problem IS NOT NULL").select(
-        "dataset", "file_name", "problem"
-    )
+    return _delivered_files(spark, location).where("problem IS NOT NULL").select("dataset", "file_name", "problem")

@@ -94,6 +94,15 @@ def test_delivery_replaces_the_file_and_nothing_else(spark, tmp_path):
     assert [tuple(r) for r in files_without_lines(spark, place).collect()] == [("reserves", a, "empty")]
 
 
+def test_many_files_land_in_few_folders(spark, tmp_path):
+    place = tmp_path / "landing"
+    files = {f"{RES}_{i}.csv": [HEADER, GOOD] for i in range(40)}
+    for _ in range(2):
+        deliver(spark, table(spark, files), str(place))
+    assert landed_lines(spark, str(place)).count() == 40
+    assert sum(path.is_dir() for path in place.rglob("*")) < 10
+
+
 def test_file_numbers_never_repeat(spark):
     names = spark.createDataFrame([(f"file {i}",) for i in range(12)], "file_name string")
     few = file_numbers(names.limit(5), numbers=16).persist()
